@@ -8,6 +8,8 @@ the job, so later rules can reject or report them.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,18 +25,23 @@ from lottoflow.functions import (
 from lottoflow.sources.feeds import Feeds
 
 
-def conform_logins(logins: DataFrame) -> DataFrame:
-    """datetime, timestamp, site, customernumber (bigint) from the raw login feed."""
+def conform_logins(logins: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """datetime, timestamp, site, customernumber (bigint) from the raw login feed.
+
+    ``keep`` names extra columns carried through unchanged (as do the other conform
+    functions).
+    """
     dt = text_to_datetime("timestamp")
     return logins.select(
         dt.alias("datetime"),
         epoch_seconds(dt).alias("timestamp"),
         F.col("site"),
         text_to_customer_number("customernumber").alias("customernumber"),
+        *keep,
     )
 
 
-def conform_registrations(registrations: DataFrame) -> DataFrame:
+def conform_registrations(registrations: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Registration rows with parsed times and short address column names."""
     dt = text_to_datetime("timestamp")
     return registrations.select(
@@ -52,10 +59,11 @@ def conform_registrations(registrations: DataFrame) -> DataFrame:
         F.col("primaryaddress_sovereignstate").alias("sovereignstate"),
         F.col("primaryaddress_street").alias("street"),
         F.col("customernumber").cast("long").alias("customernumber"),
+        *keep,
     )
 
 
-def conform_lottery(lottery: DataFrame, epoch_unit: str = "s") -> DataFrame:
+def conform_lottery(lottery: DataFrame, epoch_unit: str = "s", keep: Sequence[str] = ()) -> DataFrame:
     """Lottery rows with epoch seconds, a UTC timestamp and euro amounts.
 
     ``epoch_unit`` is 's' when ``timestampunix`` holds seconds (the delivered unit) or
@@ -76,10 +84,11 @@ def conform_lottery(lottery: DataFrame, epoch_unit: str = "s") -> DataFrame:
         "ticketid",
         "betindex",
         "discount",
+        *keep,
     )
 
 
-def conform_instant(instant: DataFrame) -> DataFrame:
+def conform_instant(instant: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Instant-game rows with parsed times and exact euro values."""
     dt = text_to_datetime("timestamp")
     return instant.select(
@@ -94,6 +103,7 @@ def conform_instant(instant: DataFrame) -> DataFrame:
         money_text_to_decimal("winningsineur").alias("winningsineur"),
         "ticketexternalid",
         "aggregationkey",
+        *keep,
     )
 
 
