@@ -361,3 +361,87 @@ def inactive_customers(spark: SparkSession, base_dir: str) -> DataFrame:
 def rfm_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     work_dir(spark)
     return analytics.rfm_scores(_star(spark, base_dir))
+
+
+# ------------------------------------------------------------ streams
+
+
+def _stream_root(spark: SparkSession, name: str, base_dir: str) -> str:
+    return work_dir(spark, "streams", name, _slot(base_dir))
+
+
+def stream_logins_by_site_hour(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stream the login feed into hourly per-site counts; final windows once the feed is closed."""
+    from lottoflow.sources.feeds import feed_path
+    from lottoflow.streaming import feeds as sf
+    from lottoflow.streaming import queries as sq
+
+    prepare(spark)
+    src = feed_path(base_dir, "logins")
+    return sq.run_and_close(
+        spark,
+        lambda control: sq.logins_by_site_hour(sf.raw_feed_stream(spark, src, "logins"), control),
+        _stream_root(spark, "logins_by_site_hour", base_dir),
+    )
+
+
+def stream_instant_sales_by_site_day(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stream the instant-game feed into daily per-site lines and stakes."""
+    from lottoflow.sources.feeds import feed_path
+    from lottoflow.streaming import feeds as sf
+    from lottoflow.streaming import queries as sq
+
+    prepare(spark)
+    src = feed_path(base_dir, "instant")
+    return sq.run_and_close(
+        spark,
+        lambda control: sq.instant_sales_by_site_day(sf.raw_feed_stream(spark, src, "instant"), control),
+        _stream_root(spark, "instant_sales_by_site_day", base_dir),
+    )
+
+
+def stream_login_sessions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stream the login feed into closed customer sessions."""
+    from lottoflow.sources.feeds import feed_path
+    from lottoflow.streaming import feeds as sf
+    from lottoflow.streaming import queries as sq
+
+    prepare(spark)
+    src = feed_path(base_dir, "logins")
+    return sq.run_and_close(
+        spark,
+        lambda control: sq.login_sessions_stream(sf.raw_feed_stream(spark, src, "logins"), control),
+        _stream_root(spark, "login_sessions", base_dir),
+    )
+
+
+def stream_active_customers_by_day(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stream the login feed into exact daily distinct customers."""
+    from lottoflow.sources.feeds import feed_path
+    from lottoflow.streaming import feeds as sf
+    from lottoflow.streaming import queries as sq
+
+    prepare(spark)
+    src = feed_path(base_dir, "logins")
+    return sq.run_and_close(
+        spark,
+        lambda control: sq.active_customers_by_day_stream(sf.raw_feed_stream(spark, src, "logins"), control),
+        _stream_root(spark, "active_customers_by_day", base_dir),
+    )
+
+
+def stream_fact_logins(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Append new logins to a login fact table as they arrive, exactly once."""
+    from lottoflow.plans.dimensions import dim_websites as build_websites
+    from lottoflow.sources.feeds import feed_path
+    from lottoflow.streaming import feeds as sf
+    from lottoflow.streaming import queries as sq
+
+    prepare(spark)
+    root = _stream_root(spark, "fact_logins", base_dir)
+    websites_dir = f"{root}/websites"
+    build_websites(_star(spark, base_dir).typed).write.mode("overwrite").parquet(websites_dir)
+    websites = spark.read.parquet(websites_dir)
+    stream = sq.fact_logins_stream(sf.raw_feed_stream(spark, feed_path(base_dir, "logins"), "logins"), websites)
+    sq.run(stream, f"{root}/out", f"{root}/checkpoint")
+    return spark.read.parquet(f"{root}/out")

@@ -285,7 +285,7 @@ def site_share_of_billing(star) -> DataFrame:
     """Each site's billing per month and its share of that month's billing."""
     per = _site_billing(star, ["year", "month"])
     total = F.sum("billing").over(Window.partitionBy("year", "month"))
-    shared = per.withColumn("share", F.when(total != 0, (F.col("billing") / total).cast("double")))
+    shared = per.withColumn("share", F.when(total != 0, (F.col("billing").cast("double") / total.cast("double"))))
     return shared.join(_names(star), "website_id").select("year", "month", "name", "billing", "share")
 
 
@@ -333,7 +333,7 @@ def yoy_billing_by_month(star) -> DataFrame:
     prev = monthly.select((F.col("year") + 1).alias("year"), "month", F.col("billing").alias("previous_year"))
     joined = monthly.join(prev, ["year", "month"], "left")
     change = (F.col("billing") - F.col("previous_year")).cast(TOTAL)
-    ratio = F.when(F.col("previous_year") != 0, (change / F.col("previous_year")).cast("double"))
+    ratio = F.when(F.col("previous_year") != 0, (change.cast("double") / F.col("previous_year").cast("double")))
     return joined.select("year", "month", "billing", "previous_year", change.alias("change"),
                          ratio.alias("change_ratio"))
 
@@ -363,7 +363,7 @@ def fee_ratio_by_product(star) -> DataFrame:
         F.coalesce(F.sum("fee"), F.lit(0)).cast(TOTAL).alias("fee"),
     )
     named = per.join(star.products.select(F.col("id").alias("product_id"), "name", "type"), "product_id")
-    ratio = F.when(F.col("amount") != 0, (F.col("fee") / F.col("amount")).cast("double"))
+    ratio = F.when(F.col("amount") != 0, (F.col("fee").cast("double") / F.col("amount").cast("double")))
     return named.select("name", "type", F.col("bookings").cast("long"), "amount", "fee", ratio.alias("fee_ratio"))
 
 
@@ -376,7 +376,7 @@ def payout_ratio_by_game(star) -> DataFrame:
         F.count_if(F.col("winnings") > 0).alias("wins"),
     )
     named = per.join(instant, "product_id")
-    ratio = F.when(F.col("stakes") != 0, (F.col("winnings") / F.col("stakes")).cast("double"))
+    ratio = F.when(F.col("stakes") != 0, (F.col("winnings").cast("double") / F.col("stakes").cast("double")))
     return named.select("name", "stakes", "winnings", ratio.alias("payout_ratio"), F.col("wins").cast("long"))
 
 

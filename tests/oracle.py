@@ -31,7 +31,7 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return None
-        return round(v, 6)
+        return v
     if isinstance(v, decimal.Decimal):
         return decimal.Decimal(v).quantize(decimal.Decimal("0.01")) if v == v else None
     if isinstance(v, dt.datetime):
@@ -55,10 +55,18 @@ def duck_rows(con, sql: str) -> list[tuple]:
     return [tuple(_norm(v) for v in r) for r in con.execute(sql).fetchall()]
 
 
+def _close(x, y) -> bool:
+    if isinstance(x, float) and isinstance(y, float):
+        return math.isclose(x, y, rel_tol=1e-9, abs_tol=1e-9)
+    if isinstance(x, tuple) and isinstance(y, tuple):
+        return len(x) == len(y) and all(_close(p, q) for p, q in zip(x, y))
+    return x == y
+
+
 def assert_same_rows(actual: list[tuple], expected: list[tuple], ordered: bool = False) -> None:
     a = actual if ordered else sorted(actual, key=_key)
     e = expected if ordered else sorted(expected, key=_key)
-    if a != e:
+    if a != e and not (len(a) == len(e) and all(_close(x, y) for x, y in zip(a, e))):
         missing = [r for r in e if r not in a][:5]
         extra = [r for r in a if r not in e][:5]
         raise AssertionError(
