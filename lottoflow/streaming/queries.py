@@ -42,13 +42,26 @@ def _timed_logins(raw_logins: DataFrame, as_of: dt.datetime) -> DataFrame:
     return ok.select(F.col("datetime").alias("event_time"), "timestamp", "site", "customernumber")
 
 
+def _data_after_watermark(valid: DataFrame, control: DataFrame, as_of: dt.datetime, lateness: str,
+                          time_col: str = "event_time") -> DataFrame:
+    """Stack validated data rows with control markers, watermark them, then keep the data rows.
+
+    Spark moves filters that do not mention the event-time column below the watermark,
+    which would remove the markers before they can advance it. So data rows are
+    validated before stacking, and the only filter after the watermark is on the
+    event-time column: data rows lie before ``as_of``, markers after it.
+    """
+    stacked = with_control(valid, control, time_col).drop("is_control").withWatermark(time_col, lateness)
+    return stacked.where(F.col(time_col) < _as_of_ts(as_of))
+
+
 def logins_by_site_hour(raw_logins: DataFrame, control: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF,
                         lateness: str = DEFAULT_LATENESS) -> DataFrame:
     """Deduplicated logins per site and UTC hour, emitted once each hour is final."""
-    events = with_control(_timed_logins(raw_logins, as_of), control).withWatermark("event_time", lateness)
-    counted = events.where(
-        ~F.col("is_control") & F.col("customernumber").isNotNull() & F.col("site").isNotNull()
-    ).dropDuplicates(["customernumber", "site", "event_time"])
+    valid = _timed_logins(raw_logins, as_of).where(F.col("customernumber").isNotNull() & F.col("site").isNotNull())
+    counted = _data_after_watermark(valid, control, as_of, lateness).dropDuplicates(
+        ["customernumber", "site", "event_time"]
+    )
     agg = counted.groupBy("site", F.window("event_time", "1 hour").alias("w")).agg(F.count(F.lit(1)).alias("logins"))
     return agg.select("site", F.col("w.start").alias("window_start"), F.col("logins").cast("long"))
 
@@ -74,20 +87,22 @@ def instant_sales_by_site_day(raw_instant: DataFrame, control: DataFrame, as_of:
                               lateness: str = DEFAULT_LATENESS) -> DataFrame:
     """Instant-game lines and stakes per site and UTC day, one line per ticket line key."""
     typed = conform_instant(raw_instant)
-    ok = typed.where(F.col("datetime").isNotNull() & (F.col("datetime") < _as_of_ts(as_of))).select(
-        F.col("datetime").alias("event_time"), "site", "customernumber", "gamename", "ticketexternalid",
-        "aggregationkey", "priceineur",
-    )
-    events = with_control(ok, control).withWatermark("event_time", lateness)
-    valid = events.where(
-        ~F.col("is_control")
+    valid = typed.where(
+        F.col("datetime").isNotNull()
+        & (F.col("datetime") < _as_of_ts(as_of))
         & F.col("site").isNotNull()
         & F.col("customernumber").isNotNull()
         & F.col("gamename").isNotNull()
         & F.col("ticketexternalid").isNotNull()
         & F.col("aggregationkey").isNotNull()
-    ).dropDuplicatesWithinWatermark(["ticketexternalid", "aggregationkey"])
-    agg = valid.groupBy("site", F.window("event_time", "1 day").alias("w")).agg(
+    ).select(
+        F.col("datetime").alias("event_time"), "site", "customernumber", "gamename", "ticketexternalid",
+        "aggregationkey", "priceineur",
+    )
+    lines = _data_after_watermark(valid, control, as_of, lateness).dropDuplicatesWithinWatermark(
+        ["ticketexternalid", "aggregationkey"]
+    )
+    agg = lines.groupBy("site", F.window("event_time", "1 day").alias("w")).agg(
         F.count(F.lit(1)).alias("lines"), F.sum("priceineur").alias("stakes")
     )
     return agg.select(
@@ -101,10 +116,10 @@ def instant_sales_by_site_day(raw_instant: DataFrame, control: DataFrame, as_of:
 def login_sessions_stream(raw_logins: DataFrame, control: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF,
                           lateness: str = DEFAULT_LATENESS) -> DataFrame:
     """Customer login sessions (all sites together), emitted once 30 silent minutes close them."""
-    events = with_control(_timed_logins(raw_logins, as_of), control).withWatermark("event_time", lateness)
-    keyed = events.where(
-        ~F.col("is_control") & F.col("customernumber").isNotNull() & F.col("site").isNotNull()
-    ).dropDuplicates(["customernumber", "site", "event_time"])
+    valid = _timed_logins(raw_logins, as_of).where(F.col("customernumber").isNotNull() & F.col("site").isNotNull())
+    keyed = _data_after_watermark(valid, control, as_of, lateness).dropDuplicates(
+        ["customernumber", "site", "event_time"]
+    )
     sessions = keyed.groupBy("customernumber", F.session_window("event_time", SESSION_GAP).alias("s")).agg(
         F.min("timestamp").alias("session_start"),
         F.max("timestamp").alias("session_end"),
@@ -121,12 +136,12 @@ def active_customers_by_day_stream(raw_logins: DataFrame, control: DataFrame, as
     bounded; a row is dropped only when it is more than the lateness behind.
     """
     logins = _timed_logins(raw_logins, as_of).where(F.col("customernumber").isNotNull())
-    events = with_control(logins, control).withColumn("day_start", F.date_trunc("day", F.col("event_time")))
-    watermarked = events.withWatermark("day_start", lateness)
-    pairs = watermarked.where(~F.col("is_control")).dropDuplicates(["customernumber", "day_start"])
-    agg = pairs.groupBy(F.window("day_start", "1 day").alias("w")).agg(
-        F.count(F.lit(1)).alias("active_customers")
+    days = logins.select("customernumber", F.date_trunc("day", F.col("event_time")).alias("day_start"))
+    marks = control.select(F.date_trunc("day", F.col("close_time")).alias("close_time"))
+    pairs = _data_after_watermark(days, marks, as_of, lateness, "day_start").dropDuplicates(
+        ["customernumber", "day_start"]
     )
+    agg = pairs.groupBy(F.window("day_start", "1 day").alias("w")).agg(F.count(F.lit(1)).alias("active_customers"))
     return agg.select(F.to_date(F.col("w.start")).alias("day"), F.col("active_customers").cast("long"))
 
 
