@@ -168,8 +168,15 @@ def quarantine_feeds(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def audit_constraints(spark: SparkSession, base_dir: str) -> DataFrame:
-    star = _star(spark, base_dir)
-    return quality.audit_constraints({t: star.table(t) for t in wh.TABLES})
+    """Load the eight tables, then count rule violations on the stored tables.
+
+    Auditing what was written (rather than re-deriving every table for each of the
+    30 rules) scans each stored table once per rule with column pruning.
+    """
+    target = work_dir(spark, "audit", _slot(base_dir))
+    wh.full_load(spark, _feeds(spark, base_dir), target)
+    stored = wh.read_star(spark, target)
+    return quality.audit_constraints({t: stored.table(t) for t in wh.TABLES})
 
 
 # ------------------------------------------------------------ reports
@@ -187,6 +194,10 @@ def report_billing_monthly_diff(spark: SparkSession, base_dir: str) -> DataFrame
     return reports.report_billing_monthly_diff(_star(spark, base_dir))
 
 
+def billing_by_product_type_month(spark: SparkSession, base_dir: str) -> DataFrame:
+    return reports.billing_by_product_type_month(_star(spark, base_dir))
+
+
 def report_items_by_type_month(spark: SparkSession, base_dir: str) -> DataFrame:
     return reports.report_items_by_type_month(_star(spark, base_dir))
 

@@ -185,7 +185,8 @@ SELECT tickets, count(*) AS orders FROM (
 
 CUSTOMER_LIFETIME_VALUE = star_sql("""
 SELECT customernumber, count(*) AS bookings, CAST(sum(amount) AS DECIMAL(38,2)) AS total_amount,
-       to_timestamp(min(timestamp)) AS first_booking, to_timestamp(max(timestamp)) AS last_booking,
+       make_timestamp(min(timestamp) * 1000000) AS first_booking,
+       make_timestamp(max(timestamp) * 1000000) AS last_booking,
        count(DISTINCT product_id) AS n_products, count(DISTINCT website_id) AS n_websites
 FROM bookings_f GROUP BY customernumber
 """)

@@ -80,6 +80,24 @@ def items_by_type(star, group_cols: Sequence[str]) -> DataFrame:
     return typed.groupBy("type", *group_cols).agg(F.sum("items").cast("long").alias("items_sold"))
 
 
+def billing_by_product_type_month(star) -> DataFrame:
+    """Bookings and billing of registered customers per product type, year and month.
+
+    Answers "customer billing across time and types of product purchased": the
+    registered-customer billing of ``report_billing_by_month`` split by product type.
+    """
+    kept = with_calendar(star.bookings, star.floor, ["year", "month"])
+    per = kept.groupBy("customernumber", "product_id", "year", "month").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("amount").alias("amount")
+    )
+    customers = star.customers.select(F.col("id").alias("customernumber"))
+    registered = per.join(customers, "customernumber", "left_semi")
+    typed = registered.join(star.products.select(F.col("id").alias("product_id"), "type"), "product_id")
+    return typed.groupBy("type", "year", "month").agg(
+        F.sum("n").cast("long").alias("bookings"), F.sum("amount").cast(TOTAL).alias("total_bill")
+    )
+
+
 def report_items_by_type_month(star) -> DataFrame:
     """Items sold per product type and month number, years pooled."""
     return items_by_type(star, ["month"]).select("type", "month", "items_sold")

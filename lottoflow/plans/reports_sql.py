@@ -87,3 +87,10 @@ LEFT JOIN kept_registrations r ON r.weekday = d.weekday
 LEFT JOIN websites w ON r.website_id = w.id
 GROUP BY d.weekday, d.pos ORDER BY d.pos
 """)
+
+BILLING_BY_PRODUCT_TYPE_MONTH = star_sql("""
+SELECT p.type, b.year, b.month, count(*) AS bookings, CAST(sum(b.amount) AS DECIMAL(38,2)) AS total_bill
+FROM kept_bookings b JOIN products p ON b.product_id = p.id
+WHERE b.customernumber IN (SELECT id FROM customers)
+GROUP BY p.type, b.year, b.month
+""")

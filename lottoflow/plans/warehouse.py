@@ -54,6 +54,16 @@ def read_star(spark: SparkSession, warehouse_dir: str) -> StoredStar:
     return StoredStar({t: read_table(spark, warehouse_dir, t) for t in TABLES})
 
 
+def register_tables(spark: SparkSession, warehouse_dir: str, database: str = "lottery_dw") -> None:
+    """Expose the stored tables in the session catalog as ``database.table``.
+
+    The tables are external: dropping them from the catalog leaves the files.
+    """
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+    for t in TABLES:
+        spark.sql(f"CREATE TABLE IF NOT EXISTS {database}.{t} USING parquet LOCATION '{table_path(warehouse_dir, t)}'")
+
+
 def _fact_partitions(spark: SparkSession, partitions: int | None) -> int:
     return partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
 

@@ -30,6 +30,8 @@ def test_full_load_counts_and_rerun(spark, feeds):
     again = _counts(wh.full_load(spark, feeds, target))
     assert again == first
     stored = wh.read_star(spark, target)
+    wh.register_tables(spark, target, "dw_test")
+    assert spark.table("dw_test.bookings").count() == first["bookings"]
     assert_same_rows(spark_rows(report_billing_by_year(stored)), spark_rows(report_billing_by_year(star)))
 
 
