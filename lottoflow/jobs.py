@@ -291,6 +291,10 @@ def billing_trend_by_site(spark: SparkSession, base_dir: str) -> DataFrame:
     return analytics.billing_trend_by_site(_star(spark, base_dir))
 
 
+def login_trend_by_site(spark: SparkSession, base_dir: str) -> DataFrame:
+    return analytics.login_trend_by_site(_star(spark, base_dir))
+
+
 def site_login_anomalies(spark: SparkSession, base_dir: str) -> DataFrame:
     return analytics.site_login_anomalies(_star(spark, base_dir))
 

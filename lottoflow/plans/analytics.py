@@ -315,6 +315,24 @@ def billing_trend_by_site(star) -> DataFrame:
     )
 
 
+def login_trend_by_site(star) -> DataFrame:
+    """Least-squares line of monthly logins against the month index, per site.
+
+    Answers "changes and trends in user activity across websites through time": the
+    slope is the change in monthly logins per month.
+    """
+    kept = with_calendar(star.logins, star.floor, ["year", "month"])
+    monthly = kept.groupBy("website_id", "year", "month").agg(F.count(F.lit(1)).cast("double").alias("y"))
+    fit = monthly.withColumn("x", _month_index("year", "month").cast("double")).groupBy("website_id").agg(
+        F.regr_slope("y", "x").alias("slope"),
+        F.regr_intercept("y", "x").alias("intercept"),
+        F.count(F.lit(1)).alias("n_months"),
+    )
+    return fit.where(F.col("n_months") >= 2).join(_names(star), "website_id").select(
+        "name", "slope", "intercept", F.col("n_months").cast("long").alias("n_months")
+    )
+
+
 def _registered_monthly(star) -> DataFrame:
     totals = registered_billing(star, ["year", "month"])
     return totals.select("year", "month", F.coalesce("total_bill", F.lit(0)).cast(TOTAL).alias("billing"))

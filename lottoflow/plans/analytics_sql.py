@@ -280,3 +280,12 @@ SELECT customernumber, recency_days, frequency, monetary,
          AS m_score
 FROM base
 """)
+
+LOGIN_TREND_BY_SITE = star_sql("""
+SELECT w.name, regr_slope(CAST(n AS DOUBLE), CAST(year * 12 + month - 1 AS DOUBLE)) AS slope,
+       regr_intercept(CAST(n AS DOUBLE), CAST(year * 12 + month - 1 AS DOUBLE)) AS intercept,
+       count(*) AS n_months
+FROM (SELECT website_id, year, month, count(*) AS n FROM kept_logins GROUP BY 1, 2, 3) m
+JOIN websites w ON w.id = m.website_id
+GROUP BY w.name HAVING count(*) >= 2
+""")

@@ -29,6 +29,7 @@ EXACT = [
     (analytics.login_purchase_conversion, asql.LOGIN_PURCHASE_CONVERSION, False),
     (analytics.billing_trend_by_site, asql.BILLING_TREND_BY_SITE, False),
     (analytics.site_login_anomalies, asql.SITE_LOGIN_ANOMALIES, False),
+    (analytics.login_trend_by_site, asql.LOGIN_TREND_BY_SITE, False),
     (analytics.site_share_of_billing, asql.SITE_SHARE_OF_BILLING, False),
     (analytics.product_rank_by_month, asql.PRODUCT_RANK_BY_MONTH, False),
     (analytics.rolling_30day_billing, asql.ROLLING_30DAY_BILLING, False),
