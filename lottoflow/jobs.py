@@ -381,8 +381,12 @@ def rfm_scores(spark: SparkSession, base_dir: str) -> DataFrame:
 # ------------------------------------------------------------ streams
 
 
+# Bumped whenever a stream's state layout changes, so old checkpoints are not reused.
+STREAM_STATE_VERSION = "v1"
+
+
 def _stream_root(spark: SparkSession, name: str, base_dir: str) -> str:
-    return work_dir(spark, "streams", name, _slot(base_dir))
+    return work_dir(spark, "streams", STREAM_STATE_VERSION, name, _slot(base_dir))
 
 
 def stream_logins_by_site_hour(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lottoflow.session import checkpoint_root
+
 
 def bipartite_components(edges: DataFrame, node: str, via: str, max_rounds: int = 100) -> DataFrame:
     """Label every ``node`` with the smallest node reachable through shared ``via`` values.
@@ -15,6 +17,7 @@ def bipartite_components(edges: DataFrame, node: str, via: str, max_rounds: int
     labels are checkpointed so the plan does not grow with the number of rounds.
     Returns ``node, label``.
     """
+    checkpoint_root(edges.sparkSession)
     e = edges.select(node, via).where(F.col(node).isNotNull() & F.col(via).isNotNull()).distinct()
     e = e.checkpoint(eager=True)
     labels = e.select(node).distinct().withColumn("label", F.col(node)).checkpoint(eager=True)

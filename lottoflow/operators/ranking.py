@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lottoflow.session import checkpoint_root
+
 
 def _partitions(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -22,6 +24,7 @@ def count_below(df: DataFrame, value: Column | str, out_col: str = "below", part
 
     NULL values get NULL. Pass a negated value to count strictly larger ones.
     """
+    checkpoint_root(df.sparkSession)
     v = F.col(value) if isinstance(value, str) else value
     base = df.withColumn("__v", v)
     hist = base.where(F.col("__v").isNotNull()).groupBy("__v").agg(F.count(F.lit(1)).alias("__cnt"))

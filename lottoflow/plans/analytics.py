@@ -31,6 +31,7 @@ from lottoflow.operators.ranking import count_below
 from lottoflow.operators.sampling import stratified_sample
 from lottoflow.operators.sessions import sessionize
 from lottoflow.plans.reports import TOTAL, registered_billing, with_calendar
+from lottoflow.session import checkpoint_root
 
 SESSION_GAP_SECONDS = 1800
 DAY = 86400
@@ -147,9 +148,9 @@ def approx_top_login_customers(star, share: float = 0.01) -> DataFrame:
     and input partition crosses the network); the total comes from a scalar
     subquery, so nothing is gathered on the driver.
     """
-    logins = star.logins
-    total = _count_rows(logins)
-    counts = logins.groupBy("customernumber").agg(F.count(F.lit(1)).alias("n"))
+    counts = star.logins.groupBy("customernumber").agg(F.count(F.lit(1)).alias("n"))
+    # The total is summed from the per-customer counts, whose shuffle Spark reuses.
+    total = counts.agg(F.sum("n")).scalar()
     heavy = counts.where(F.col("n") >= F.lit(share) * total)
     return heavy.select(
         "customernumber",
@@ -589,6 +590,7 @@ def rfm_scores(star, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     """
     customers = star.customers.select(F.col("id").alias("customernumber"))
     base = _buying_customers(star, as_of).join(customers, "customernumber", "left_semi")
+    checkpoint_root(base.sparkSession)
     base = base.checkpoint(eager=True)
     n = _count_rows(base)
     ranked = count_below(base, -F.col("recency_days"), "below_r")
@@ -628,7 +630,9 @@ def customer_segments(star, k: int = 4, seed: int = 7, as_of: dt.datetime = DEFA
         F.log1p(F.greatest(F.col("recency_days"), F.lit(0)).cast("double")).alias("f_r"),
         F.log1p(F.col("frequency").cast("double")).alias("f_f"),
         F.log1p(F.greatest(F.col("monetary"), F.lit(0)).cast("double")).alias("f_m"),
-    ).checkpoint(eager=True)
+    )
+    checkpoint_root(feats.sparkSession)
+    feats = feats.checkpoint(eager=True)
     pipeline = Pipeline(
         stages=[
             VectorAssembler(inputCols=["f_r", "f_f", "f_m"], outputCol="raw"),
