@@ -16,7 +16,7 @@ from lottoflow.plans import analytics, quality, reports
 from lottoflow.plans import warehouse as wh
 from lottoflow.plans.conform import conform_instant, conform_logins, conform_lottery, conform_registrations
 from lottoflow.plans.star import Star
-from lottoflow.session import prepare, work_dir
+from lottoflow.session import fresh_dir, prepare, work_dir
 from lottoflow.sources.feeds import read_feed, read_feeds
 
 
@@ -155,7 +155,7 @@ def preview_feed(spark: SparkSession, base_dir: str) -> DataFrame:
 def quarantine_feeds(spark: SparkSession, base_dir: str) -> DataFrame:
     """Classify every raw row, write accepted rows and the quarantine table, read both back."""
     classified = quality.quarantine_feeds(_feeds(spark, base_dir))
-    root = work_dir(spark, "quarantine", _slot(base_dir))
+    root = fresh_dir(spark, "quarantine", _slot(base_dir))
     accepted, rejected = f"{root}/accepted", f"{root}/rejected"
     quality.write_quarantine(classified, accepted, rejected)
     from pyspark.sql import functions as F
@@ -458,8 +458,9 @@ def stream_fact_logins(spark: SparkSession, base_dir: str) -> DataFrame:
 
     prepare(spark)
     root = _stream_root(spark, "fact_logins", base_dir)
-    websites_dir = f"{root}/websites"
-    build_websites(_star(spark, base_dir).typed).write.mode("overwrite").parquet(websites_dir)
+    # The website ids depend only on the feeds, so each run may write its own copy.
+    websites_dir = fresh_dir(spark, "streams", "fact_logins_websites", _slot(base_dir))
+    build_websites(_star(spark, base_dir).typed).write.parquet(websites_dir)
     websites = spark.read.parquet(websites_dir)
     stream = sq.fact_logins_stream(sf.raw_feed_stream(spark, feed_path(base_dir, "logins"), "logins"), websites)
     sq.run(stream, f"{root}/out", f"{root}/checkpoint")

@@ -281,9 +281,12 @@ def quarantine_feeds(feeds: Feeds, epoch_unit: str = "s", email_pattern: str = E
 
 
 def write_quarantine(classified: DataFrame, accepted_path: str, rejected_path: str) -> None:
-    """Write accepted rows and the quarantine table (rejected rows with reasons), by feed."""
-    classified.where("accepted").drop("reasons").write.mode("overwrite").partitionBy("feed").parquet(accepted_path)
-    classified.where("NOT accepted").write.mode("overwrite").partitionBy("feed").parquet(rejected_path)
+    """Write accepted rows and the quarantine table (rejected rows with reasons), by feed.
+
+    Both paths must be new: existing data is never replaced.
+    """
+    classified.where("accepted").drop("reasons").write.partitionBy("feed").parquet(accepted_path)
+    classified.where("NOT accepted").write.partitionBy("feed").parquet(rejected_path)
 
 
 # Declared foreign keys of the facts: (column, parent table, parent key).

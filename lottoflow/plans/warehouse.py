@@ -8,14 +8,18 @@ clustered by customer and time-ordered within a customer, Parquet min/max statis
 let readers skip files, and a customer holding a large share of the rows is spread
 over several files instead of one oversized bucket.
 
-Safety: a full load overwrites each table, so a rerun, or a rerun after a stop
-part-way, leaves exactly one clean load. An incremental load only appends rows whose
-natural key is absent, so repeating it adds nothing.
+Safety: every full load writes a new version folder per table and, once all eight
+are complete, appends one row to an append-only manifest (``_loads``) naming that
+version. Readers always resolve the latest published version, so a rerun, or a rerun
+after a stop part-way, shows exactly one clean load, nothing twice and nothing from an
+older run; nothing is ever deleted. An incremental load appends to the published
+version only rows whose natural key is absent, so repeating it adds nothing.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -41,27 +45,59 @@ NATURAL_KEYS = {
 DEFAULT_CUTOFF = dt.datetime(2019, 7, 1, tzinfo=dt.timezone.utc)
 
 
-def table_path(warehouse_dir: str, table: str) -> str:
-    return f"{warehouse_dir.rstrip('/')}/{table}"
+MANIFEST = "_loads"
 
 
-def read_table(spark: SparkSession, warehouse_dir: str, table: str) -> DataFrame:
-    return spark.read.parquet(table_path(warehouse_dir, table))
+def new_version() -> str:
+    """A sortable, unique name for one load."""
+    now = dt.datetime.now(dt.timezone.utc)
+    return f"{now:%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
+
+
+def table_path(warehouse_dir: str, table: str, version: str) -> str:
+    return f"{warehouse_dir.rstrip('/')}/{table}/version={version}"
+
+
+def publish(spark: SparkSession, warehouse_dir: str, version: str) -> None:
+    """Append ``version`` to the manifest, making it the current load."""
+    committed = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    row = spark.createDataFrame([(version, committed)], "version string, committed_at timestamp_ntz")
+    row.coalesce(1).write.mode("append").parquet(f"{warehouse_dir.rstrip('/')}/{MANIFEST}")
+
+
+def current_version(spark: SparkSession, warehouse_dir: str) -> str:
+    """The latest published load (one row of a small manifest comes to the driver)."""
+    manifest = spark.read.parquet(f"{warehouse_dir.rstrip('/')}/{MANIFEST}")
+    row = manifest.orderBy(F.col("committed_at").desc(), F.col("version").desc()).select("version").first()
+    if row is None:
+        raise FileNotFoundError(f"no published load under {warehouse_dir}")
+    return row.version
+
+
+def read_table(spark: SparkSession, warehouse_dir: str, table: str, version: str | None = None) -> DataFrame:
+    """One stored table of the current (or the given) load."""
+    return spark.read.parquet(table_path(warehouse_dir, table, version or current_version(spark, warehouse_dir)))
 
 
 def read_star(spark: SparkSession, warehouse_dir: str) -> StoredStar:
-    """The eight stored tables as a star for reports and audits."""
-    return StoredStar({t: read_table(spark, warehouse_dir, t) for t in TABLES})
+    """The eight stored tables of the current load as a star for reports and audits."""
+    version = current_version(spark, warehouse_dir)
+    return StoredStar({t: read_table(spark, warehouse_dir, t, version) for t in TABLES})
 
 
 def register_tables(spark: SparkSession, warehouse_dir: str, database: str = "lottery_dw") -> None:
     """Expose the stored tables in the session catalog as ``database.table``.
 
-    The tables are external: dropping them from the catalog leaves the files.
+    The tables are external and point at the current load; dropping them from the
+    catalog leaves the files. Call again after a new load to repoint them.
     """
+    version = current_version(spark, warehouse_dir)
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
     for t in TABLES:
-        spark.sql(f"CREATE TABLE IF NOT EXISTS {database}.{t} USING parquet LOCATION '{table_path(warehouse_dir, t)}'")
+        where = table_path(warehouse_dir, t, version)
+        spark.sql(f"CREATE TABLE IF NOT EXISTS {database}.{t} USING parquet LOCATION '{where}'")
+        spark.sql(f"ALTER TABLE {database}.{t} SET LOCATION '{where}'")
+        spark.catalog.refreshTable(f"{database}.{t}")
 
 
 def _fact_partitions(spark: SparkSession, partitions: int | None) -> int:
@@ -80,12 +116,13 @@ def write_table(df: DataFrame, path: str, mode: str, fact: bool, partitions: int
     out.write.mode(mode).parquet(path)
 
 
-def row_counts(spark: SparkSession, warehouse_dir: str) -> DataFrame:
-    """Rows per stored table, read back from storage."""
+def row_counts(spark: SparkSession, warehouse_dir: str, version: str | None = None) -> DataFrame:
+    """Rows per stored table of the current (or the given) load, read back from storage."""
+    version = version or current_version(spark, warehouse_dir)
     frames = [
-        read_table(spark, warehouse_dir, t).agg(F.count(F.lit(1)).cast("long").alias("rows")).select(
-            F.lit(t).alias("table_name"), "rows"
-        )
+        read_table(spark, warehouse_dir, t, version)
+        .agg(F.count(F.lit(1)).cast("long").alias("rows"))
+        .select(F.lit(t).alias("table_name"), "rows")
         for t in TABLES
     ]
     out = frames[0]
@@ -102,24 +139,26 @@ def full_load(
     epoch_unit: str = "s",
     partitions: int | None = None,
 ) -> DataFrame:
-    """Build and write all eight tables from the raw feeds; return rows per table.
+    """Build and write all eight tables from the raw feeds as a new load; return rows per table.
 
-    Every table is overwritten, dimensions first; facts are built against the
-    website and product tables just written.
+    Dimensions are written first; facts are built against the website and product
+    tables just written. The load becomes current only after all eight are complete.
     """
     parts = _fact_partitions(spark, partitions)
+    version = new_version()
     star = Star(feeds, epoch_unit=epoch_unit)
     for t in DIMENSIONS:
-        write_table(star.table(t), table_path(warehouse_dir, t), "overwrite", False, parts)
+        write_table(star.table(t), table_path(warehouse_dir, t, version), "errorifexists", False, parts)
     stored = Star(
         feeds,
         epoch_unit=epoch_unit,
-        websites=read_table(spark, warehouse_dir, "websites"),
-        products=read_table(spark, warehouse_dir, "products"),
+        websites=read_table(spark, warehouse_dir, "websites", version),
+        products=read_table(spark, warehouse_dir, "products", version),
     )
     for t in FACTS:
-        write_table(stored.table(t), table_path(warehouse_dir, t), "overwrite", True, parts)
-    return row_counts(spark, warehouse_dir)
+        write_table(stored.table(t), table_path(warehouse_dir, t, version), "errorifexists", True, parts)
+    publish(spark, warehouse_dir, version)
+    return row_counts(spark, warehouse_dir, version)
 
 
 def feeds_before(feeds: Feeds, cutoff: dt.datetime, epoch_unit: str = "s") -> Feeds:
@@ -152,37 +191,33 @@ def append_new(
     epoch_unit: str = "s",
     partitions: int | None = None,
 ) -> dict[str, int]:
-    """Append to each stored table only the rows whose natural key is absent.
+    """Append to each table of the current load only the rows whose natural key is absent.
 
     Stored rows are never changed; stored website and product ids stay and new names
     are numbered after the current maximum. Returns rows added per table.
     """
     parts = _fact_partitions(spark, partitions)
-    before = {t: read_table(spark, warehouse_dir, t).count() for t in TABLES}
+    version = current_version(spark, warehouse_dir)
+
+    def stored(t: str) -> DataFrame:
+        return read_table(spark, warehouse_dir, t, version)
+
+    def append(df: DataFrame, t: str, fact: bool) -> None:
+        write_table(df, table_path(warehouse_dir, t, version), "append", fact, parts)
+
+    before = {t: stored(t).count() for t in TABLES}
     star = Star(feeds, epoch_unit=epoch_unit)
     for t in ["customers", "tickets", "times"]:
-        stored = read_table(spark, warehouse_dir, t)
         keys = NATURAL_KEYS[t]
-        fresh = star.table(t).join(stored.select(*keys), keys, "left_anti")
-        write_table(fresh, table_path(warehouse_dir, t), "append", False, parts)
-    websites = _new_named(star.websites.select("name"), read_table(spark, warehouse_dir, "websites"), [])
-    write_table(websites, table_path(warehouse_dir, "websites"), "append", False, parts)
-    products = _new_named(star.products.select("name", "type"), read_table(spark, warehouse_dir, "products"),
-                          ["type"])
-    write_table(products, table_path(warehouse_dir, "products"), "append", False, parts)
-
-    linked = Star(
-        feeds,
-        epoch_unit=epoch_unit,
-        websites=read_table(spark, warehouse_dir, "websites"),
-        products=read_table(spark, warehouse_dir, "products"),
-    )
+        append(star.table(t).join(stored(t).select(*keys), keys, "left_anti"), t, False)
+    append(_new_named(star.websites.select("name"), stored("websites"), []), "websites", False)
+    append(_new_named(star.products.select("name", "type"), stored("products"), ["type"]), "products", False)
+
+    linked = Star(feeds, epoch_unit=epoch_unit, websites=stored("websites"), products=stored("products"))
     for t in FACTS:
         keys = NATURAL_KEYS[t]
-        stored = read_table(spark, warehouse_dir, t)
-        fresh = linked.table(t).join(stored.select(*keys), keys, "left_anti")
-        write_table(fresh, table_path(warehouse_dir, t), "append", True, parts)
-    after = {t: read_table(spark, warehouse_dir, t).count() for t in TABLES}
+        append(linked.table(t).join(stored(t).select(*keys), keys, "left_anti"), t, True)
+    after = {t: stored(t).count() for t in TABLES}
     return {t: after[t] - before[t] for t in TABLES}
 
 

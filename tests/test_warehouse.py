@@ -38,7 +38,7 @@ def test_full_load_counts_and_rerun(spark, feeds):
 def test_facts_are_clustered_by_customer_and_time(spark, feeds):
     target = tempfile.mkdtemp(prefix="wh-")
     wh.full_load(spark, feeds, target, partitions=4)
-    logins = spark.read.parquet(f"{target}/logins")
+    logins = wh.read_table(spark, target, "logins")
     per_file = logins.withColumn("f", F.input_file_name()).groupBy("f").agg(
         F.min("customernumber").alias("lo"), F.max("customernumber").alias("hi")
     ).orderBy("lo").collect()
@@ -53,11 +53,11 @@ def test_incremental_equals_full_and_keeps_ids(spark, feeds):
     full = _counts(wh.full_load(spark, feeds, full_dir))
     cutoff = dt.datetime(2019, 7, 1, tzinfo=dt.timezone.utc)
     wh.full_load(spark, wh.feeds_before(feeds, cutoff), inc_dir)
-    before_sites = {r.name: r.id for r in spark.read.parquet(f"{inc_dir}/websites").collect()}
+    before_sites = {r.name: r.id for r in wh.read_table(spark, inc_dir, "websites").collect()}
     report = wh.load_incremental(spark, feeds, inc_dir, cutoff)
     rows = {r.table_name: (r.rows, r.added) for r in report.collect()}
     assert {t: n for t, (n, _) in rows.items()} == full
-    after_sites = {r.name: r.id for r in spark.read.parquet(f"{inc_dir}/websites").collect()}
+    after_sites = {r.name: r.id for r in wh.read_table(spark, inc_dir, "websites").collect()}
     assert all(after_sites[n] == i for n, i in before_sites.items())
     new_names = sorted(set(after_sites) - set(before_sites))
     if new_names:
@@ -67,8 +67,8 @@ def test_incremental_equals_full_and_keeps_ids(spark, feeds):
     # Natural keys of every fact equal the full load's.
     for fact, keys in [("logins", ["customernumber", "timestamp"]), ("bookings", ["customernumber", "ticket_id",
                                                                                   "timestamp"])]:
-        a = spark.read.parquet(f"{inc_dir}/{fact}").select(*keys)
-        b = spark.read.parquet(f"{full_dir}/{fact}").select(*keys)
+        a = wh.read_table(spark, inc_dir, fact).select(*keys)
+        b = wh.read_table(spark, full_dir, fact).select(*keys)
         assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
     # Repeating the incremental step adds nothing.
     added = wh.append_new(spark, feeds, inc_dir)
