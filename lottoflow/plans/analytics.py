@@ -35,7 +35,7 @@ from lottoflow.session import checkpoint_root
 
 SESSION_GAP_SECONDS = 1800
 DAY = 86400
-# Default reference time of the recency reports: 2020-02-01 00:00:00 UTC.
+# Default as-of time of the recency reports: 2020-02-01 00:00:00 UTC.
 DEFAULT_AS_OF = dt.datetime(2020, 2, 1, tzinfo=dt.timezone.utc)
 
 

@@ -246,7 +246,7 @@ def test_in_calendar_is_membership_of_dim_times(spark):
     assert math.isfinite(len(times))
 
 
-def test_inactive_and_rfm_reference_time(spark):
+def test_inactive_and_rfm_as_of_time(spark):
     from lottoflow.plans.analytics import inactive_customers, rfm_scores
 
     registrations = [reg("2019-01-01 00:00:00", "websiteA", f"a{i}.b@mail.com", i) for i in range(1, 4)]
@@ -275,7 +275,7 @@ def test_top_customers_ties_by_number(spark):
     assert got == [(1, 9), (2, 3), (3, 5)]
 
 
-def test_reference_time_constant():
+def test_default_as_of_time():
     from lottoflow.plans.analytics import DEFAULT_AS_OF
 
     assert DEFAULT_AS_OF == dt.datetime(2020, 2, 1, tzinfo=dt.timezone.utc)
