@@ -79,6 +79,11 @@ class Star:
     def product_lookup(self) -> DataFrame:
         return sized_lookup(self.products)
 
+    def prepare_lookups(self) -> None:
+        """Size-check and persist the shared lookups now, e.g. before facts are built in parallel."""
+        for name in ("website_lookup", "product_lookup"):
+            getattr(self, name)
+
     @cached_property
     def registrations(self) -> DataFrame:
         return facts.fact_registrations(self.typed.registrations, self.website_lookup)

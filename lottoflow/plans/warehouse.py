@@ -20,6 +20,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -111,6 +112,17 @@ def cluster_fact(df: DataFrame, partitions: int) -> DataFrame:
     )
 
 
+def run_concurrently(tasks) -> None:
+    """Run independent write jobs at the same time from driver threads; re-raise the first error.
+
+    Spark schedules the jobs side by side, so small tables do not leave the cluster idle
+    while a large one is written.
+    """
+    with ThreadPoolExecutor(max_workers=max(1, len(tasks))) as pool:
+        for f in [pool.submit(t) for t in tasks]:
+            f.result()
+
+
 def write_table(df: DataFrame, path: str, mode: str, fact: bool, partitions: int) -> None:
     out = cluster_fact(df, partitions) if fact else df
     out.write.mode(mode).parquet(path)
@@ -147,16 +159,21 @@ def full_load(
     parts = _fact_partitions(spark, partitions)
     version = new_version()
     star = Star(feeds, epoch_unit=epoch_unit)
-    for t in DIMENSIONS:
-        write_table(star.table(t), table_path(warehouse_dir, t, version), "errorifexists", False, parts)
+    run_concurrently(
+        [lambda t=t: write_table(star.table(t), table_path(warehouse_dir, t, version), "errorifexists", False, parts)
+         for t in DIMENSIONS]
+    )
     stored = Star(
         feeds,
         epoch_unit=epoch_unit,
         websites=read_table(spark, warehouse_dir, "websites", version),
         products=read_table(spark, warehouse_dir, "products", version),
     )
-    for t in FACTS:
-        write_table(stored.table(t), table_path(warehouse_dir, t, version), "errorifexists", True, parts)
+    stored.prepare_lookups()
+    run_concurrently(
+        [lambda t=t: write_table(stored.table(t), table_path(warehouse_dir, t, version), "errorifexists", True, parts)
+         for t in FACTS]
+    )
     publish(spark, warehouse_dir, version)
     return row_counts(spark, warehouse_dir, version)
 
