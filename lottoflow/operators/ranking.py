@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lottoflow.operators.lookup import sized_lookup
 from lottoflow.session import checkpoint_root
 
 
@@ -41,4 +42,6 @@ def count_below(df: DataFrame, value: Column | str, out_col: str = "below", part
     ranks = local.join(F.broadcast(offsets), "__pid").select(
         "__v", (F.col("__local") + F.col("__off")).cast("long").alias(out_col)
     )
-    return base.join(ranks, "__v", "left").drop("__v")
+    # One row per distinct value: broadcast when its size allows, so a value shared by a
+    # large share of the rows never concentrates in one join task.
+    return base.join(sized_lookup(ranks), "__v", "left").drop("__v")

@@ -27,6 +27,7 @@ from lottoflow.functions import (
     utc_date,
 )
 from lottoflow.operators.components import bipartite_components
+from lottoflow.operators.lookup import sized_lookup
 from lottoflow.operators.ranking import count_below
 from lottoflow.operators.sampling import stratified_sample
 from lottoflow.operators.sessions import sessionize
@@ -559,7 +560,9 @@ def age_band_billing(star) -> DataFrame:
     """Registered customers' billing per UTC year and age band at purchase."""
     kept = with_calendar(star.bookings, star.floor, ["year"])
     customers = star.customers.select(F.col("id").alias("customernumber"), "dateofbirth")
-    joined = kept.join(customers, "customernumber")
+    # Broadcast the customers when their count allows: a heavy buyer then never lands in
+    # one join task; beyond the limit the join shuffles and adaptive execution splits it.
+    joined = kept.join(sized_lookup(customers), "customernumber")
     age = completed_years(text_to_datetime("dateofbirth"), seconds_to_datetime("timestamp"))
     banded = joined.withColumn("band", age_band(age))
     return banded.groupBy("year", "band").agg(
