@@ -543,8 +543,12 @@ AGE_BANDS = [(25, "<25"), (35, "25-34"), (45, "35-44"), (55, "45-54"), (65, "55-
 
 
 def completed_years(birth: Column, at: Column) -> Column:
-    """Whole years from ``birth`` to ``at``; a birthday counts from its first second."""
-    fmt = "MMddHHmmss"
+    """Whole years from ``birth`` to ``at`` in UTC; a birthday counts from its first second.
+
+    The age goes up at midnight of the birthday, whatever the time of birth; someone
+    born on 29 February has the birthday on 1 March in other years.
+    """
+    fmt = "MMdd"
     before_birthday = F.date_format(at, fmt) < F.date_format(birth, fmt)
     return F.year(at) - F.year(birth) - F.when(before_birthday, 1).otherwise(0)
 

@@ -243,12 +243,12 @@ FROM logins_f GROUP BY customernumber HAVING count(DISTINCT website_id) >= 2
 
 AGE_BAND_BILLING = star_sql(f"""
 , aged AS (
-  SELECT b.year, b.amount,
-         date_sub('year',
-                  CASE WHEN regexp_full_match(c.dateofbirth, '{_TIME}')
-                       THEN try_strptime(substr(c.dateofbirth, 1, 19), '%Y-%m-%d %H:%M:%S') END,
-                  make_timestamp(b.timestamp * 1000000)) AS age
-  FROM kept_bookings b JOIN customers c ON c.id = b.customernumber
+  SELECT b.year, b.amount, year(bt) - year(dob)
+           - CASE WHEN strftime(bt, '%m%d') < strftime(dob, '%m%d') THEN 1 ELSE 0 END AS age
+  FROM (SELECT b.*, make_timestamp(b.timestamp * 1000000) AS bt FROM kept_bookings b) b
+  JOIN (SELECT id, CASE WHEN regexp_full_match(dateofbirth, '{_TIME}')
+                        THEN try_strptime(substr(dateofbirth, 1, 19), '%Y-%m-%d %H:%M:%S') END AS dob
+        FROM customers) c ON c.id = b.customernumber
 )
 SELECT year,
        CASE WHEN age IS NULL THEN 'unknown' WHEN age < 25 THEN '<25' WHEN age < 35 THEN '25-34'

@@ -225,7 +225,9 @@ def test_stratified_sample_exact_sizes(spark):
 def test_age_band_boundaries(spark):
     from lottoflow.plans.analytics import age_band, completed_years
 
-    rows = [("1990-06-15 08:00:00", "2015-06-15 07:59:59", "<25"), ("1990-06-15 08:00:00", "2015-06-15 08:00:00",
+    rows = [("1990-06-15 08:00:00", "2015-06-14 23:59:59", "<25"), ("1990-06-15 08:00:00", "2015-06-15 00:00:00",
+                                                                     "25-34"),
+            ("1996-02-29 12:00:00", "2021-02-28 23:59:59", "<25"), ("1996-02-29 12:00:00", "2021-03-01 00:00:00",
                                                                      "25-34"),
             ("1950-01-01 00:00:00", "2019-01-01 00:00:00", "65+"), (None, "2019-01-01 00:00:00", "unknown")]
     df = spark.createDataFrame(rows, "b string, t string, band string")
