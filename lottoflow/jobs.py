@@ -147,6 +147,10 @@ def ticket_id_collisions(spark: SparkSession, base_dir: str) -> DataFrame:
     return quality.ticket_id_collisions(_feeds(spark, base_dir))
 
 
+def site_name_variants(spark: SparkSession, base_dir: str) -> DataFrame:
+    return quality.site_name_variants(_feeds(spark, base_dir))
+
+
 def preview_feed(spark: SparkSession, base_dir: str) -> DataFrame:
     prepare(spark)
     return quality.preview_feed(read_feed(spark, base_dir, "logins"))

@@ -205,6 +205,29 @@ def ticket_id_collisions(feeds: Feeds) -> DataFrame:
     return sources.groupBy("ticket_id").agg(F.count(F.lit(1)).alias("n_sources")).where(F.col("n_sources") >= 2)
 
 
+def site_name_variants(feeds: Feeds) -> DataFrame:
+    """Delivered site spellings per feed with the canonical site they would roll up to.
+
+    canonical: the spelling trimmed of surrounding white space and lower-cased. Only
+    spellings whose canonical form is shared by more than one spelling (across all
+    feeds) are listed, with their row count per feed, so variant spellings of one site
+    can be reviewed before deciding to merge them.
+    """
+    frames = [
+        df.where(F.col(SITE_COLUMN[feed]).isNotNull()).select(
+            F.lit(feed).alias("feed"), F.col(SITE_COLUMN[feed]).alias("site")
+        )
+        for feed, df in feeds.items()
+    ]
+    sites = _union(frames)
+    counts = sites.groupBy("feed", "site").agg(F.count(F.lit(1)).alias("rows"))
+    canonical = F.lower(F.regexp_replace(F.col("site"), r"^\s+|\s+$", ""))
+    with_canon = counts.withColumn("canonical", canonical)
+    spellings = with_canon.groupBy("canonical").agg(F.count_distinct("site").alias("spellings"))
+    shared = spellings.where(F.col("spellings") > 1).select("canonical")
+    return with_canon.join(shared, "canonical").select("feed", "site", "canonical", F.col("rows").cast("long"))
+
+
 def preview_feed(logins: DataFrame, n: int = 10) -> DataFrame:
     """The first ``n`` raw login rows by timestamp text, site, customer number (NULLs first)."""
     order = [F.col(c).asc_nulls_first() for c in ["timestamp", "site", "customernumber"]]

@@ -246,3 +246,17 @@ def _audit() -> str:
 
 
 AUDIT_CONSTRAINTS = _audit()
+
+SITE_NAME_VARIANTS = """
+WITH s AS (
+  SELECT 'logins' AS feed, site FROM customer_logins WHERE site IS NOT NULL
+  UNION ALL SELECT 'registrations', site FROM customer_registrations WHERE site IS NOT NULL
+  UNION ALL SELECT 'lottery', site FROM lottery_purchases WHERE site IS NOT NULL
+  UNION ALL SELECT 'instant', sitetid FROM instant_purchases WHERE sitetid IS NOT NULL
+), c AS (
+  SELECT feed, site, lower(regexp_replace(site, '^\\s+|\\s+$', '', 'g')) AS canonical, count(*) AS rows
+  FROM s GROUP BY feed, site
+)
+SELECT feed, site, canonical, rows FROM c
+WHERE canonical IN (SELECT canonical FROM c GROUP BY canonical HAVING count(DISTINCT site) > 1)
+"""

@@ -30,6 +30,7 @@ CASES = [
     (quality.ticket_id_collisions, qsql.TICKET_ID_COLLISIONS, False),
     (lambda feeds: quality.preview_feed(feeds.logins), qsql.PREVIEW_FEED, True),
     (quality.quarantine_feeds, qsql.QUARANTINE_FEEDS, False),
+    (quality.site_name_variants, qsql.SITE_NAME_VARIANTS, False),
 ]
 
 
