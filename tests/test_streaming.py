@@ -139,3 +139,64 @@ def test_restart_counts_once_and_drops_only_very_late(spark):
 
 def test_exact_path_glob_matches_only_that_path():
     assert sf.exact_path_glob("/a/b/customer_logins.parquet") == "/a/b/customer_logins.parque[t]"
+
+
+def _two_deliveries(spark, schema, batch1, batch2, build, close=True, fact=False):
+    root = tempfile.mkdtemp(prefix="stream-two-")
+    landing = os.path.join(root, "landing")
+
+    def write(name, rows):
+        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(os.path.join(landing, name))
+
+    def source():
+        return spark.readStream.schema(schema).parquet(os.path.join(landing, "*"))
+
+    work = os.path.join(root, "work")
+    write("b1", batch1)
+    if fact:
+        sq.run(build(source()), f"{work}/out", f"{work}/ck")
+        write("b2", batch2)
+        sq.run(build(source()), f"{work}/out", f"{work}/ck")
+        return spark.read.parquet(f"{work}/out")
+    sq.run_and_close(spark, lambda c: build(source(), c), work, close=False)
+    write("b2", batch2)
+    return sq.run_and_close(spark, lambda c: build(source(), c), work, close=close)
+
+
+def test_fact_logins_stream_writes_each_key_once(spark):
+    websites = spark.createDataFrame([(0, "websiteA"), (1, "websiteB")], "id long, name string")
+    b1 = [_rows(20, 10, "websiteA", "1"), _rows(20, 10, "websiteA", "01"), _rows(20, 11, "websiteB", "2")]
+    b2 = [_rows(20, 10, "websiteA", "1"), _rows(21, 9, "websiteA", "3"), _rows(21, 9, "unknown-site", "4")]
+    out = _two_deliveries(spark, LOGINS_SCHEMA, b1, b2, lambda s: sq.fact_logins_stream(s, websites), fact=True)
+    keys = sorted((r.customernumber, r.website_id) for r in out.collect())
+    assert keys == [(1, 0), (2, 1), (3, 0)]
+    assert out.select("id").distinct().count() == 3
+
+
+def test_instant_line_repeated_in_later_delivery_counts_once(spark):
+    from lottoflow.sources.feeds import INSTANT_SCHEMA
+
+    def line(day, ext, key, price):
+        return (f"2019-03-{day:02d} 10:00:00.5", "websiteA", 1, "eur", "Alpha", price, "0.05", "0.00", ext, key)
+
+    b1 = [line(20, "T1", "1", "2.00"), line(20, "T1", "2", "1.00")]
+    b2 = [line(20, "T1", "1", "9.00"), line(21, "T2", "1", "1,00")]
+    out = _two_deliveries(spark, INSTANT_SCHEMA, b1, b2, sq.instant_sales_by_site_day)
+    got = {(r.site, str(r.day)): (r.lines, str(r.stakes)) for r in out.collect()}
+    assert got == {("websiteA", "2019-03-20"): (2, "3.00"), ("websiteA", "2019-03-21"): (1, "0.00")}
+
+
+def test_session_spanning_two_deliveries_is_one_session(spark):
+    b1 = [_rows(20, 10, "websiteA", "1", minute=0), _rows(20, 12, "websiteA", "1", minute=0)]
+    b2 = [_rows(20, 10, "websiteB", "1", minute=20), _rows(20, 10, "websiteA", "1", minute=0)]
+    out = _two_deliveries(spark, LOGINS_SCHEMA, b1, b2, sq.login_sessions_stream)
+    got = sorted((r.session_start, r.session_end, r.n_logins) for r in out.collect())
+    t0 = int(dt.datetime(2019, 3, 20, 10, tzinfo=dt.timezone.utc).timestamp())
+    assert got == [(t0, t0 + 1200, 2), (t0 + 7200, t0 + 7200, 1)]
+
+
+def test_active_customers_across_deliveries(spark):
+    b1 = [_rows(20, 10, "websiteA", "1"), _rows(20, 11, None, "2")]
+    b2 = [_rows(20, 23, "websiteB", "1"), _rows(21, 1, "websiteA", "1"), ("n/a", "websiteA", "5")]
+    out = _two_deliveries(spark, LOGINS_SCHEMA, b1, b2, sq.active_customers_by_day_stream)
+    assert {str(r.day): r.active_customers for r in out.collect()} == {"2019-03-20": 2, "2019-03-21": 1}
