@@ -160,3 +160,12 @@ def test_segments_cover_buyers(built):
     seg = analytics.customer_segments(star)
     assert seg.select("customernumber").distinct().count() == seg.count()
     assert seg.select("segment").distinct().count() <= 4
+    buyers = star.bookings.where(F.col("timestamp") < 1580515200).select("customernumber").distinct()
+    assert seg.select("customernumber").subtract(buyers).count() == 0
+    assert buyers.subtract(seg.select("customernumber")).count() == 0
+    # Segments are numbered by average (log) spend and repeat for the same seed.
+    spend = [r[1] for r in seg.groupBy("segment").agg(F.avg(F.log1p(F.greatest("monetary", F.lit(0))))).orderBy(
+        "segment").collect()]
+    assert spend == sorted(spend)
+    again = analytics.customer_segments(star)
+    assert sorted(map(tuple, again.collect())) == sorted(map(tuple, seg.collect()))
