@@ -281,3 +281,15 @@ def test_default_as_of_time():
     from lottoflow.plans.analytics import DEFAULT_AS_OF
 
     assert DEFAULT_AS_OF == dt.datetime(2020, 2, 1, tzinfo=dt.timezone.utc)
+
+
+def test_dense_ids_distributed_path_matches_single_task(spark):
+    from lottoflow.operators.ids import dense_ids
+
+    names = spark.createDataFrame([(n,) for n in ["b", "a", "website Z", "123", "Ä", "websiteb", "websiteB"]],
+                                  "name string")
+    one = sorted(tuple(r) for r in dense_ids(names, start=5).collect())
+    many = sorted(tuple(r) for r in dense_ids(names, start=5, max_single_task=0).collect())
+    assert one == many
+    assert [n for _, n in sorted(one)] == sorted(r.name for r in names.collect())
+    assert [i for i, _ in sorted(one)] == list(range(5, 12))
