@@ -24,7 +24,6 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from lottoflow.functions import seconds_to_datetime, text_to_datetime, unix_to_seconds
 from lottoflow.operators.ids import dense_ids
@@ -238,11 +237,6 @@ def append_new(
     return {t: after[t] - before[t] for t in TABLES}
 
 
-LOAD_REPORT_SCHEMA = StructType(
-    [StructField("table_name", StringType()), StructField("rows", LongType()), StructField("added", LongType())]
-)
-
-
 def load_incremental(
     spark: SparkSession,
     feeds: Feeds,

@@ -4,7 +4,6 @@ import os
 import tempfile
 
 import pytest
-from pyspark.sql import functions as F
 
 from lottoflow.sources.csv import ingest_report, read_csv_feed
 from lottoflow.sources.feeds import MissingColumnError, conform_to_schema, LOGINS_SCHEMA, LOTTERY_SCHEMA
