@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from lottoflow.sources.feeds import FEEDS
+from lottoflow.sources.feeds import FEEDS, Feeds, conform_to_schema
 
 CORRUPT = "_corrupt_record"
 
@@ -48,6 +48,20 @@ def read_csv_feed(spark: SparkSession, path: str, feed: str, multiline: bool = F
     return df.withColumn("_ragged", F.col(CORRUPT).isNotNull()).drop(CORRUPT)
 
 
+def read_csv_feeds(spark: SparkSession, base_dir: str, multiline: bool = False) -> Feeds:
+    """The four feeds delivered as text files in folders named after their tables.
+
+    Values get their declared types (text that does not fit becomes NULL). Ragged lines
+    are left out here; ``read_csv_feed`` keeps and flags them for quarantine.
+    """
+    def one(feed: str) -> DataFrame:
+        table, schema = FEEDS[feed]
+        raw = read_csv_feed(spark, f"{base_dir.rstrip('/')}/{table}", feed, multiline)
+        return conform_to_schema(raw.where(~F.col("_ragged")).drop("_ragged"), schema, table)
+
+    return Feeds(**{feed: one(feed) for feed in FEEDS})
+
+
 def as_text(df: DataFrame) -> DataFrame:
     """Every column cast to text (integers in plain decimal)."""
     return df.select(*[F.col(c).cast("string").alias(c) for c in df.columns])

@@ -89,9 +89,11 @@ def conform_to_schema(df: DataFrame, schema: StructType, feed: str = "feed") ->
     missing = [f.name for f in schema.fields if f.name not in present]
     if missing:
         raise MissingColumnError(f"{feed} lacks declared column(s): {', '.join(missing)}")
+    # try_cast: a value that does not fit its declared type becomes NULL instead of
+    # failing the read (text deliveries carry every value as text).
     return df.select(
         *[
-            (F.col(f.name) if df.schema[f.name].dataType == f.dataType else F.col(f.name).cast(f.dataType)).alias(
+            (F.col(f.name) if df.schema[f.name].dataType == f.dataType else F.col(f.name).try_cast(f.dataType)).alias(
                 f.name
             )
             for f in schema.fields

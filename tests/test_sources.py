@@ -69,3 +69,25 @@ def test_ingest_report_detects_a_changed_row(spark):
     assert ingest_report("logins", read, same).first().matches
     r = ingest_report("logins", read, other).first()
     assert not r.matches and r.rows == 3 and r.ragged == 0
+
+
+def test_csv_delivery_gives_the_same_warehouse(spark):
+    from lottoflow.plans.reports import report_billing_by_year, report_logins_by_site_month
+    from lottoflow.plans.star import Star
+    from lottoflow.sources.csv import as_text, read_csv_feeds
+    from lottoflow.sources.feeds import FEEDS, read_feeds
+    from tests.oracle import assert_same_rows, data_dir, spark_rows
+
+    base = data_dir("odd")
+    folder = tempfile.mkdtemp(prefix="csv-delivery-")
+    parquet = read_feeds(spark, base)
+    for feed, df in parquet.items():
+        (as_text(df).repartition(3).write.option("header", True).option("sep", ";").option("quote", '"')
+         .option("escape", '"').option("escapeQuotes", False).option("ignoreLeadingWhiteSpace", False)
+         .option("ignoreTrailingWhiteSpace", False).csv(os.path.join(folder, FEEDS[feed][0])))
+    from_csv = read_csv_feeds(spark, folder)
+    for feed, df in parquet.items():
+        assert_same_rows(spark_rows(getattr(from_csv, feed)), spark_rows(df))
+    a, b = Star(from_csv), Star(parquet)
+    for fn in (report_billing_by_year, report_logins_by_site_month):
+        assert_same_rows(spark_rows(fn(a)), spark_rows(fn(b)))
