@@ -22,6 +22,7 @@ import datetime as dt
 import uuid
 from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -221,18 +222,34 @@ def append_new(
     def append(df: DataFrame, t: str, fact: bool) -> None:
         write_table(df, table_path(warehouse_dir, t, version), "append", fact, parts)
 
+    cached: list[DataFrame] = []
+
+    def unseen(candidates: DataFrame, t: str) -> DataFrame:
+        keys = NATURAL_KEYS[t]
+        existing = stored(t).select(*keys)
+        if "timestamp" in keys:
+            # A key can only match stored rows of the same second, so the stored side is
+            # cut to the candidates' time range (literal bounds reach the Parquet scan).
+            candidates = candidates.persist(StorageLevel.MEMORY_AND_DISK)
+            cached.append(candidates)
+            lo, hi = candidates.agg(F.min("timestamp"), F.max("timestamp")).first()
+            if lo is None:
+                return candidates
+            existing = existing.where(F.col("timestamp").between(F.lit(lo), F.lit(hi)))
+        return candidates.join(existing, keys, "left_anti")
+
     before = {t: stored(t).count() for t in TABLES}
     star = Star(feeds, epoch_unit=epoch_unit)
     for t in ["customers", "tickets", "times"]:
-        keys = NATURAL_KEYS[t]
-        append(star.table(t).join(stored(t).select(*keys), keys, "left_anti"), t, False)
+        append(unseen(star.table(t), t), t, False)
     append(_new_named(star.websites.select("name"), stored("websites"), []), "websites", False)
     append(_new_named(star.products.select("name", "type"), stored("products"), ["type"]), "products", False)
 
     linked = Star(feeds, epoch_unit=epoch_unit, websites=stored("websites"), products=stored("products"))
     for t in FACTS:
-        keys = NATURAL_KEYS[t]
-        append(linked.table(t).join(stored(t).select(*keys), keys, "left_anti"), t, True)
+        append(unseen(linked.table(t), t), t, True)
+    for df in cached:
+        df.unpersist()
     after = {t: stored(t).count() for t in TABLES}
     return {t: after[t] - before[t] for t in TABLES}
 
