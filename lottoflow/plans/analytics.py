@@ -186,28 +186,30 @@ def site_login_anomalies(star, history: int = 28, sigmas: float = 3.0) -> DataFr
 
 
 def daily_kpis(star) -> DataFrame:
-    """Logins, registrations, bookings, billing and active customers per UTC date."""
-    def kept(df: DataFrame) -> DataFrame:
-        return df.where(in_calendar("timestamp", star.floor)).withColumn("day", utc_date("timestamp"))
-
-    logins, regs, books = kept(star.logins), kept(star.registrations), kept(star.bookings)
-    l_d = logins.groupBy("day").agg(F.count(F.lit(1)).alias("logins"))
-    r_d = regs.groupBy("day").agg(F.count(F.lit(1)).alias("registrations"))
-    b_d = books.groupBy("day").agg(F.count(F.lit(1)).alias("bookings"), F.sum("amount").alias("billing"))
-    active = (
-        logins.select("day", "customernumber")
-        .unionByName(books.select("day", "customernumber"))
-        .groupBy("day")
-        .agg(F.count_distinct("customernumber").alias("active_customers"))
-    )
-    out = l_d.join(r_d, "day", "full").join(b_d, "day", "full").join(active, "day", "left")
-    return out.select(
-        "day",
-        F.coalesce("logins", F.lit(0)).cast("long").alias("logins"),
-        F.coalesce("registrations", F.lit(0)).cast("long").alias("registrations"),
-        F.coalesce("bookings", F.lit(0)).cast("long").alias("bookings"),
-        F.coalesce(F.col("billing"), F.lit(0)).cast(TOTAL).alias("billing"),
-        F.coalesce("active_customers", F.lit(0)).cast("long").alias("active_customers"),
+    """Logins, registrations, bookings, billing and active customers per UTC date.
+
+    The three facts are stacked with a tag and aggregated once per day: one shuffle
+    with map-side combining instead of one aggregation and join per figure.
+    """
+    def tagged(df: DataFrame, kind: str, amount: Column) -> DataFrame:
+        kept = df.where(in_calendar("timestamp", star.floor))
+        return kept.select(
+            utc_date("timestamp").alias("day"), F.lit(kind).alias("kind"), "customernumber", amount.alias("amount")
+        )
+
+    no_amount = F.lit(None).cast("decimal(18,2)")
+    stacked = (
+        tagged(star.logins, "l", no_amount)
+        .unionByName(tagged(star.registrations, "r", no_amount))
+        .unionByName(tagged(star.bookings, "b", F.col("amount")))
+    )
+    kind = F.col("kind")
+    return stacked.groupBy("day").agg(
+        F.count_if(kind == "l").cast("long").alias("logins"),
+        F.count_if(kind == "r").cast("long").alias("registrations"),
+        F.count_if(kind == "b").cast("long").alias("bookings"),
+        F.coalesce(F.sum("amount"), F.lit(0)).cast(TOTAL).alias("billing"),
+        F.count_distinct(F.when(kind != "r", F.col("customernumber"))).cast("long").alias("active_customers"),
     )
 
 
