@@ -164,10 +164,13 @@ def quarantine_feeds(spark: SparkSession, base_dir: str) -> DataFrame:
     quality.write_quarantine(classified, accepted, rejected)
     from pyspark.sql import functions as F
 
-    acc = spark.read.parquet(accepted).select(
+    # Known schemas: a side without rows has no files to infer one from.
+    acc = spark.read.schema("record string, accepted boolean, feed string").parquet(accepted).select(
         "feed", "record", "accepted", F.array().cast("array<string>").alias("reasons")
     )
-    rej = spark.read.parquet(rejected).select("feed", "record", "accepted", "reasons")
+    rej = spark.read.schema("record string, accepted boolean, reasons array<string>, feed string").parquet(
+        rejected
+    ).select("feed", "record", "accepted", "reasons")
     return acc.unionByName(rej)
 
 
@@ -468,4 +471,4 @@ def stream_fact_logins(spark: SparkSession, base_dir: str) -> DataFrame:
     websites = spark.read.parquet(websites_dir)
     stream = sq.fact_logins_stream(sf.raw_feed_stream(spark, feed_path(base_dir, "logins"), "logins"), websites)
     sq.run(stream, f"{root}/out", f"{root}/checkpoint")
-    return spark.read.parquet(f"{root}/out")
+    return spark.read.schema(stream.schema).parquet(f"{root}/out")

@@ -179,8 +179,11 @@ def run_and_close(
 
     control_dir, sink_dir, ckpt = f"{root}/control", f"{root}/out", f"{root}/checkpoint"
     ensure_control_dir(spark, control_dir)
-    run(build(control_stream(spark, control_dir)), sink_dir, ckpt)
+    stream = build(control_stream(spark, control_dir))
+    schema = stream.schema
+    run(stream, sink_dir, ckpt)
     if close:
         close_feed(spark, control_dir, as_of)
         run(build(control_stream(spark, control_dir)), sink_dir, ckpt)
-    return spark.read.parquet(sink_dir)
+    # Read with the stream's schema: an output that holds no rows yet has no files to infer it from.
+    return spark.read.schema(schema).parquet(sink_dir)
