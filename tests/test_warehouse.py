@@ -73,3 +73,28 @@ def test_incremental_equals_full_and_keeps_ids(spark, feeds):
     # Repeating the incremental step adds nothing.
     added = wh.append_new(spark, feeds, inc_dir)
     assert all(v == 0 for v in added.values())
+
+
+def test_stop_part_way_leaves_previous_load_visible(spark, feeds):
+    target = tempfile.mkdtemp(prefix="wh-stop-")
+    first = _counts(wh.full_load(spark, feeds, target))
+    published = wh.current_version(spark, target)
+    # A load that stopped after two dimensions: written but never published.
+    partial = wh.new_version()
+    star = Star(feeds)
+    for t in ["customers", "websites"]:
+        wh.write_table(star.table(t), wh.table_path(target, t, partial), "errorifexists", False, 4)
+    assert wh.current_version(spark, target) == published
+    assert _counts(wh.row_counts(spark, target)) == first
+    # The rerun publishes one complete load with the same rows.
+    rerun = _counts(wh.full_load(spark, feeds, target))
+    assert rerun == first
+    assert wh.current_version(spark, target) not in (published, partial)
+
+
+def test_fresh_dirs_are_new_and_under_the_checkpoint_folder(spark):
+    from lottoflow.session import checkpoint_root, fresh_dir
+
+    root = checkpoint_root(spark)
+    a, b = fresh_dir(spark, "x"), fresh_dir(spark, "x")
+    assert a != b and a.startswith(root) and b.startswith(root)
