@@ -41,9 +41,7 @@ def sessionize(
         "__local", F.sum("__start").over(w_block.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     )
     piece = [key, "__block", "__local"]
-    pieces = local.groupBy(*piece).agg(
-        F.min(ts).alias("__lstart"), F.max(ts).alias("__lend"), F.count(F.lit(1)).alias("__n")
-    )
+    pieces = local.groupBy(*piece).agg(F.min(ts).alias("__lstart"), F.max(ts).alias("__lend"))
 
     w_key = Window.partitionBy(key).orderBy("__lstart")
     prev_end = F.lag("__lend").over(w_key)
@@ -51,21 +49,14 @@ def sessionize(
         "__new", F.when(prev_end.isNull() | ((F.col("__lstart") - prev_end) > gap), 1).otherwise(0)
     ).withColumn("__sid", F.sum("__new").over(w_key.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
 
-    sessions = stitched.groupBy(key, "__sid").agg(
-        F.min("__lstart").alias("session_start"),
-        F.max("__lend").alias("session_end"),
-        F.sum("__n").cast("long").alias("n_events"),
-    )
+    # Tag every event with its session; the final grouping is combined map-side, so even a
+    # session holding a large share of the events never reaches one task row by row.
+    tagged = local.join(stitched.select(*piece, "__sid"), piece)
+    aggs = [
+        F.min(ts).alias("session_start"),
+        F.max(ts).alias("session_end"),
+        F.count(F.lit(1)).cast("long").alias("n_events"),
+    ]
     if distinct_col:
-        # Distinct values per piece, mapped to their session and counted there: no
-        # per-session collection is ever built.
-        values = local.select(*piece, distinct_col).distinct()
-        per_session = (
-            values.join(stitched.select(*piece, "__sid"), piece)
-            .groupBy(key, "__sid")
-            .agg(F.count_distinct(distinct_col).cast("long").alias("n_distinct"))
-        )
-        sessions = sessions.join(per_session, [key, "__sid"], "left").withColumn(
-            "n_distinct", F.coalesce("n_distinct", F.lit(0)).cast("long")
-        )
-    return sessions.drop("__sid")
+        aggs.append(F.count_distinct(distinct_col).cast("long").alias("n_distinct"))
+    return tagged.groupBy(key, "__sid").agg(*aggs).drop("__sid")
