@@ -205,6 +205,10 @@ def billing_by_product_type_month(spark: SparkSession, base_dir: str) -> DataFra
     return reports.billing_by_product_type_month(_star(spark, base_dir))
 
 
+def billing_by_currency_month(spark: SparkSession, base_dir: str) -> DataFrame:
+    return reports.billing_by_currency_month(_star(spark, base_dir))
+
+
 def report_items_by_type_month(spark: SparkSession, base_dir: str) -> DataFrame:
     return reports.report_items_by_type_month(_star(spark, base_dir))
 

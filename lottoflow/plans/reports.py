@@ -98,6 +98,17 @@ def billing_by_product_type_month(star) -> DataFrame:
     )
 
 
+def billing_by_currency_month(star) -> DataFrame:
+    """Bookings and billing per currency (NULL is its own group), year and month.
+
+    Billing totals ignore the currency; this shows how much of it arrives without one.
+    """
+    kept = with_calendar(star.bookings, star.floor, ["year", "month"])
+    return kept.groupBy("currency", "year", "month").agg(
+        F.count(F.lit(1)).cast("long").alias("bookings"), F.sum("amount").cast(TOTAL).alias("total_amount")
+    )
+
+
 def report_items_by_type_month(star) -> DataFrame:
     """Items sold per product type and month number, years pooled."""
     return items_by_type(star, ["month"]).select("type", "month", "items_sold")

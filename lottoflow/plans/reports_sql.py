@@ -94,3 +94,8 @@ FROM kept_bookings b JOIN products p ON b.product_id = p.id
 WHERE b.customernumber IN (SELECT id FROM customers)
 GROUP BY p.type, b.year, b.month
 """)
+
+BILLING_BY_CURRENCY_MONTH = star_sql("""
+SELECT currency, year, month, count(*) AS bookings, CAST(sum(amount) AS DECIMAL(38,2)) AS total_amount
+FROM kept_bookings GROUP BY currency, year, month
+""")

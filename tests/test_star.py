@@ -76,6 +76,7 @@ REPORTS = [
     (reports.pivot_logins_by_site, rsql.PIVOT_LOGINS_BY_SITE, True),
     (reports.pivot_registrations_by_weekday, rsql.PIVOT_REGISTRATIONS_BY_WEEKDAY, True),
     (reports.billing_by_product_type_month, rsql.BILLING_BY_PRODUCT_TYPE_MONTH, False),
+    (reports.billing_by_currency_month, rsql.BILLING_BY_CURRENCY_MONTH, False),
 ]
 
 
