@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def prepare(spark: SparkSession) -> SparkSession:
@@ -22,21 +22,16 @@ def prepare(spark: SparkSession) -> SparkSession:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    When the session names none, a folder under the SQL warehouse location is used and
-    registered as the checkpoint folder, so ``DataFrame.checkpoint`` works too.
+    Only a session on one machine may leave it unset; a folder under its SQL warehouse
+    location is used then. The folder is registered as the checkpoint folder, so
+    ``DataFrame.checkpoint`` works too.
     """
     sc = spark.sparkContext
-    root = sc.getConf().get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
-        try:
-            root = spark.conf.get("spark.checkpoint.dir")
-        except Exception:
-            root = None
-    if not root:
-        root = sc.getCheckpointDir()
-    if not root:
-        warehouse = spark.conf.get("spark.sql.warehouse.dir")
-        root = warehouse.rstrip("/") + "/_lottoflow_checkpoints"
+        if not sc.master.startswith("local["):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
+        root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_lottoflow_checkpoints"
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(root)
     return root.rstrip("/")
@@ -50,3 +45,13 @@ def work_dir(spark: SparkSession, *parts: str) -> str:
 def fresh_dir(spark: SparkSession, *parts: str) -> str:
     """A new, unused path under the shared checkpoint folder."""
     return work_dir(spark, *parts, uuid.uuid4().hex)
+
+
+def saved(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to a new Parquet table in the shared folder and read it back.
+
+    Cuts the lineage: later reads need no earlier executor.
+    """
+    path = fresh_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
