@@ -184,5 +184,6 @@ def read_tokens(shards: DataFrame) -> DataFrame:
     """
     before = Window.orderBy("first_id", "path").rowsBetween(Window.unboundedPreceding, -1)
     placed = shards.withColumn("start", F.coalesce(F.sum("tokens").over(before), F.lit(0)))
-    spread = placed.select("path", "start").repartition(F.col("path"))
+    # The rows are few and tiny but stand for large files: one task each.
+    spread = placed.select("path", "start").repartition(max(1, shards.count()), "path")
     return spread.mapInArrow(_read, _DOCUMENTS)

@@ -3,16 +3,21 @@
 Pre-tokenizers of byte-pair vocabularies never join the two sides of a single space between
 two other characters, so a text may be cut before each such space and the pieces encoded
 one by one. Corpora repeat most of their words: each worker remembers the ids of the pieces
-it has met, and calls the library for new ones only.
+it has met, and calls the library for new ones only. A new piece that is a plain word needs
+no normalisation or pre-tokenization, so it goes to the library's merge model directly.
 """
 
 from __future__ import annotations
 
+import json
 import os
 import re
+import unicodedata
 
 import numpy as np
 
+from lottoflow.llm.bpe import byte_letters
+
 _ASCII_SPACES = "\t\r\v\f\x1c\x1d\x1e\x1f"
 _OTHER_SPACES = "\x85\xa0\u1680\u180e\u2028\u2029\u202f\u205f\u3000" + "".join(map(chr, range(0x2000, 0x200B)))
 _SAFE_CUT = re.compile(r"(?<=[^\s\u180e]) (?=[^\s\u180e])")
@@ -39,19 +44,50 @@ class PieceEncoder:
         self._tokenizer.no_padding()
         self._limit = limit
         self._known: dict[str, bytes] = {}
+        self._marks = {mark: self._library([mark])[0] for mark in ".,;:!?"}
+        spec = json.loads(self._tokenizer.to_str())
+        steps = [n["type"] for n in (spec["normalizer"] or {}).get("normalizers", [])]
+        split = spec["pre_tokenizer"] or {}
+        self._lower = steps == ["NFC", "Replace", "Lowercase"]
+        by_bytes = split.get("type") == "ByteLevel" and split["use_regex"] and not split["add_prefix_space"]
+        self._plain = self._lower or (by_bytes and spec["normalizer"] is None)
+        self._letters = {b: c for c, b in byte_letters().items()}
 
     def _library(self, texts: list[str]) -> list[bytes]:
         found = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(e.ids, dtype="<u4").tobytes() for e in found]
 
+    def _word(self, piece: str) -> bytes | None:
+        """The ids of a space and a plain word, with at most one mark after it; None for other pieces."""
+        mark = self._marks.get(piece[-1:], b"")
+        word = piece[:-1] if mark else piece
+        if not self._plain or not word.isalpha() or "Σ" in word:
+            return None
+        if self._lower:
+            word = unicodedata.normalize("NFC", word).lower()
+            if not word.isalpha():  # some capitals become a letter and an accent
+                return None
+        ids = self._known.get(word)
+        if ids is None:
+            text = word if self._lower else " " + word
+            if self._lower and text.isascii():
+                tokens = self._tokenizer.model.tokenize(text)
+            else:
+                tokens = self._tokenizer.model.tokenize("".join(map(self._letters.__getitem__, text.encode())))
+            ids = b"".join([t.id.to_bytes(4, "little") for t in tokens])
+            if len(word) <= 64:
+                self._known[word] = ids
+        return ids + mark
+
     def encode(self, text: str) -> bytes:
         """The ids of ``text``, without special tokens around it."""
         first, *rest = cut_pieces(text)
         known = self._known
         ids = list(map(known.get, rest))
         if None in ids:
-            new = list({p for p, i in zip(rest, ids) if i is None})
-            fresh = dict(zip(new, self._library([" " + p for p in new])))
+            fresh = {p: self._word(p) for p in {p for p, i in zip(rest, ids) if i is None}}
+            other = [p for p, i in fresh.items() if i is None]
+            fresh.update(zip(other, self._library([" " + p for p in other])))
             ids = [fresh[p] if i is None else i for p, i in zip(rest, ids)]
             if len(known) + len(fresh) > self._limit:
                 known.clear()
