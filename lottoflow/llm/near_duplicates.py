@@ -8,8 +8,9 @@ sets reaches the bound.
 
 Large groups stay cheap because documents with the same set are merged first, and because
 only links that can still join two components are checked: each document of a bucket is
-first compared with the bucket's smallest document, and only documents which that leaves
-in different components are compared with each other.
+first compared with the bucket's smallest document, its hub. Only documents which that leaves
+in different components are compared with each other, and of these only pairs that can still
+be similar enough by their distances to the hub and the shingles that nobody else has.
 """
 
 from __future__ import annotations
@@ -76,18 +77,18 @@ def _sets(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.RecordBa
             )
 
 
-def _confirmed(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
-    """The pairs ``a, b`` whose full sets reach ``similarity``."""
+def _compared(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The pairs ``a, b`` with the Jaccard distance of their full sets, ``far``."""
     left = sets.select(F.col("id").alias("a"), F.col("shingles").alias("set_of_a"))
     right = sets.select(F.col("id").alias("b"), F.col("shingles").alias("set_of_b"))
     common = F.size(F.array_intersect("set_of_a", "set_of_b"))
     joint = F.size("set_of_a") + F.size("set_of_b") - common
-    percent = round(100 * similarity)
-    return pairs.join(left, "a").join(right, "b").where(common * 100 >= joint * percent).select("a", "b")
+    return pairs.join(left, "a").join(right, "b").select("a", "b", (1 - common / joint).alias("far"))
 
 
 def _links(buckets: DataFrame, docs: DataFrame, words: int, similarity: float) -> DataFrame:
     """Links ``a, b`` between different sets that keep every component connected."""
+    limit = 1 - similarity + 1e-9
     hubs = buckets.groupBy("key").agg(F.min("id").alias("hub"), F.count("*").alias("members")).where("members > 1")
     shared = saved(buckets.join(hubs, "key"), "near_duplicate_buckets")
     wanted = shared.select("id").distinct()
@@ -97,20 +98,31 @@ def _links(buckets: DataFrame, docs: DataFrame, words: int, similarity: float) -
         "near_duplicate_sets",
     )
     first = shared.where("id <> hub").select(F.col("hub").alias("a"), F.col("id").alias("b")).distinct()
-    direct = saved(_confirmed(first, sets, similarity), "near_duplicate_links")
+    first = saved(_compared(first, sets), "near_duplicate_hubs")
+    direct = first.where(F.col("far") <= limit).select("a", "b")
 
     # What is left: bucket mates that no link has joined yet, none of them the bucket's hub.
     labels = connected_components(direct, "a", "b").withColumnRenamed("node", "id")
-    open_ = shared.where("members > 2 AND id <> hub").join(labels, "id", "left")
-    open_ = open_.select("key", "id", "size", F.coalesce("label", "id").alias("label"))
-    parts = open_.groupBy("key", "label").agg(F.count("*").alias("n"))
+    apart = shared.where("members > 2").join(first.select(F.col("a").alias("hub"), F.col("b").alias("id"), "far"), ["hub", "id"])
+    apart = apart.join(labels, "id", "left").select("key", "id", "size", "far", F.coalesce("label", "id").alias("label"))
+    parts = apart.groupBy("key", "label").agg(F.count("*").alias("n"))
     main = parts.groupBy("key").agg(F.max_by("label", F.struct("n", "label")).alias("main"), F.count("*").alias("parts"))
-    open_ = saved(open_.join(main.where("parts > 1"), "key"), "near_duplicate_open")
-    few, mates = open_.where("label <> main").alias("x"), open_.alias("y")
-    close = F.least("x.size", "y.size") >= F.greatest("x.size", "y.size") * similarity
-    rest = few.join(mates, (F.col("x.key") == F.col("y.key")) & (F.col("x.label") != F.col("y.label")) & close)
+    apart = saved(apart.join(main.where("parts > 1"), "key"), "near_duplicate_apart")
+    # A shingle that only one of these documents has is in no intersection.
+    loose = sets.join(apart.select("id").distinct(), "id", "left_semi").select("id", F.explode("shingles").alias("shingle"))
+    own = loose.groupBy("shingle").agg(F.min("id").alias("id"), F.count("*").alias("n")).where("n = 1")
+    own = own.groupBy("id").agg(F.count("*").alias("own"))
+    apart = apart.join(own, "id", "left").withColumn("common", F.col("size") - F.coalesce("own", F.lit(0)))
+    apart = saved(apart.drop("own"), "near_duplicate_apart")
+    # Jaccard distances obey the triangle inequality: two documents whose distances to the
+    # hub differ by more than the limit are further apart than that themselves.
+    x, y = apart.where("label <> main").alias("x"), apart.alias("y")
+    near = F.abs(F.col("x.far") - F.col("y.far")) <= limit
+    most = F.least("x.common", "y.common")
+    even = most >= (F.col("x.size") + F.col("y.size") - most) * (1 - limit)
+    rest = x.join(y, (F.col("x.key") == F.col("y.key")) & (F.col("x.label") != F.col("y.label")) & near & even)
     rest = rest.select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")).distinct()
-    return direct.union(_confirmed(rest, sets, similarity))
+    return direct.union(_compared(rest, sets).where(F.col("far") <= limit).select("a", "b"))
 
 
 def near_duplicate_groups(
