@@ -219,8 +219,9 @@ def search(graph: DataFrame, nodes: DataFrame, asked: DataFrame, beam: int = BEA
     links = graph.select(F.col("id").alias("node"), F.explode("near").alias("id")).join(codes, "id")
     links = saved(links.groupBy("node").agg(F.collect_list(F.struct("id", "code")).alias("links")), "neighbour_links")
     asked = saved(asked.select("id").distinct().join(codes, "id"), "neighbour_queries")
-    found = graph.join(asked.select("id"), "id", "left_semi")
-    found = found.withColumn("fresh", F.transform("near", lambda _: F.lit(True)))
+    # Each query starts with its own node, unopened.
+    start = F.array(F.lit(float("-inf")).cast("float")).alias("sims")
+    found = asked.select("id", F.array("id").alias("near"), start, F.array(F.lit(True)).alias("fresh"))
     done = None
     while True:
         floor = F.when(F.size("sims") == beam, F.element_at("sims", -1)).otherwise(float("-inf")).cast("float")
@@ -306,7 +307,7 @@ def nearest(
 
     found = search(neighbour_graph(nodes), nodes, asked.select(F.col("node").alias("id")))
     pairs = found.select(F.col("id").alias("node"), F.explode(F.slice("near", 1, 3 * count)).alias("id"))
-    pairs = pairs.union(asked.select("node", F.col("node").alias("id")).distinct())
+    pairs = pairs.union(asked.select("node", F.col("node").alias("id"))).distinct()
     exact = pairs.join(nodes.select(F.col("id").alias("node"), F.col("vector").alias("a")), "node")
     exact = exact.join(nodes.select("id", F.col("vector").alias("b"), "ids"), "id").select("node", "a", "b", "ids")
     scored = exact.mapInArrow(_exact, "node long, ids array<long>, score double")

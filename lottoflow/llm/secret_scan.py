@@ -57,14 +57,16 @@ class RandomStringModel:
         self.ratio = self._learn(random) - self._learn(ordinary)
 
     def _learn(self, samples: Iterable[str]) -> np.ndarray:
+        """Log-probabilities of a character after two others; rare contexts lean on shorter ones."""
         size = len(ALPHABET) + 1
-        pairs, triples = np.ones((size, size)), np.zeros((size, size, size))
+        ones, pairs, triples = np.full(size, 0.1), np.zeros((size, size)), np.zeros((size, size, size))
         for text in samples:
             codes = self._coded(text)
+            np.add.at(ones, codes[2:], 1)
             np.add.at(pairs, (codes[1:-1], codes[2:]), 1)
             np.add.at(triples, (codes[:-2], codes[1:-1], codes[2:]), 1)
-        base = pairs / pairs.sum(axis=1, keepdims=True)
-        return np.log((triples + 5 * base) / (triples.sum(axis=2, keepdims=True) + 5))
+        after_one = (pairs + 5 * ones / ones.sum()) / (pairs.sum(axis=1, keepdims=True) + 5)
+        return np.log((triples + 5 * after_one) / (triples.sum(axis=2, keepdims=True) + 5))
 
     def _coded(self, text: str) -> np.ndarray:
         return np.concatenate([[0, 0], self._codes[np.frombuffer(text.encode("ascii"), np.uint8)]])
