@@ -51,7 +51,7 @@ def unix_to_seconds(value: Column | str, unit: str = "s") -> Column:
     if unit == "s":
         return v
     if unit == "ms":
-        return ((v - v % 1000) / 1000).cast("long")
+        return F.call_function("div", v, F.lit(1000))
     raise ValueError(f"unknown epoch unit {unit!r}; use 's' or 'ms'")
 
 

@@ -393,7 +393,7 @@ def rfm_scores(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 # Bumped whenever a stream's state layout changes, so old checkpoints are not reused.
-STREAM_STATE_VERSION = "v1"
+STREAM_STATE_VERSION = "v2"
 
 
 def _stream_root(spark: SparkSession, name: str, base_dir: str) -> str:
@@ -412,6 +412,7 @@ def stream_logins_by_site_hour(spark: SparkSession, base_dir: str) -> DataFrame:
         spark,
         lambda control: sq.logins_by_site_hour(sf.raw_feed_stream(spark, src, "logins"), control),
         _stream_root(spark, "logins_by_site_hour", base_dir),
+        ["site", "window_start"],
     )
 
 
@@ -425,8 +426,10 @@ def stream_instant_sales_by_site_day(spark: SparkSession, base_dir: str) -> Data
     src = feed_path(base_dir, "instant")
     return sq.run_and_close(
         spark,
-        lambda control: sq.instant_sales_by_site_day(sf.raw_feed_stream(spark, src, "instant"), control),
+        # One file at a time: of a repeated ticket line, the first delivered one counts.
+        lambda control: sq.instant_sales_by_site_day(sf.raw_feed_stream(spark, src, "instant", 1), control),
         _stream_root(spark, "instant_sales_by_site_day", base_dir),
+        ["site", "day"],
     )
 
 
@@ -442,6 +445,7 @@ def stream_login_sessions(spark: SparkSession, base_dir: str) -> DataFrame:
         spark,
         lambda control: sq.login_sessions_stream(sf.raw_feed_stream(spark, src, "logins"), control),
         _stream_root(spark, "login_sessions", base_dir),
+        ["customernumber", "session_start"],
     )
 
 
@@ -457,21 +461,25 @@ def stream_active_customers_by_day(spark: SparkSession, base_dir: str) -> DataFr
         spark,
         lambda control: sq.active_customers_by_day_stream(sf.raw_feed_stream(spark, src, "logins"), control),
         _stream_root(spark, "active_customers_by_day", base_dir),
+        ["day"],
     )
 
 
 def stream_fact_logins(spark: SparkSession, base_dir: str) -> DataFrame:
     """Append new logins to a login fact table as they arrive, exactly once."""
-    from lottoflow.plans.dimensions import dim_websites as build_websites
+    from lottoflow.plans.dimensions import site_names as build_names
+    from lottoflow.plans.warehouse import new_named
     from lottoflow.sources.feeds import feed_path
     from lottoflow.streaming import feeds as sf
     from lottoflow.streaming import queries as sq
 
     prepare(spark)
     root = _stream_root(spark, "fact_logins", base_dir)
-    # The website ids depend only on the feeds, so each run may write its own copy.
-    websites_dir = fresh_dir(spark, "streams", "fact_logins_websites", _slot(base_dir))
-    build_websites(_star(spark, base_dir).typed).write.parquet(websites_dir)
+    # Stored rows keep their website ids: names that arrive later are numbered after them.
+    websites_dir = f"{root}/websites"
+    spark.createDataFrame([], "id long, name string").write.mode("append").parquet(websites_dir)
+    names = build_names(_star(spark, base_dir).typed).where("name IS NOT NULL").distinct()
+    new_named(names, spark.read.parquet(websites_dir), []).write.mode("append").parquet(websites_dir)
     websites = spark.read.parquet(websites_dir)
     stream = sq.fact_logins_stream(sf.raw_feed_stream(spark, feed_path(base_dir, "logins"), "logins"), websites)
     sq.run(stream, f"{root}/out", f"{root}/checkpoint")

@@ -2,35 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Up to this many names are numbered by one window task; beyond it, by distributed ranks.
-MAX_SINGLE_TASK_NAMES = 1_000_000
+from lottoflow.operators.ranking import count_below
 
 
-def dense_ids(
-    names: DataFrame,
-    name_col: str = "name",
-    id_col: str = "id",
-    start: Column | int = 0,
-    max_single_task: int = MAX_SINGLE_TASK_NAMES,
-) -> DataFrame:
+def dense_ids(names: DataFrame, name_col: str = "name", id_col: str = "id", start: Column | int = 0) -> DataFrame:
     """Number distinct names 0, 1, 2, ... (plus ``start``) in ascending binary order.
 
-    ``names`` must hold one row per name. The names are persisted and counted first:
-    a set within ``max_single_task`` is numbered by one window task (the usual case for
-    sites and games); a larger one is numbered by ``count_below``, which ranks through
-    range partitions and never gathers all names in one task.
+    ``names`` must hold one row per name. Names are ranked through range partitions, so no
+    task holds them all.
     """
     base = start if isinstance(start, Column) else F.lit(start)
-    kept = names.persist(StorageLevel.MEMORY_AND_DISK)
-    others = [c for c in kept.columns if c != id_col]
-    if kept.count() <= max_single_task:
-        w = Window.orderBy(F.col(name_col).asc())
-        return kept.select((F.row_number().over(w) - 1 + base).cast("long").alias(id_col), *others)
-    from lottoflow.operators.ranking import count_below
-
-    ranked = count_below(kept, name_col, "__below")
+    others = [c for c in names.columns if c != id_col]
+    ranked = count_below(names, name_col, "__below")
     return ranked.select((F.col("__below") + base).cast("long").alias(id_col), *others)

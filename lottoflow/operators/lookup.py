@@ -1,27 +1,15 @@
-"""Joins against small lookup tables, broadcast only after their size is checked."""
+"""Joins against lookup tables.
+
+A lookup is joined as it is: adaptive execution measures its bytes, broadcasts it when it
+is small and splits skewed keys when it is not. It is never persisted, because a kept copy
+would miss names that arrive later in the same session.
+"""
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Lookups with at most this many rows are broadcast to every task.
-MAX_BROADCAST_ROWS = 2_000_000
-
-
-def sized_lookup(dim: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Return ``dim`` marked for broadcast when it has at most ``max_rows`` rows.
-
-    The lookup is persisted and counted first, so the broadcast decision rests on its
-    real size. Larger lookups are returned unmarked and joined by a shuffle, where
-    adaptive execution still splits skewed keys.
-    """
-    kept = dim.persist(StorageLevel.MEMORY_AND_DISK)
-    if kept.count() <= max_rows:
-        return F.broadcast(kept)
-    return kept
-
 
 def lookup_id(
     fact: DataFrame,

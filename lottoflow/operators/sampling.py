@@ -16,7 +16,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lottoflow.operators.lookup import sized_lookup
 
 _MASK = (1 << 52) - 1
 
@@ -42,13 +41,11 @@ def stratified_sample(
         F.greatest(F.lit(0.0), (k - slack) / F.col("__n")).alias("__lo"),
         F.least(F.lit(1.0), (k + slack) / F.col("__n")).alias("__hi"),
     )
-    bounds = sized_lookup(bounds)
     tagged = rows.join(bounds, group)
     stats = tagged.groupBy(group).agg(
         F.count_if(F.col(u) < F.col("__lo")).alias("__n_lo"),
         F.count_if(F.col(u) < F.col("__hi")).alias("__n_hi"),
     )
-    stats = sized_lookup(stats)
     tagged = tagged.join(stats, group)
     in_band = (F.col("__n_lo") <= F.col("__k")) & (F.col("__n_hi") >= F.col("__k"))
     order = [F.col(u), *[F.col(c).asc_nulls_last() for c in key_cols]]

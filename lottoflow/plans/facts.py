@@ -98,20 +98,24 @@ def instant_booking_rows(instant: DataFrame) -> DataFrame:
     )
 
 
+def booking_rows(typed_lottery: DataFrame, typed_instant: DataFrame) -> DataFrame:
+    """One row per booking, with the names of its site and game.
+
+    Each feed first keeps one row per own ticket key; the stacked rows then keep one per
+    (customernumber, site, second, ticket id).
+    """
+    stacked = lottery_booking_rows(typed_lottery).unionByName(instant_booking_rows(typed_instant))
+    return keep_first(stacked, ["customernumber", "site", "timestamp", "ticket_id"], ["game", "currency", "amount"])
+
+
 def fact_bookings(
     typed_lottery: DataFrame, typed_instant: DataFrame, websites: DataFrame, products: DataFrame
 ) -> DataFrame:
     """One row per purchased lottery ticket or instant-game line.
 
-    Each feed first keeps one row per own ticket key; the stacked rows then keep one per
-    (customernumber, site, second, ticket id). Unknown customers and pre-calendar times
-    stay; amount and currency may be NULL.
+    Unknown customers and pre-calendar times stay; amount and currency may be NULL.
     """
-    stacked = lottery_booking_rows(typed_lottery).unionByName(instant_booking_rows(typed_instant))
-    one = keep_first(
-        stacked, ["customernumber", "site", "timestamp", "ticket_id"], ["game", "currency", "amount"]
-    )
-    with_name = one.withColumn("product_name", ascii_lower("game"))
+    with_name = booking_rows(typed_lottery, typed_instant).withColumn("product_name", ascii_lower("game"))
     linked = lookup_id(with_name, websites, "site", "name", "id", "website_id")
     linked = lookup_id(linked, products, "product_name", "name", "id", "product_id")
     return linked.select(

@@ -32,7 +32,7 @@ def registered_billing(star, group_cols: Sequence[str]) -> DataFrame:
     Bookings are first summed per customer and group, which folds a heavy buyer into
     one row per group before the semi-join with the customer dimension.
     """
-    kept = with_calendar(star.bookings, star.floor, group_cols)
+    kept = with_calendar(star.sales, star.floor, group_cols)
     per_customer = kept.groupBy("customernumber", *group_cols).agg(F.sum("amount").alias("amount"))
     customers = star.customers.select(F.col("id").alias("customernumber"))
     registered = per_customer.join(customers, "customernumber", "left_semi")
@@ -54,7 +54,7 @@ def report_billing_by_month(star) -> DataFrame:
 
 def monthly_billing(star) -> DataFrame:
     """Sum of all booking amounts per UTC year and month (no customer filter)."""
-    kept = with_calendar(star.bookings, star.floor, ["year", "month"])
+    kept = with_calendar(star.sales, star.floor, ["year", "month"])
     return kept.groupBy("year", "month").agg(F.sum("amount").cast(TOTAL).alias("total"))
 
 

@@ -1,9 +1,7 @@
 """The star schema as lazily built DataFrames.
 
 ``Star`` takes the raw feeds (or tables read back from a warehouse) and exposes the
-five dimensions and three facts. Nothing runs until a table is used; the two small
-lookups (websites, products) are persisted and size-checked once, then shared by
-every fact that needs them.
+five dimensions and three facts. Nothing runs until a table is used.
 """
 
 from __future__ import annotations
@@ -13,7 +11,6 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from lottoflow.functions import CALENDAR_FLOOR, EMAIL_PATTERN
-from lottoflow.operators.lookup import sized_lookup
 from lottoflow.plans import dimensions as dims
 from lottoflow.plans import facts
 from lottoflow.plans.conform import conform_feeds
@@ -72,29 +69,21 @@ class Star:
         return dims.dim_times(self.typed, self.floor)
 
     @cached_property
-    def website_lookup(self) -> DataFrame:
-        return sized_lookup(self.websites)
-
-    @cached_property
-    def product_lookup(self) -> DataFrame:
-        return sized_lookup(self.products)
-
-    def prepare_lookups(self) -> None:
-        """Size-check and persist the shared lookups now, e.g. before facts are built in parallel."""
-        for name in ("website_lookup", "product_lookup"):
-            getattr(self, name)
+    def sales(self) -> DataFrame:
+        """The bookings with names in place of website and product ids; needs no other feed."""
+        return facts.booking_rows(self.typed.lottery, self.typed.instant)
 
     @cached_property
     def registrations(self) -> DataFrame:
-        return facts.fact_registrations(self.typed.registrations, self.website_lookup)
+        return facts.fact_registrations(self.typed.registrations, self.websites)
 
     @cached_property
     def logins(self) -> DataFrame:
-        return facts.fact_logins(self.typed.logins, self.website_lookup)
+        return facts.fact_logins(self.typed.logins, self.websites)
 
     @cached_property
     def bookings(self) -> DataFrame:
-        return facts.fact_bookings(self.typed.lottery, self.typed.instant, self.website_lookup, self.product_lookup)
+        return facts.fact_bookings(self.typed.lottery, self.typed.instant, self.websites, self.products)
 
     def table(self, name: str) -> DataFrame:
         if name not in TABLES:
@@ -109,6 +98,11 @@ class StoredStar(Star):
         self._tables = tables
         self.floor = floor
 
+    @property
+    def sales(self) -> DataFrame:
+        """The stored bookings."""
+        return self.bookings
+
     def __getattribute__(self, name: str):
         if name in TABLES:
             return object.__getattribute__(self, "_tables")[name]

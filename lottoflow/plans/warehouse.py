@@ -169,7 +169,6 @@ def full_load(
         websites=read_table(spark, warehouse_dir, "websites", version),
         products=read_table(spark, warehouse_dir, "products", version),
     )
-    stored.prepare_lookups()
     run_concurrently(
         [lambda t=t: write_table(stored.table(t), table_path(warehouse_dir, t, version), "errorifexists", True, parts)
          for t in FACTS]
@@ -193,7 +192,7 @@ def feeds_before(feeds: Feeds, cutoff: dt.datetime, epoch_unit: str = "s") -> Fe
     return feeds.map(before)
 
 
-def _new_named(candidates: DataFrame, stored: DataFrame, extra: list[str]) -> DataFrame:
+def new_named(candidates: DataFrame, stored: DataFrame, extra: list[str]) -> DataFrame:
     """Names absent from ``stored``, numbered after its largest id in name order."""
     fresh = candidates.select("name", *extra).join(stored.select("name"), "name", "left_anti")
     start = stored.agg(F.coalesce(F.max("id"), F.lit(-1)) + 1).scalar()
@@ -242,8 +241,8 @@ def append_new(
     star = Star(feeds, epoch_unit=epoch_unit)
     for t in ["customers", "tickets", "times"]:
         append(unseen(star.table(t), t), t, False)
-    append(_new_named(star.websites.select("name"), stored("websites"), []), "websites", False)
-    append(_new_named(star.products.select("name", "type"), stored("products"), ["type"]), "products", False)
+    append(new_named(star.websites.select("name"), stored("websites"), []), "websites", False)
+    append(new_named(star.products.select("name", "type"), stored("products"), ["type"]), "products", False)
 
     linked = Star(feeds, epoch_unit=epoch_unit, websites=stored("websites"), products=stored("products"))
     for t in FACTS:

@@ -23,8 +23,9 @@ from lottoflow.sources.feeds import FEEDS
 
 CONTROL_SCHEMA = StructType([StructField("close_time", TimestampType())])
 DEFAULT_AS_OF = dt.datetime(2020, 2, 1, tzinfo=dt.timezone.utc)
-DEFAULT_LATENESS = "8 days"
-LATENESS_SECONDS = 8 * 86400
+DEFAULT_LATENESS = "691201 seconds"  # 8 days; Spark drops what is exactly as late as its limit
+DAY_LATENESS = "777601 seconds"
+LATENESS_SECONDS = 9 * 86400
 
 
 def exact_path_glob(path: str) -> str:
@@ -48,7 +49,7 @@ def control_stream(spark: SparkSession, control_dir: str) -> DataFrame:
 
 
 def close_feed(spark: SparkSession, control_dir: str, as_of: dt.datetime = DEFAULT_AS_OF,
-               lateness_seconds: int = LATENESS_SECONDS, margin_seconds: int = 86400) -> None:
+               lateness_seconds: int = LATENESS_SECONDS, margin_seconds: int = 3 * 86400) -> None:
     """Declare the feed complete up to ``as_of`` by appending a close marker.
 
     The marker's time lies past ``as_of`` by the lateness plus ``margin_seconds`` (the

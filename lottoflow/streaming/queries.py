@@ -13,6 +13,7 @@ restart neither loses nor repeats rows:
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +21,7 @@ from pyspark.sql import functions as F
 from lottoflow.functions import natural_key_id
 from lottoflow.plans.conform import conform_instant, conform_logins
 from lottoflow.streaming.feeds import (
+    DAY_LATENESS,
     DEFAULT_AS_OF,
     DEFAULT_LATENESS,
     close_feed,
@@ -27,7 +29,10 @@ from lottoflow.streaming.feeds import (
     with_control,
 )
 
-SESSION_GAP = "1801 seconds"  # whole-second times: a gap of exactly 1800 s continues a session
+SESSION_GAP = "1800 seconds"  # windows that touch are merged: a gap of exactly 1800 s continues a session
+
+
+STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def _as_of_ts(as_of: dt.datetime):
@@ -99,7 +104,7 @@ def instant_sales_by_site_day(raw_instant: DataFrame, control: DataFrame, as_of:
         F.col("datetime").alias("event_time"), "site", "customernumber", "gamename", "ticketexternalid",
         "aggregationkey", "priceineur",
     )
-    lines = _data_after_watermark(valid, control, as_of, lateness).dropDuplicatesWithinWatermark(
+    lines = _data_after_watermark(valid, control, as_of, lateness).dropDuplicates(
         ["ticketexternalid", "aggregationkey"]
     )
     agg = lines.groupBy("site", F.window("event_time", "1 day").alias("w")).agg(
@@ -129,11 +134,11 @@ def login_sessions_stream(raw_logins: DataFrame, control: DataFrame, as_of: dt.d
 
 
 def active_customers_by_day_stream(raw_logins: DataFrame, control: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF,
-                                   lateness: str = DEFAULT_LATENESS) -> DataFrame:
+                                   lateness: str = DAY_LATENESS) -> DataFrame:
     """Exact distinct login customers per UTC day, emitted once each day is final.
 
     The watermark runs on the day's start, which keeps the (customer, day) dedup state
-    bounded; a row is dropped only when it is more than the lateness behind.
+    bounded. A day starts up to a day before its rows, so one more day of lateness is allowed.
     """
     logins = _timed_logins(raw_logins, as_of).where(F.col("customernumber").isNotNull())
     days = logins.select("customernumber", F.date_trunc("day", F.col("event_time")).alias("day_start"))
@@ -147,6 +152,8 @@ def active_customers_by_day_stream(raw_logins: DataFrame, control: DataFrame, as
 
 def run(df: DataFrame, sink_dir: str, checkpoint_dir: str, query_name: str | None = None) -> None:
     """Process every available input file, then stop (progress stays in the checkpoint)."""
+    # Keys of deduplicated lines are kept for good, so state must not live in memory.
+    df.sparkSession.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE)
     writer = (
         df.writeStream.format("parquet")
         .option("path", sink_dir)
@@ -166,14 +173,16 @@ def run_and_close(
     spark: SparkSession,
     build,
     root: str,
+    keys: list[str],
     as_of: dt.datetime = DEFAULT_AS_OF,
     close: bool = True,
 ) -> DataFrame:
-    """Run a windowed stream to the end of its input and, with ``close``, flush its last windows.
+    """Run a windowed stream to the end of its input; with ``close``, add its open windows.
 
-    ``build(control_df)`` returns the streaming DataFrame. Output, checkpoint and the
-    control folder live under ``root``. Returns the committed output as a batch
-    DataFrame.
+    ``build(control_df)`` returns the streaming DataFrame; ``keys`` name one window. Output
+    and checkpoint live under ``root`` and stay open: a later run takes up new deliveries.
+    Windows that can still change are not committed. They come from a second pass over the
+    feed in a folder of its own, where the feed is declared complete.
     """
     from lottoflow.streaming.feeds import control_stream
 
@@ -182,8 +191,15 @@ def run_and_close(
     stream = build(control_stream(spark, control_dir))
     schema = stream.schema
     run(stream, sink_dir, ckpt)
-    if close:
-        close_feed(spark, control_dir, as_of)
-        run(build(control_stream(spark, control_dir)), sink_dir, ckpt)
     # Read with the stream's schema: an output that holds no rows yet has no files to infer it from.
-    return spark.read.schema(schema).parquet(sink_dir)
+    committed = spark.read.schema(schema).parquet(sink_dir)
+    if not close:
+        return committed
+    aside = f"{root}/open/{uuid.uuid4().hex}"
+    ensure_control_dir(spark, f"{aside}/control")
+    for turn in range(2):
+        if turn:
+            close_feed(spark, f"{aside}/control", as_of)
+        run(build(control_stream(spark, f"{aside}/control")), f"{aside}/out", f"{aside}/checkpoint")
+    still_open = spark.read.schema(schema).parquet(f"{aside}/out").join(committed.select(*keys), keys, "left_anti")
+    return committed.unionByName(still_open)

@@ -283,13 +283,23 @@ def test_default_as_of_time():
     assert DEFAULT_AS_OF == dt.datetime(2020, 2, 1, tzinfo=dt.timezone.utc)
 
 
-def test_dense_ids_distributed_path_matches_single_task(spark):
+def test_dense_ids_follow_name_order(spark):
     from lottoflow.operators.ids import dense_ids
 
     names = spark.createDataFrame([(n,) for n in ["b", "a", "website Z", "123", "Ä", "websiteb", "websiteB"]],
                                   "name string")
-    one = sorted(tuple(r) for r in dense_ids(names, start=5).collect())
-    many = sorted(tuple(r) for r in dense_ids(names, start=5, max_single_task=0).collect())
-    assert one == many
-    assert [n for _, n in sorted(one)] == sorted(r.name for r in names.collect())
-    assert [i for i, _ in sorted(one)] == list(range(5, 12))
+    found = sorted(tuple(r) for r in dense_ids(names, start=5).collect())
+    assert [n for _, n in found] == sorted(r.name for r in names.collect())
+    assert [i for i, _ in found] == list(range(5, 12))
+
+
+def test_components_of_a_long_chain(spark):
+    from lottoflow.operators.components import bipartite_components
+
+    # Customer k shares one address with k - 1 and another with k + 1.
+    edges = spark.range(1000).selectExpr("id * 7 % 1000 AS c", "id AS e").union(
+        spark.range(999).selectExpr("(id + 1) * 7 % 1000 AS c", "id AS e")
+    )
+    found = bipartite_components(edges, "c", "e")
+    assert found.count() == 1000
+    assert found.where("label <> 0").count() == 0

@@ -122,9 +122,9 @@ def test_restart_counts_once_and_drops_only_very_late(spark):
         return sq.logins_by_site_hour(raw, control)
 
     work = os.path.join(root, "work")
-    sq.run_and_close(spark, build, work, close=False)
+    sq.run_and_close(spark, build, work, ["site", "window_start"], close=False)
     _write_batch(spark, landing, "b2", batch2)
-    out = sq.run_and_close(spark, build, work)
+    out = sq.run_and_close(spark, build, work, ["site", "window_start"])
     got = {(r.site, r.window_start.strftime("%d %H")): r.logins for r in out.collect()}
     assert got[("websiteA", "20 10")] == 1
     assert got[("websiteB", "20 11")] == 1
@@ -133,7 +133,7 @@ def test_restart_counts_once_and_drops_only_very_late(spark):
     assert ("websiteA", "08 09") not in got or got[("websiteA", "08 09")] == 1
     assert sum(got.values()) in (4, 5)
     # A rerun with nothing new changes nothing.
-    again = sq.run_and_close(spark, build, work)
+    again = sq.run_and_close(spark, build, work, ["site", "window_start"])
     assert sorted(spark_rows(again)) == sorted(spark_rows(out))
 
 
@@ -141,7 +141,7 @@ def test_exact_path_glob_matches_only_that_path():
     assert sf.exact_path_glob("/a/b/customer_logins.parquet") == "/a/b/customer_logins.parque[t]"
 
 
-def _two_deliveries(spark, schema, batch1, batch2, build, close=True, fact=False):
+def _two_deliveries(spark, schema, batch1, batch2, build, keys=None, fact=False):
     root = tempfile.mkdtemp(prefix="stream-two-")
     landing = os.path.join(root, "landing")
 
@@ -149,7 +149,7 @@ def _two_deliveries(spark, schema, batch1, batch2, build, close=True, fact=False
         spark.createDataFrame(rows, schema).coalesce(1).write.parquet(os.path.join(landing, name))
 
     def source():
-        return spark.readStream.schema(schema).parquet(os.path.join(landing, "*"))
+        return spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(os.path.join(landing, "*"))
 
     work = os.path.join(root, "work")
     write("b1", batch1)
@@ -158,9 +158,9 @@ def _two_deliveries(spark, schema, batch1, batch2, build, close=True, fact=False
         write("b2", batch2)
         sq.run(build(source()), f"{work}/out", f"{work}/ck")
         return spark.read.parquet(f"{work}/out")
-    sq.run_and_close(spark, lambda c: build(source(), c), work, close=False)
+    sq.run_and_close(spark, lambda c: build(source(), c), work, keys)
     write("b2", batch2)
-    return sq.run_and_close(spark, lambda c: build(source(), c), work, close=close)
+    return sq.run_and_close(spark, lambda c: build(source(), c), work, keys)
 
 
 def test_fact_logins_stream_writes_each_key_once(spark):
@@ -181,7 +181,7 @@ def test_instant_line_repeated_in_later_delivery_counts_once(spark):
 
     b1 = [line(20, "T1", "1", "2.00"), line(20, "T1", "2", "1.00")]
     b2 = [line(20, "T1", "1", "9.00"), line(21, "T2", "1", "1,00")]
-    out = _two_deliveries(spark, INSTANT_SCHEMA, b1, b2, sq.instant_sales_by_site_day)
+    out = _two_deliveries(spark, INSTANT_SCHEMA, b1, b2, sq.instant_sales_by_site_day, ["site", "day"])
     got = {(r.site, str(r.day)): (r.lines, str(r.stakes)) for r in out.collect()}
     assert got == {("websiteA", "2019-03-20"): (2, "3.00"), ("websiteA", "2019-03-21"): (1, "0.00")}
 
@@ -189,7 +189,7 @@ def test_instant_line_repeated_in_later_delivery_counts_once(spark):
 def test_session_spanning_two_deliveries_is_one_session(spark):
     b1 = [_rows(20, 10, "websiteA", "1", minute=0), _rows(20, 12, "websiteA", "1", minute=0)]
     b2 = [_rows(20, 10, "websiteB", "1", minute=20), _rows(20, 10, "websiteA", "1", minute=0)]
-    out = _two_deliveries(spark, LOGINS_SCHEMA, b1, b2, sq.login_sessions_stream)
+    out = _two_deliveries(spark, LOGINS_SCHEMA, b1, b2, sq.login_sessions_stream, ["customernumber", "session_start"])
     got = sorted((r.session_start, r.session_end, r.n_logins) for r in out.collect())
     t0 = int(dt.datetime(2019, 3, 20, 10, tzinfo=dt.timezone.utc).timestamp())
     assert got == [(t0, t0 + 1200, 2), (t0 + 7200, t0 + 7200, 1)]
@@ -198,5 +198,31 @@ def test_session_spanning_two_deliveries_is_one_session(spark):
 def test_active_customers_across_deliveries(spark):
     b1 = [_rows(20, 10, "websiteA", "1"), _rows(20, 11, None, "2")]
     b2 = [_rows(20, 23, "websiteB", "1"), _rows(21, 1, "websiteA", "1"), ("n/a", "websiteA", "5")]
-    out = _two_deliveries(spark, LOGINS_SCHEMA, b1, b2, sq.active_customers_by_day_stream)
+    out = _two_deliveries(spark, LOGINS_SCHEMA, b1, b2, sq.active_customers_by_day_stream, ["day"])
     assert {str(r.day): r.active_customers for r in out.collect()} == {"2019-03-20": 2, "2019-03-21": 1}
+
+
+def test_sessions_split_only_beyond_the_gap(spark):
+    b1 = [("2019-03-20 10:00:00.5", "websiteA", "1"), ("2019-03-20 10:30:00.5", "websiteA", "1")]
+    b2 = [("2019-03-20 11:00:01.5", "websiteA", "1")]
+    out = _two_deliveries(spark, LOGINS_SCHEMA, b1, b2, sq.login_sessions_stream, ["customernumber", "session_start"])
+    assert sorted(r.n_logins for r in out.collect()) == [1, 2]
+
+
+def test_rows_up_to_eight_days_late_count(spark):
+    b1 = [_rows(20, 10, "websiteA", "1")]
+    b2 = [_rows(12, 10, "websiteA", "2"), _rows(12, 11, "websiteA", "3")]
+    out = _two_deliveries(spark, LOGINS_SCHEMA, b1, b2, sq.active_customers_by_day_stream, ["day"])
+    assert {str(r.day): r.active_customers for r in out.collect()} == {"2019-03-12": 2, "2019-03-20": 1}
+
+
+def test_line_repeated_three_weeks_later_counts_once(spark):
+    from lottoflow.sources.feeds import INSTANT_SCHEMA
+
+    def line(day, ext):
+        return (f"2019-03-{day:02d} 10:00:00.5", "websiteA", 1, "eur", "Alpha", "2.00", "0.05", "0.00", ext, "1")
+
+    out = _two_deliveries(
+        spark, INSTANT_SCHEMA, [line(1, "T1")], [line(22, "T1"), line(22, "T2")], sq.instant_sales_by_site_day, ["site", "day"]
+    )
+    assert {str(r.day): r.lines for r in out.collect()} == {"2019-03-01": 1, "2019-03-22": 1}
