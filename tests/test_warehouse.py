@@ -98,3 +98,23 @@ def test_fresh_dirs_are_new_and_under_the_checkpoint_folder(spark):
     root = checkpoint_root(spark)
     a, b = fresh_dir(spark, "x"), fresh_dir(spark, "x")
     assert a != b and a.startswith(root) and b.startswith(root)
+
+
+def test_second_delivery_in_one_session_is_complete(spark, tmp_path):
+    """Files that arrive between two runs bring new sites; no earlier lookup may hide them."""
+    import pandas as pd
+
+    from lottoflow import jobs
+    from lottoflow.sources.feeds import FEEDS
+
+    for table, schema in (FEEDS[feed][:2] for feed in FEEDS):
+        spark.createDataFrame([], schema).write.parquet(str(tmp_path / f"{table}.parquet"))
+
+    def deliver(name, site):  # made-up logins
+        rows = pd.DataFrame({"timestamp": ["2019-03-20 10:00:00.5"], "site": [site], "customernumber": ["7"]})
+        rows.to_parquet(tmp_path / "customer_logins.parquet" / name)
+
+    deliver("a.parquet", "websiteB")
+    assert jobs.fact_logins(spark, str(tmp_path)).count() == 1
+    deliver("b.parquet", "websiteA")
+    assert jobs.fact_logins(spark, str(tmp_path)).count() == 2
