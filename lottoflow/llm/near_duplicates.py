@@ -7,10 +7,10 @@ are candidates, and a candidate pair is linked only if the Jaccard similarity of
 sets reaches the bound.
 
 Large groups stay cheap because documents with the same set are merged first, and because
-only links that can still join two components are checked: each document of a bucket is
-first compared with the bucket's smallest document, its hub. Only documents which that leaves
-in different components are compared with each other, and of these only pairs that can still
-be similar enough by their distances to the hub and the shingles that nobody else has.
+only links that can still join two components are checked. Each document of a bucket is
+first compared with the bucket's hub, then with the centre of all documents around that hub.
+Only documents which that leaves in different components are compared with each other, and
+of these only pairs that differ from the centre in enough of the same shingles.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lottoflow.llm.words import mix, shingle_set, spread
@@ -77,52 +77,109 @@ def _sets(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.RecordBa
             )
 
 
-def _compared(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs ``a, b`` with the Jaccard distance of their full sets, ``far``."""
+def _with_sets(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The pairs ``a, b`` with both full shingle sets."""
     left = sets.select(F.col("id").alias("a"), F.col("shingles").alias("set_of_a"))
     right = sets.select(F.col("id").alias("b"), F.col("shingles").alias("set_of_b"))
+    return pairs.join(left, "a").join(right, "b")
+
+
+def _linked(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """The pairs ``a, b``, with ``linked``: whether their full sets are similar enough."""
     common = F.size(F.array_intersect("set_of_a", "set_of_b"))
     joint = F.size("set_of_a") + F.size("set_of_b") - common
-    return pairs.join(left, "a").join(right, "b").select("a", "b", (1 - common / joint).alias("far"))
+    return _with_sets(pairs, sets).select("a", "b", (common >= joint * similarity - 1e-6).alias("linked"))
+
+
+def _edits(groups: DataFrame, sets: DataFrame) -> DataFrame:
+    """The shingles in which each ``id`` differs from its ``hub``, one ``edit`` a row.
+
+    ``size`` is the document's own number of shingles, ``more`` by how many it exceeds the hub's.
+    """
+    pairs = groups.withColumnsRenamed({"hub": "a", "id": "b"})
+    edits = F.concat(F.array_except("set_of_a", "set_of_b"), F.array_except("set_of_b", "set_of_a"))
+    size = F.size("set_of_b")
+    found = _with_sets(pairs, sets).withColumns({"size": size, "more": size - F.size("set_of_a"), "edits": edits})
+    found = found.withColumn("n_edits", F.size("edits")).withColumn("edit", F.explode("edits"))
+    return found.drop("set_of_a", "set_of_b", "edits").withColumnsRenamed({"a": "hub", "b": "id"})
+
+
+def _open_groups(compared: DataFrame, links: DataFrame) -> DataFrame:
+    """The documents around each hub, where links leave some of them apart from the hub.
+
+    Returns ``hub, id`` with the component of each, ``hub_label`` and ``label``.
+    """
+    labels = saved(connected_components(links, "a", "b"), "near_duplicate_labels")
+    groups = compared.select(F.col("a").alias("hub"), F.col("b").alias("id"))
+    groups = groups.join(labels.select(F.col("node").alias("id"), "label"), "id", "left")
+    groups = groups.join(labels.select(F.col("node").alias("hub"), F.col("label").alias("hub_label")), "hub", "left")
+    groups = groups.withColumns({"label": F.coalesce("label", "id"), "hub_label": F.coalesce("hub_label", "hub")})
+    apart = groups.groupBy("hub").agg(F.count("*").alias("n"), F.max(F.col("label") != F.col("hub_label")).alias("apart"))
+    return groups.join(apart.where("n > 1 AND apart"), "hub", "left_semi").select("hub", "id", "label", "hub_label")
+
+
+def _centres(groups: DataFrame, sets: DataFrame) -> DataFrame:
+    """Pairs ``a, b`` of each group's centre and its other documents.
+
+    The centre has the smallest sum of differences from all others. An edit held by f of n
+    documents adds n - 2 f to that sum, so no two documents need to be compared for it.
+    """
+    edits = saved(_edits(groups.select("hub", "id"), sets).select("hub", "id", "edit"), "near_duplicate_edits")
+    held = edits.groupBy("hub", "edit").agg(F.count("*").alias("f"))
+    sizes = groups.groupBy("hub").agg(F.count("*").alias("n"))
+    sums = edits.join(held, ["hub", "edit"]).join(sizes, "hub").groupBy("hub", "id").agg(F.sum(F.expr("n - 2 * f")).alias("sum"))
+    centres = sums.groupBy("hub").agg(F.min(F.struct("sum", "id"))["id"].alias("a"))
+    return groups.join(centres, "hub").where("id <> a").select("a", F.col("id").alias("b")).distinct()
+
+
+def _mates_to_compare(groups: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """Pairs ``a, b`` around one hub that may be linked, though in different components.
+
+    At least one of the two, x, is in another component than the hub. With n the number of
+    edits of each, they can be linked only if they share
+    ``(n_x + n_y - r (|x| + |y|)) / 2`` edits, where ``r = (1 - similarity) / (1 + similarity)``.
+    So all but that many of y's edits are enough to find x, and those that the fewest such x
+    have are taken.
+    """
+    r = (1 - similarity) / (1 + similarity)
+    edits = saved(_edits(groups, sets), "near_duplicate_edits").withColumn("far", F.col("label") != F.col("hub_label"))
+    held = edits.groupBy("hub", "edit").agg(F.count("*").alias("held"), F.count_if("far").alias("holders"))
+    one = Window.partitionBy("hub", "id")
+    others = F.col("holders") - F.col("far").cast("int")
+    edits = edits.join(held, ["hub", "edit"]).withColumn("others", others).select(
+        "hub", "edit", "id", "label", "size", "n_edits", "others", "far", "held",
+        F.row_number().over(one.orderBy("others", "edit")).alias("place"), F.count_if(F.col("held") > 1).over(one).alias("common"),
+    )
+    edits = saved(edits, "near_duplicate_edits")
+    x, y = edits.where("far AND held > 1").alias("x"), edits.where("others > 0").alias("y")
+    needed = (F.col("x.n_edits") + F.col("y.n_edits") - r * (F.col("x.size") + F.col("y.size"))) / 2 - 1e-6
+    met = x.join(
+        y,
+        (F.col("x.hub") == F.col("y.hub")) & (F.col("x.edit") == F.col("y.edit")) & (F.col("x.label") != F.col("y.label"))
+        & (F.col("y.place") < F.col("y.n_edits") - needed + 1) & (F.least("x.common", "y.common") >= needed),
+    )
+    return met.select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")).distinct()
 
 
 def _links(buckets: DataFrame, docs: DataFrame, words: int, similarity: float) -> DataFrame:
     """Links ``a, b`` between different sets that keep every component connected."""
-    limit = 1 - similarity + 1e-9
-    hubs = buckets.groupBy("key").agg(F.min("id").alias("hub"), F.count("*").alias("members")).where("members > 1")
-    shared = saved(buckets.join(hubs, "key"), "near_duplicate_buckets")
-    wanted = shared.select("id").distinct()
+    counts = buckets.groupBy("key").agg(F.count("*").alias("members")).where("members > 1")
+    shared = saved(buckets.join(counts, "key"), "near_duplicate_buckets")
+    weights = shared.groupBy("id").agg(F.sum("members").alias("weight"))
+    hubs = shared.join(weights, "id").groupBy("key").agg(F.max(F.struct("weight", "id"))["id"].alias("a"))
     sets = saved(
-        docs.join(wanted, "id", "left_semi").mapInArrow(partial(_sets, words=words), "id long, shingles array<long>")
+        docs.join(weights, "id", "left_semi").mapInArrow(partial(_sets, words=words), "id long, shingles array<long>")
         .dropDuplicates(["id"]),
         "near_duplicate_sets",
     )
-    first = shared.where("id <> hub").select(F.col("hub").alias("a"), F.col("id").alias("b")).distinct()
-    first = saved(_compared(first, sets), "near_duplicate_hubs")
-    direct = first.where(F.col("far") <= limit).select("a", "b")
-
-    # What is left: bucket mates that no link has joined yet, none of them the bucket's hub.
-    labels = connected_components(direct, "a", "b").withColumnRenamed("node", "id")
-    apart = shared.where("members > 2").join(first.select(F.col("a").alias("hub"), F.col("b").alias("id"), "far"), ["hub", "id"])
-    apart = apart.join(labels, "id", "left").select("key", "id", "size", "far", F.coalesce("label", "id").alias("label"))
-    parts = apart.groupBy("key", "label").agg(F.count("*").alias("n"))
-    main = parts.groupBy("key").agg(F.max_by("label", F.struct("n", "label")).alias("main"), F.count("*").alias("parts"))
-    apart = saved(apart.join(main.where("parts > 1"), "key"), "near_duplicate_apart")
-    # A shingle that only one of these documents has is in no intersection.
-    loose = sets.join(apart.select("id").distinct(), "id", "left_semi").select("id", F.explode("shingles").alias("shingle"))
-    own = loose.groupBy("shingle").agg(F.min("id").alias("id"), F.count("*").alias("n")).where("n = 1")
-    own = own.groupBy("id").agg(F.count("*").alias("own"))
-    apart = apart.join(own, "id", "left").withColumn("common", F.col("size") - F.coalesce("own", F.lit(0)))
-    apart = saved(apart.drop("own"), "near_duplicate_apart")
-    # Jaccard distances obey the triangle inequality: two documents whose distances to the
-    # hub differ by more than the limit are further apart than that themselves.
-    x, y = apart.where("label <> main").alias("x"), apart.alias("y")
-    near = F.abs(F.col("x.far") - F.col("y.far")) <= limit
-    most = F.least("x.common", "y.common")
-    even = most >= (F.col("x.size") + F.col("y.size") - most) * (1 - limit)
-    rest = x.join(y, (F.col("x.key") == F.col("y.key")) & (F.col("x.label") != F.col("y.label")) & near & even)
-    rest = rest.select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")).distinct()
-    return direct.union(_compared(rest, sets).where(F.col("far") <= limit).select("a", "b"))
+    first = shared.join(hubs, "key").where("id <> a").select("a", F.col("id").alias("b")).distinct()
+    first = saved(_linked(first, sets, similarity), "near_duplicate_hubs")
+    links = first.where("linked").select("a", "b")
+    second = _centres(saved(_open_groups(first, links), "near_duplicate_groups"), sets)
+    second = saved(_linked(second, sets, similarity), "near_duplicate_centres")
+    links = links.union(second.where("linked").select("a", "b"))
+    rest = _mates_to_compare(_open_groups(second, links), sets, similarity)
+    return links.union(_linked(rest, sets, similarity).where("linked").select("a", "b"))
 
 
 def near_duplicate_groups(
@@ -152,7 +209,7 @@ def near_duplicate_groups(
         F.min("id").alias("id"), F.first("size").alias("size"), F.first("keys").alias("keys")
     )
     classes = saved(classes, "near_duplicate_classes")
-    buckets = classes.select("id", "size", F.explode("keys").alias("key"))
+    buckets = classes.select("id", F.explode("keys").alias("key"))
     labels = connected_components(_links(buckets, rows, words, similarity), "a", "b")
     classes = classes.join(labels.withColumnRenamed("node", "id"), "id", "left")
     classes = classes.select("set_a", "set_b", F.coalesce("label", "id").alias("component_id"))
