@@ -22,6 +22,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lottoflow.session import saved
+
 ORDER = 4
 CONTEXTS = 12_000
 TRAINING_ROWS = 1_500
@@ -113,6 +115,17 @@ def _count_runs(batches: Iterator[pd.DataFrame], order: int) -> Iterator[pd.Data
         yield pd.DataFrame({"lang": language, "run": list(found), "n": list(found.values())})
 
 
+def _after_frequent(runs: DataFrame, order: int, contexts: int) -> DataFrame:
+    """The runs whose context, all bytes but the last, is frequent enough for the trees."""
+    totals = runs.where(F.length("run") <= order).groupBy("run").agg(F.sum("n").alias("total"))
+    top = totals.orderBy(F.desc("total")).limit(contexts + 1)
+    least = top.agg(F.when(F.count("*") > contexts, F.min("total")).otherwise(0)).first()[0]
+    frequent = totals.where(F.col("total") >= least).select(F.col("run").alias("context"))
+    longer = runs.where(F.length("run") > 1).withColumn("context", F.expr("substring(run, 1, length(run) - 1)"))
+    longer = longer.join(frequent, "context", "left_semi").select(runs.columns)
+    return runs.where(F.length("run") == 1).union(longer)
+
+
 def train(
     labelled: DataFrame, lang_col: str = "lang", text_col: str = "text", id_col: str = "doc_id",
     rows: int = TRAINING_ROWS, order: int = ORDER, contexts: int = CONTEXTS,
@@ -121,7 +134,7 @@ def train(
 
     The documents with the smallest hashes of their ids are taken, with their whole texts.
     Rows with a NULL language or text are left out. Counting runs in tasks; only runs that
-    occur at least twice come back.
+    occur at least twice and follow one of the ``contexts`` most frequent contexts come back.
     """
     usable = labelled.where(F.col(lang_col).isNotNull() & F.col(text_col).isNotNull())
     named = usable.select(F.col(lang_col).alias("lang"), F.xxhash64(id_col).alias("draw"), F.col(id_col).alias("id"))
@@ -135,7 +148,8 @@ def train(
     texts = usable.select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text"), F.col(id_col).alias("id"))
     texts = texts.join(drawn.select("id").distinct(), "id", "left_semi").select("lang", "text")
     runs = texts.mapInPandas(partial(_count_runs, order=order), "lang string, run binary, n long")
-    runs = runs.groupBy("lang", "run").agg(F.sum("n").alias("n")).where("n > 1").toPandas()
+    runs = saved(runs.groupBy("lang", "run").agg(F.sum("n").alias("n")).where("n > 1"), "language_runs")
+    runs = _after_frequent(runs, order, contexts).toPandas()
     counts = {lang: Counter(dict(zip(map(bytes, part["run"]), part["n"]))) for lang, part in runs.groupby("lang")}
     return PpmModel(counts, order, contexts)
 
