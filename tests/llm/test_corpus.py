@@ -46,6 +46,26 @@ def test_near_duplicates_match_brute_force(spark, docs):
     assert sorted(r.doc_id or 0 for r in kept.collect()) == [0, 1, 4, 5, 6, 7, 9, 10, 11]
 
 
+def test_near_copies_of_one_text_match_brute_force(spark):
+    """Copies with few to many edits; later ones copy an edited copy, away from the middle."""
+    draw, texts = random.Random(8), [[f"w{k}" for k in range(120)]]
+    for k in range(1, 80):
+        words = list(texts[draw.randrange(k)] if k % 3 == 0 else texts[0])
+        for at in draw.sample(range(120), draw.randrange(1, 14)):
+            words[at] = f"x{draw.randrange(40)}"
+        texts.append(words)
+    sets, label = [set(zip(t, t[1:])) for t in texts], list(range(80))
+    for a in range(80):
+        for b in range(a):
+            if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]):
+                low, high = sorted((label[a], label[b]))
+                label = [low if x == high else x for x in label]
+    rows = spark.createDataFrame([(k, " ".join(t)) for k, t in enumerate(texts)], "doc_id long, text string")
+    found = near_duplicates.near_duplicate_groups(rows, words=2)
+    assert 1 < len(set(label)) < 80
+    assert {r.doc_id: r.component_id for r in found.collect()} == dict(enumerate(label))
+
+
 def test_near_duplicates_of_nothing(docs):
     assert near_duplicates.near_duplicate_groups(docs.limit(0)).count() == 0
 
