@@ -81,9 +81,13 @@ def find_spans(text: str, model: RandomStringModel, least: float = LEAST_RATIO)
     """All spans of a text by start, then kind; random strings are added where no pattern matched."""
     found = pattern_spans(text)
     taken = sorted((start, end) for _, start, end, _ in found)
+    at, reached = 0, 0  # ``reached``: where the patterns that start before the run's end are over
     for run in _RUN.finditer(text):
         start, end = run.span()
-        if not any(a < end and start < b for a, b in taken) and model.score(run[0]) >= least:
+        while at < len(taken) and taken[at][0] < end:
+            reached = max(reached, taken[at][1])
+            at += 1
+        if reached <= start and model.score(run[0]) >= least:
             found.append(("random", start, end, start))
     return sorted(found, key=lambda s: (s[1], KINDS.index(s[0])))
 
