@@ -149,8 +149,10 @@ def train(
     texts = texts.join(drawn.select("id").distinct(), "id", "left_semi").select("lang", "text")
     runs = texts.mapInPandas(partial(_count_runs, order=order), "lang string, run binary, n long")
     runs = saved(runs.groupBy("lang", "run").agg(F.sum("n").alias("n")).where("n > 1"), "language_runs")
-    runs = _after_frequent(runs, order, contexts).toPandas()
-    counts = {lang: Counter(dict(zip(map(bytes, part["run"]), part["n"]))) for lang, part in runs.groupby("lang")}
+    counts: dict[str, Counter] = {}
+    for batch in _after_frequent(runs, order, contexts).toArrow().to_batches():
+        for language, run, n in zip(*(column.to_pylist() for column in batch.columns)):
+            counts.setdefault(language, Counter())[run] = n
     return PpmModel(counts, order, contexts)
 
 
