@@ -29,24 +29,27 @@ def _smaller_to_smallest(edges: DataFrame) -> DataFrame:
     return others.union(low.select("u", F.col("low").alias("v"))).distinct()
 
 
+def _all_stars(links: DataFrame) -> bool:
+    """Whether every node has links to one smaller node only, which itself has none."""
+    ends = links.select("u", "v").union(links.select(F.col("v").alias("u"), "v"))
+    apart = ends.groupBy("u").agg((F.min("v") < F.max("v")).alias("apart"))
+    return not apart.agg(F.max("apart")).first()[0]
+
+
 def connected_components(edges: DataFrame, a: str, b: str) -> DataFrame:
     """Label every node of ``edges`` with the smallest node of its component.
 
     Edges with a NULL end are ignored; an edge from a node to itself only makes the node
-    known. Runs until the links stop changing. Returns ``node, label``.
+    known. Runs until every component is a star. Returns ``node, label``.
     """
     checkpoint_root(edges.sparkSession)
     pairs = edges.select(F.greatest(a, b).alias("u"), F.least(a, b).alias("v")).where(
         F.col(a).isNotNull() & F.col(b).isNotNull()
     )
     pairs = pairs.distinct().checkpoint()
-    links, seen = pairs.where("u > v"), None
-    while True:
+    links = pairs.where("u > v")
+    while not _all_stars(links):
         links = _smaller_to_smallest(_larger_to_smallest(links)).checkpoint()
-        now = links.agg(F.count("*"), F.bit_xor(F.xxhash64("u", "v"))).first()
-        if now == seen:
-            break
-        seen = now
     nodes = pairs.select(F.col("v").alias("node"))
     alone = nodes.union(pairs.select("u")).distinct().join(links.select(F.col("u").alias("node")), "node", "left_anti")
     return links.select(F.col("u").alias("node"), F.col("v").alias("label")).union(
