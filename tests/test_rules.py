@@ -303,3 +303,20 @@ def test_components_of_a_long_chain(spark):
     found = bipartite_components(edges, "c", "e")
     assert found.count() == 1000
     assert found.where("label <> 0").count() == 0
+
+
+def test_components_of_random_links_match_brute_force(spark):
+    import random
+
+    from lottoflow.operators.components import connected_components
+
+    draw = random.Random(4)
+    links = [(draw.randrange(150), draw.randrange(150)) for _ in range(90)]
+    label = list(range(150))
+    for a, b in links:
+        low, high = sorted((label[a], label[b]))
+        label = [low if x == high else x for x in label]
+    edges = spark.createDataFrame([*links, (1, None), (200, 200)], "a long, b long")
+    found = {r.node: r.label for r in connected_components(edges, "a", "b").collect()}
+    assert found == {200: 200} | {x: label[x] for link in links for x in link}
+    assert connected_components(edges.limit(0), "a", "b").count() == 0
