@@ -6,8 +6,9 @@ vector to its neighbours, and all that meet there are compared. Nodes keep their
 links, and few turns bring most of them to their true neighbours. A query walks the graph
 greedily from its own links, opening the best nodes met so far until none is left unopened.
 
+Links follow the inner product itself, so they lead to long vectors also from short ones.
 Equal vectors are one node, so any number of copies costs no more than one. Graph and
-search use vectors rounded to 8 bits; the final scores are exact.
+search use vectors of 32-bit floats; the final scores are exact.
 """
 
 from __future__ import annotations
@@ -32,17 +33,9 @@ _LISTS = "id long, near array<long>, sims array<float>, fresh array<boolean>"
 _FOUND = "id long, near array<long>, sims array<float>"
 
 
-def _packed(vectors: np.ndarray) -> list[bytes]:
-    """Each row as a 32-bit scale and one signed byte per component."""
-    scale = (np.abs(vectors).max(axis=1, keepdims=True) / 127).astype(np.float32)
-    small = np.rint(vectors / np.where(scale == 0, 1, scale)).astype(np.int8)
-    return [a.tobytes() + b.tobytes() for a, b in zip(scale, small)]
-
-
 def _unpacked(codes: pa.Array) -> np.ndarray:
-    """The rows that ``_packed`` made, as 32-bit floats."""
-    raw = np.frombuffer(b"".join(codes.to_pylist()), dtype=np.uint8).reshape(len(codes), -1)
-    return raw[:, 4:].view(np.int8) * raw[:, :4].copy().view(np.float32)
+    """One row of 32-bit floats per code, as ``_encode`` made them."""
+    return np.frombuffer(b"".join(codes.to_pylist()), "<f4").reshape(len(codes), -1)
 
 
 def _lists(values: np.ndarray, sizes: np.ndarray, kind: pa.DataType) -> pa.Array:
@@ -200,7 +193,6 @@ def _open(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for at in range(0, batch.num_rows, 2_000):
             part = batch.slice(at, 2_000)
             queries = _unpacked(part.column("code"))
-            queries[:, -1] = 0
             links = part.column("links")
             sizes = np.diff(links.offsets.to_numpy())
             flat = links.flatten()
@@ -264,16 +256,11 @@ def _read(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBat
 
 
 def _encode(batches: Iterator[pa.RecordBatch], longest: float) -> Iterator[pa.RecordBatch]:
-    """Pack vectors with one more component that makes all equally long.
-
-    Among equally long vectors the largest inner product is also the smallest distance,
-    which is what neighbours of neighbours rely on.
-    """
+    """Add each vector as 32-bit floats, scaled so that the longest has length 1."""
     for batch in batches:
         if batch.num_rows:
             vectors = np.frombuffer(b"".join(batch.column(1).to_pylist()), "<f8").reshape(batch.num_rows, -1)
-            rest = np.sqrt(np.maximum(longest - np.einsum("ij,ij->i", vectors, vectors), 0))
-            codes = pa.array(_packed(np.column_stack([vectors, rest]) / np.sqrt(longest)), pa.binary())
+            codes = pa.array([row.tobytes() for row in (vectors / np.sqrt(longest)).astype("<f4")], pa.binary())
             yield pa.RecordBatch.from_arrays([*batch.columns, codes], names=["id", "vector", "ids", "code"])
 
 

@@ -213,6 +213,28 @@ def test_neighbours_match_brute_force(spark):
     assert len(got) == 30 and hits >= 0.9 * 300
 
 
+def recall(spark, vectors, count=10):
+    """The share of the true nearest that the search finds for every twentieth vector."""
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    found = {(r.query_id, r.vec_id) for r in neighbours.nearest(table, F.col("vec_id") % 20 == 0, count).collect()}
+    scores = vectors @ vectors.T
+    np.fill_diagonal(scores, -np.inf)
+    queries = range(0, len(vectors), 20)
+    return sum((q, v) in found for q in queries for v in np.argsort(-scores[q])[:count].tolist()) / (count * len(queries))
+
+
+@pytest.mark.parametrize("lengths", ["one long", "log-normal"])
+def test_neighbours_of_uneven_lengths(spark, lengths):
+    rng = np.random.default_rng(1)
+    vectors = rng.standard_normal((1500, 16))
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    if lengths == "one long":
+        vectors[7] *= 100
+    else:
+        vectors *= rng.lognormal(0, 1, (1500, 1))
+    assert recall(spark, vectors) >= 0.9
+
+
 def test_audit_finds_the_damaged_record(spark, tmp_path):
     pages = spark.createDataFrame([(i, f"http://a/{i}", "x" * i) for i in range(40)] + [(40, None, None)], "page_id long, url string, html string")
     one = tmp_path / "one"
