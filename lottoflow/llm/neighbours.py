@@ -293,7 +293,7 @@ def nearest(
     asked = saved(asked.join(nodes.select("vector", F.col("id").alias("node")), "vector").select("query_id", "node"), "neighbour_asked")
 
     found = search(neighbour_graph(nodes), nodes, asked.select(F.col("node").alias("id")))
-    pairs = found.select(F.col("id").alias("node"), F.explode(F.slice("near", 1, 3 * count)).alias("id"))
+    pairs = found.select(F.col("id").alias("node"), F.explode("near").alias("id"))
     pairs = pairs.union(asked.select("node", F.col("node").alias("id"))).distinct()
     exact = pairs.join(nodes.select(F.col("id").alias("node"), F.col("vector").alias("a")), "node")
     exact = exact.join(nodes.select("id", F.col("vector").alias("b"), "ids"), "id").select("node", "a", "b", "ids")

@@ -235,6 +235,13 @@ def test_neighbours_of_uneven_lengths(spark, lengths):
     assert recall(spark, vectors) >= 0.9
 
 
+def test_neighbours_among_near_copies(spark):
+    rng = np.random.default_rng(2)
+    vectors = rng.standard_normal(16) + 0.02 * rng.standard_normal((1500, 16))
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    assert recall(spark, vectors) >= 0.9
+
+
 def test_audit_finds_the_damaged_record(spark, tmp_path):
     pages = spark.createDataFrame([(i, f"http://a/{i}", "x" * i) for i in range(40)] + [(40, None, None)], "page_id long, url string, html string")
     one = tmp_path / "one"
