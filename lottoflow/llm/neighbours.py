@@ -175,12 +175,14 @@ def neighbour_graph(nodes: DataFrame, links: int = LINKS, turns: int = TURNS, pl
     graph = _merged(_new(blocks.mapInArrow(partial(_meet, links=links), _FOUND)), links, "neighbour_graph")
     for _ in range(turns):
         floor = F.when(F.size("sims") == links, F.element_at("sims", -1)).otherwise(float("-inf")).cast("float")
-        sent = graph.join(nodes.select("id", "code"), "id").select(
-            "id", "code", floor.alias("floor"), F.explode(F.arrays_zip("near", "fresh")).alias("link")
+        # A node also meets those that link to it, and can take links back.
+        own = F.array(F.struct(F.col("id").alias("near"), F.lit(False).alias("fresh")))
+        known = F.concat(F.coalesce(F.arrays_zip("near", "fresh"), F.array()), own)
+        sent = nodes.select("id", "code").join(graph, "id", "left").select(
+            "id", "code", floor.alias("floor"), F.explode(known).alias("link")
         )
         sent = sent.select(F.col("link.near").alias("centre"), "id", "code", "floor", F.col("link.fresh").alias("fresh"))
-        own = nodes.select(F.col("id").alias("centre"), "id", "code", F.lit(float("inf")).cast("float"), F.lit(True))
-        met = sent.union(own).repartition("centre").sortWithinPartitions("centre", F.xxhash64("id"))
+        met = sent.repartition("centre").sortWithinPartitions("centre", F.xxhash64("id"))
         found = met.mapInArrow(partial(_introduce, links=links // 2), _FOUND)
         old = graph.withColumn("fresh", F.transform("near", lambda _: F.lit(False)))
         graph = _merged(_new(found).union(old), links, "neighbour_graph")
