@@ -78,17 +78,20 @@ class RandomStringModel:
 
 
 def find_spans(text: str, model: RandomStringModel, least: float = LEAST_RATIO) -> list[Span]:
-    """All spans of a text by start, then kind; random strings are added where no pattern matched."""
+    """All spans of a text by start, then kind; random strings are added from what the patterns leave."""
     found = pattern_spans(text)
     taken = sorted((start, end) for _, start, end, _ in found)
-    at, reached = 0, 0  # ``reached``: where the patterns that start before the run's end are over
+    at, reached = 0, 0  # ``reached``: where the patterns seen so far are over
     for run in _RUN.finditer(text):
         start, end = run.span()
+        free = []
         while at < len(taken) and taken[at][0] < end:
+            free.append((max(start, reached), taken[at][0]))
             reached = max(reached, taken[at][1])
             at += 1
-        if reached <= start and model.score(run[0]) >= least:
-            found.append(("random", start, end, start))
+        for a, b in [*free, (max(start, reached), end)]:
+            if b - a >= 16 and model.score(text[a:b]) >= least:
+                found.append(("random", a, b, a))
     return sorted(found, key=lambda s: (s[1], KINDS.index(s[0])))
 
 

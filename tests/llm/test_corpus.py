@@ -161,6 +161,18 @@ def test_secrets_by_pattern_and_by_model(spark):
     assert masked == {1: 'é token = "[SECRET]" [SECRET] [SECRET] secret=short', 2: None, 3: ""}
 
 
+def test_secrets_joined_to_a_pattern_are_found():
+    rng = random.Random(6)
+    draw = lambda: "".join(rng.choices(secret_scan.ALPHABET[:62], k=40))
+    model = secret_scan.RandomStringModel([draw() for _ in range(500)], ["_".join(rng.choices(WORDS, k=6)) for _ in range(500)])
+    for known in ("AKIAABCDEFGHIJKLMN", "deadbeefdeadbeef"):
+        before, after = draw(), draw()
+        text = f"x {before}/{known}-{after} y"
+        hidden = secret_scan.masked(text, secret_scan.find_spans(text, model), "*")
+        assert hidden == "x *** y"
+    assert len(secret_scan.find_spans("deadbeefdeadbeef-river_stone_light_garden", model)) == 1
+
+
 def test_private_data_gets_consistent_surrogates(spark):
     rows = [(1, "Frau Maria Keller +1 (017) 555-7713 a.b@x.org"), (2, "A.B@X.org or +1 017 555 7713, version 2.0"), (3, None)]
     found = {r.doc_id: r for r in surrogates.replace_private_data(spark.createDataFrame(rows, "doc_id long, text string"), "k").collect()}
