@@ -44,8 +44,14 @@ TITLES = "Mr|Mrs|Ms|Miss|Dr|Herr|Frau|Monsieur|Madame|Señor|Señora|Sr|Sra"
 EMAIL = r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1?\d?\d)"
 ADDRESS = rf"(?<![\w.]){_OCTET}(?:\.{_OCTET}){{3}}(?![\w]|\.\d)"
-PHONE = r"(?<!\w)(?:\+\d{1,3}[ .-]?(?:\(\d{1,4}\)|\d{1,4})|\(\d{2,4}\)|\d{3}(?=-\d{3}-\d{4}))(?:[ .-]?\d{2,4}){2,4}(?!\w)"
-NUMBER = r"(?<![\w.])(?:\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{3}-\d{2}-\d{4}|[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?)(?!\w)"
+_DIGITS = r"\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{3}-\d{2}-\d{4}"
+# Where a number ends because another one starts after a space.
+_NEXT = rf"(?!{ADDRESS}|(?<= )(?:{_DIGITS}|\d{{3}}-\d{{3}}-\d{{4}})(?!\w| \d{{4}}(?!\d)))"
+PHONE = (
+    rf"(?<!\w)(?:\+\d{{1,3}}[ .-]?(?:\(\d{{1,4}}\)|(?!{ADDRESS})\d{{1,4}})|\(\d{{2,4}}\)|\d{{3}}(?=-\d{{3}}-\d{{4}}))"
+    rf"(?:[ .-]?{_NEXT}\d{{2,4}}){{2,4}}(?!\w)"
+)
+NUMBER = rf"(?<![\w.])(?:{_DIGITS}|[A-Z]{{2}}\d{{2}}(?: ?[A-Z0-9]{{4}}){{3,7}}(?: ?{_NEXT}[A-Z0-9]{{1,3}})?)(?!\w)"
 NAME = rf"(?<!\w)(?:{TITLES})\.? \p{{Lu}}\p{{Ll}}+(?: \p{{Lu}}\p{{Ll}}+)?"
 PRIVATE = "|".join([EMAIL, ADDRESS, PHONE, NUMBER, NAME])
 

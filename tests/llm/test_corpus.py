@@ -182,6 +182,18 @@ def test_private_data_gets_consistent_surrogates(spark):
     assert digits(found[1].text) == digits(found[2].text.replace("2.0", ""))
 
 
+def replaced(spark, *texts):
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    return [r.text for r in surrogates.replace_private_data(rows, "k").orderBy("doc_id").collect()]
+
+
+def test_neighbouring_numbers_are_replaced_apart(spark):
+    phone, others = "+49 170 555 7713", ["192.168.17.10", "4111 1111 1111 1111", "555-123-4567", "123-45-6789"]
+    alone = replaced(spark, phone, *others, "BE68 5390 0754 7034")
+    pairs = replaced(spark, *(f"{phone} {other}" for other in others), f"BE68 5390 0754 7034 {others[0]}")
+    assert pairs == [f"{alone[0]} {other}" for other in alone[1:5]] + [f"{alone[5]} {alone[1]}"]
+
+
 def test_surrogates_avoid_other_originals(spark):
     taken = spark.range(1).select(surrogates.surrogate(F.lit("10.1.2.3"), "k", F.lit(0)).alias("t")).first().t
     docs = spark.createDataFrame([(1, "10.1.2.3"), (2, taken)], "doc_id long, text string")
