@@ -52,7 +52,14 @@ PHONE = (
     rf"(?:[ .-]?{_NEXT}\d{{2,4}}){{2,4}}(?!\w)"
 )
 NUMBER = rf"(?<![\w.])(?:{_DIGITS}|[A-Z]{{2}}\d{{2}}(?: ?[A-Z0-9]{{4}}){{3,7}}(?: ?{_NEXT}[A-Z0-9]{{1,3}})?)(?!\w)"
-NAME = rf"(?<!\w)(?:{TITLES})\.? \p{{Lu}}\p{{Ll}}+(?: \p{{Lu}}\p{{Ll}}+)?"
+# A part of a name: an initial, or a word with hyphens and apostrophes but without a genitive 's.
+_INNER = r"(?:-|['’](?!s(?!\p{L})))"
+_PART = (
+    rf"(?!(?:{TITLES})(?!\p{{L}}))\p{{Lu}}"
+    rf"(?:\.(?= \p{{Lu}})|(?={_INNER}?\p{{L}})[\p{{L}}\p{{M}}]*+(?:{_INNER}[\p{{L}}\p{{M}}]++)*+)"
+)
+_PARTICLES = r"(?:(?:von|van|de|del|della|di|da|dos|du|al|bin|ibn) (?:(?:der|den|dem|la|las|los) )?)?"
+NAME = rf"(?<!\w)(?:{TITLES})\.? {_PARTICLES}{_PART}(?: {_PARTICLES}{_PART})*+"
 PRIVATE = "|".join([EMAIL, ADDRESS, PHONE, NUMBER, NAME])
 
 
@@ -93,13 +100,17 @@ def surrogate(found: Column, key: str, turn: Column) -> Column:
     )
     title = F.regexp_extract(found, rf"^(?:{TITLES})\.? ", 0)
     words = F.split(F.substring(found, F.length(title) + 1, F.length(found)), " ")
-    first, last = F.element_at(words, 1), F.when(F.size(words) > 1, F.element_at(words, -1))
-    given = _moved(first, key, turn, F.lit("given"))
-    for names in GIVEN_NAMES:
-        place = F.array_position(F.array(*map(F.lit, names)), F.lower(first))
-        other = F.get(F.array(*map(F.lit, names)), ((place + _step(key, turn, F.lit(""))) % len(names)).cast("int"))
-        given = F.when(place > 0, F.initcap(other)).otherwise(given)
-    name = F.concat(title, F.concat_ws(" ", given, _moved(last, key, turn, F.lit("family"))))
+
+    def part(word: Column, at: Column) -> Column:
+        """Particles such as "von" stay."""
+        out = F.when(word == F.lower(word), word).otherwise(_moved(word, key, turn, F.lit("name")))
+        for names in GIVEN_NAMES:
+            place = F.array_position(F.array(*map(F.lit, names)), F.lower(word))
+            other = F.get(F.array(*map(F.lit, names)), ((place + _step(key, turn, F.lit(""))) % len(names)).cast("int"))
+            out = F.when((at == 0) & (place > 0), F.initcap(other)).otherwise(out)
+        return out
+
+    name = F.concat(title, F.array_join(F.transform(words, part), " "))
     return (
         F.when(found.contains("@"), F.concat(_moved(found, key, turn, F.lit("")), F.lit(".example")))
         .when(found.rlike(rf"^{_OCTET}(\.{_OCTET}){{3}}$"), address)
@@ -144,7 +155,7 @@ def replace_private_data(docs: DataFrame, key: str, id_col: str = "doc_id", text
     """
     rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
     pattern = F.lit(PRIVATE)
-    candidate = F.col("text").rlike(r"[0-9@]|(?:" + TITLES + r")\.? \p{Lu}")
+    candidate = F.col("text").rlike(r"[0-9@]|(?:" + TITLES + r")\.? \p{L}")
     found = F.when(candidate, F.regexp_extract_all("text", pattern, F.lit(0)))
     rows = rows.withColumn("found", F.coalesce(found, F.array().cast("array<string>")))
     originals = saved(rows.select(F.explode("found").alias("found")).distinct(), "surrogates_originals")

@@ -3,6 +3,7 @@
 import collections
 import os
 import random
+import re
 
 import numpy as np
 import pytest
@@ -194,6 +195,15 @@ def test_neighbouring_numbers_are_replaced_apart(spark):
     assert pairs == [f"{alone[0]} {other}" for other in alone[1:5]] + [f"{alone[5]} {alone[1]}"]
 
 
+def test_whole_names_are_replaced(spark):
+    names = ["Lang-Berger", "Jean-Luc Morel", "O'Neil", "Ana Sofia Torres Vega", "J. McAllen", "Ursula von der Aue"]
+    for name, text in zip(names, replaced(spark, *(f"so Dr {name} said" for name in names))):
+        assert text.startswith("so Dr ") and text.endswith(" said") and len(text) == len(f"so Dr {name} said")
+        assert not {w for w in re.findall(r"\w{3,}", name) if w not in ("von", "der")} & set(re.findall(r"\w+", text))
+    one, two, three = replaced(spark, "Frau Keller's", "Frau Maria Keller", "Frau Keller Herr Keller")
+    assert one[5:-2] == two.split()[2] == three.split()[1] == three.split()[3] and one.endswith("'s")
+
+
 def test_surrogates_avoid_other_originals(spark):
     taken = spark.range(1).select(surrogates.surrogate(F.lit("10.1.2.3"), "k", F.lit(0)).alias("t")).first().t
     docs = spark.createDataFrame([(1, "10.1.2.3"), (2, taken)], "doc_id long, text string")
