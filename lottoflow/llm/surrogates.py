@@ -2,7 +2,7 @@
 
 E-mail addresses, phone numbers, card and account numbers, IP addresses and names after a
 title are replaced by others of the same form. Each character moves within its own class
-(digits, vowels, consonants, accented letters, Greek, Cyrillic) by a step that depends on
+(digits, vowels, consonants, accented letters, those of other scripts) by a step that depends on
 the key and on what stands before it, so script, length, case and separators stay, and two
 different originals never get the same surrogate. The same original gets the same
 surrogate in every document, however it is spaced or capitalised. Names keep their title,
@@ -17,6 +17,8 @@ Everything is an expression of Spark's own functions.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -27,12 +29,17 @@ CLASSES = (
     "0123456789",
     "aeiou",
     "bcdfghjklmnpqrstvwxyz",
-    "àâäáãåæéèêëíìîïóòôöõøœúùûüýÿ",
-    "çñßłšžčřďťň",
+    "àâäáãåæéèêëíìîïóòôöõøœúùûüýÿāăąēĕėęěĩīĭįōŏőũūŭůűųŷ",
+    "çñłšžčřďťňćĉċđĝğġģĥħĵķĺļľńņŋŕŗśŝşţŧŵźżðþșț",
+    "ßıĸŉſµ",
     "αεηιουωάέήίόύώ",
     "βγδζθκλμνξπρστφχψς",
-    "аеёиоуыэюя",
-    "бвгджзйклмнпрстфхцчшщъь",
+    "аеёиоуыэюяіїєў",
+    "бвгджзйклмнпрстфхцчшщъьґђјљњћџѓќѕ",
+    "אבגדהוזחטיךכלםמןנסעףפץצקרשת",
+    "ءآأؤإئابةتثجحخدذرزسشصضطظعغفقكلمنهوىي",
+    "".join(map(chr, range(0x3041, 0x3097))),
+    "".join(map(chr, range(0x30A1, 0x30FB))),
 )
 # Given names by gender, exchanged within their row.
 GIVEN_NAMES = (
@@ -41,7 +48,7 @@ GIVEN_NAMES = (
 )
 TITLES = "Mr|Mrs|Ms|Miss|Dr|Herr|Frau|Monsieur|Madame|Señor|Señora|Sr|Sra"
 
-EMAIL = r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"
+EMAIL = r"(?<![\p{L}\p{M}\p{N}._%+-])[\p{L}\p{M}\p{N}._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1?\d?\d)"
 ADDRESS = rf"(?<![\w.]){_OCTET}(?:\.{_OCTET}){{3}}(?![\w]|\.\d)"
 _DIGITS = r"\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{3}-\d{2}-\d{4}"
@@ -70,20 +77,48 @@ def _step(key: str, turn: Column, before: Column) -> Column:
 
 def canonical(found: Column) -> Column:
     """An original without its spacing and capitals: letters and digits, dots and ``@``."""
-    return F.lower(F.regexp_replace(found, r"[^\p{L}\p{N}@.]", ""))
+    return F.regexp_replace(F.lower(found), r"[^\p{L}\p{N}@.]", "")
+
+
+def _with(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` worked out only once."""
+    return F.element_at(F.transform(F.array(value), use), 1)
+
+
+def _members(low: Column) -> Column:
+    """The letters that a small letter exchanges places with; empty for other characters.
+
+    Outside all classes these are the letters or digits of its kind among the 128 characters
+    around it, which belong to one script with few exceptions.
+    """
+    first = F.ascii(low).bitwiseAND(~127)
+    codes = F.transform(F.sequence(first, first + 127), lambda code: F.lpad(F.hex(code), 8, "0"))
+    around = F.decode(F.unhex(F.array_join(codes, "")), "UTF-32")
+    other = F
+    for kind in (r"\p{Ll}", r"\p{Lo}\p{Lm}", r"\p{N}", r"\p{Lu}\p{Lt}"):
+        other = other.when(low.rlike(f"[{kind}]"), f"[^{kind}]|[{''.join(CLASSES)}]")
+    out = F
+    for members in CLASSES:
+        out = out.when(F.instr(F.lit(members), low) > 0, F.lit(members))
+    return out.otherwise(F.coalesce(F.regexp_replace(around, other, F.lit("")), F.lit("")))
 
 
 def _moved(text: Column, key: str, turn: Column, context: Column) -> Column:
-    """``text`` with every character moved within its class."""
+    """``text`` with every letter and digit moved within its class."""
 
     def move(letter: Column, at: Column) -> Column:
         before = F.concat(context, canonical(F.substring(text, F.lit(1), at)))
-        low, out = F.lower(letter), letter
-        for members in CLASSES:
-            place = F.instr(F.lit(members), low)
-            other = F.substring(F.lit(members), ((place + _step(key, turn, before)) % len(members) + 1).cast("int"), F.lit(1))
-            out = F.when(place > 0, F.when(letter == low, other).otherwise(F.upper(other))).otherwise(out)
-        return out
+        # The small form of some letters has a mark of its own, as that of the Turkish dotted I.
+        low = F.substring(F.lower(letter), 1, 1)
+
+        def other(members: Column) -> Column:
+            place = (F.instr(members, low) + _step(key, turn, before)) % F.length(members) + 1
+            return F.when(members == "", letter).otherwise(F.substring(members, place.cast("int"), F.lit(1)))
+
+        def cased(new: Column) -> Column:
+            return F.when((letter == low) | (F.length(F.upper(new)) > 1), new).otherwise(F.upper(new))
+
+        return _with(_with(_members(low), other), cased)
 
     return F.array_join(F.transform(F.split(text, ""), move), "")
 
@@ -112,10 +147,9 @@ def surrogate(found: Column, key: str, turn: Column) -> Column:
 
     name = F.concat(title, F.array_join(F.transform(words, part), " "))
     return (
-        F.when(found.contains("@"), F.concat(_moved(found, key, turn, F.lit("")), F.lit(".example")))
-        .when(found.rlike(rf"^{_OCTET}(\.{_OCTET}){{3}}$"), address)
+        F.when(found.rlike(rf"^{_OCTET}(\.{_OCTET}){{3}}$"), address)
         .when(title != "", name)
-        .otherwise(_moved(found, key, turn, F.lit("")))
+        .otherwise(F.concat(_moved(found, key, turn, F.lit("")), F.when(found.contains("@"), ".example").otherwise("")))
     )
 
 

@@ -4,6 +4,7 @@ import collections
 import os
 import random
 import re
+import unicodedata
 
 import numpy as np
 import pytest
@@ -204,6 +205,18 @@ def test_whole_names_are_replaced(spark):
     assert one[5:-2] == two.split()[2] == three.split()[1] == three.split()[3] and one.endswith("'s")
 
 
+def test_letters_of_all_scripts_are_replaced(spark):
+    words = ["王小明李华", "محمدسعيد", "דודכהןלוי", "żółćęśąń", "ğışöçüığ", "űőűőűő", "राजकमल", "สมชาย", "김민수박", "նարեկ", "nguyễnđứcạ", "іїєґ", "٣٤٥٦", "𐐨𐐩𐐪"]
+    for word, text in zip(words, replaced(spark, *(f"{word}@x.org" for word in words))):
+        local = text.split("@")[0]
+        assert len(local) == len(word) and sum(a == b for a, b in zip(word, local)) <= len(word) // 2, (word, local)
+        assert [unicodedata.category(c) for c in word if unicodedata.category(c)[0] != "M"] == [
+            unicodedata.category(c) for c, d in zip(local, word) if unicodedata.category(d)[0] != "M"
+        ]
+    small, large = replaced(spark, "żółć.ilker@x.org", "ŻÓŁĆ.İLKER@X.ORG")
+    assert small == large.lower()
+
+
 def test_surrogates_avoid_other_originals(spark):
     taken = spark.range(1).select(surrogates.surrogate(F.lit("10.1.2.3"), "k", F.lit(0)).alias("t")).first().t
     docs = spark.createDataFrame([(1, "10.1.2.3"), (2, taken)], "doc_id long, text string")
