@@ -37,9 +37,12 @@ def masked_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place the tokens of all documents in training sequences of 1024."""
+    """The tokens of all documents in training sequences of at most 1024."""
     pieces = packing.token_pieces(docs, tokenizer_file("byte_bpe_50k.json"), END_ID)
-    return packing.pack(pieces.select("doc_id", "piece", "start", "length"))
+    # Ids of documents can be missing or repeated, so pieces are numbered.
+    pieces = saved(pieces.withColumn("number", F.monotonically_increasing_id()), "numbered_pieces")
+    placed = packing.pack(pieces.select("number", "length"))
+    return packing.assemble(placed.select("number", "sequence_id", "offset").join(pieces, "number"))
 
 
 STAGES = [

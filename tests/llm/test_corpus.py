@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from lottoflow.llm import (
     bpe, fixity, language, near_duplicates, neighbours, packing, quality_rules, secret_scan, surrogates, token_store, tokens,
 )
@@ -141,6 +142,18 @@ def test_packing_is_gapless_and_near_its_bound(docs):
     assert packing.fewest_bins(lengths, 64) <= len(by_sequence) <= packing.fewest_bins(lengths, 64) + 1
 
 
+def test_pipeline_ends_with_whole_sequences(spark, monkeypatch):
+    """Made-up tokens; ids of documents are missing or repeated."""
+    pieces = [(i % 50 or None, 0, 0, n, np.full(n, i, "<u4").tobytes()) for i, n in enumerate([1024, *range(1, 200)])]
+    table = spark.createDataFrame(pieces, "doc_id long, piece int, start long, length long, ids binary")
+    monkeypatch.setenv("TOKENIZER_DIR", "")
+    monkeypatch.setattr(packing, "token_pieces", lambda *_: table)
+    rows = corpus_pipeline.packed_sequences(spark, table, "").collect()
+    tokens = np.concatenate([np.frombuffer(r.ids, "<u4") for r in rows])
+    assert max(len(r.ids) for r in rows) <= 4 * 1024 and sum(len(r.doc_ids) for r in rows) == len(pieces)
+    assert np.bincount(tokens).tolist() == [p[3] for p in pieces]
+
+
 def test_packing_bound_is_valid():
     rng = np.random.default_rng(1)
     for _ in range(200):
