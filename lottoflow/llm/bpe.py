@@ -25,8 +25,10 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lottoflow.llm.worker import hold
+
 _KNOWN_WORDS = 600_000
-_loaded: dict[str, WordBpe] = {}
+_KNOWN_PAIRS = 1_000_000
 _CODED = "doc_id long, n_tokens long, ids_text string, decoded string"
 
 
@@ -191,6 +193,8 @@ class WordBpe:
             ids = [fresh[p] if i is None else i for p, i in zip(pieces, ids)]
             if len(known) + len(fresh) > _KNOWN_WORDS:
                 known.clear()
+            if len(self._pairs) > _KNOWN_PAIRS:
+                self._pairs.clear()
             known.update((p, i) for p, i in fresh.items() if len(p) <= 64)
         return np.frombuffer(b"".join(ids), dtype="<u4")
 
@@ -205,9 +209,7 @@ class WordBpe:
 
 def word_bpe(path: str) -> WordBpe:
     """The worker's own encoder for the vocabulary file ``path``."""
-    if path not in _loaded:
-        _loaded[path] = WordBpe(path)
-    return _loaded[path]
+    return hold(("words", path), lambda: WordBpe(path))
 
 
 def _code(batches: Iterator[pa.RecordBatch], tokenizer: str) -> Iterator[pa.RecordBatch]:

@@ -19,23 +19,33 @@ from functools import partial
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from lottoflow.llm.worker import release
 from lottoflow.session import saved
 
 ORDER = 4
-CONTEXTS = 12_000
+CONTEXTS = 4_000
 TRAINING_ROWS = 1_500
 UNKNOWN = "und"
 _STRETCH = 1 << 19
 
 
+def has_letter(text: str | None) -> bool:
+    """Whether ``text`` holds a letter of any script."""
+    return bool(text) and any(map(str.isalpha, text))
+
+
 class PpmModel:
     """Frozen context trees of several languages, as tables of code lengths in bits."""
 
     def __init__(self, counts: dict[str, Counter], order: int = ORDER, contexts: int = CONTEXTS) -> None:
-        """``counts``: per language, how often each run of 1 to ``order + 1`` bytes occurs."""
+        """``counts``: per language, how often each run of 1 to ``order + 1`` bytes occurs.
+
+        Each language puts its ``contexts`` most frequent contexts into the shared set, so the
+        tables grow with the number of languages times the size of that set.
+        """
         self.languages = sorted(counts)
         self.order = order
         total: Counter = Counter()
@@ -45,9 +55,12 @@ class PpmModel:
         self.symbols = np.zeros(256, dtype=np.int32)
         self.symbols[seen] = np.arange(1, len(seen) + 1)
         width = len(seen) + 1  # symbol 0: a byte that no language has
-        frequent = sorted((n for run, n in total.items() if len(run) <= order), reverse=True)
-        least = frequent[contexts] if len(frequent) > contexts else 1
-        kept = [b"", *sorted((r for r, n in total.items() if len(r) <= order and n > least), key=lambda r: (len(r), r))]
+        chosen: set[bytes] = set()
+        for found in counts.values():
+            frequent = sorted((n for run, n in found.items() if len(run) <= order), reverse=True)
+            least = frequent[contexts] if len(frequent) > contexts else 1
+            chosen.update(run for run, n in found.items() if len(run) <= order and n > least)
+        kept = [b"", *sorted(chosen, key=lambda r: (len(r), r))]
         place = {run: k for k, run in enumerate(kept)}
         after: dict[bytes, list[bytes]] = {}
         for run in total:
@@ -94,9 +107,10 @@ class PpmModel:
     def classify(self, text: str | None) -> tuple[str, float, float]:
         """The language, its posterior probability, and the bits per byte that it needs.
 
-        A text without a letter, or none, is of unknown language with probability 0.
+        A text without a letter, or none, is of unknown language with probability 0; so is every
+        text if the model knows no language.
         """
-        if not text or not any(map(str.isalpha, text)):
+        if not self.languages or not has_letter(text):
             return UNKNOWN, 0.0, 0.0
         data = text.encode("utf-8", "replace")
         cost = self.cost(data)
@@ -105,6 +119,7 @@ class PpmModel:
 
 
 def _count_runs(batches: Iterator[pd.DataFrame], order: int) -> Iterator[pd.DataFrame]:
+    release()
     counts: dict[str, Counter] = {}
     for batch in batches:
         for language, text in zip(batch["lang"], batch["text"]):
@@ -116,11 +131,10 @@ def _count_runs(batches: Iterator[pd.DataFrame], order: int) -> Iterator[pd.Data
 
 
 def _after_frequent(runs: DataFrame, order: int, contexts: int) -> DataFrame:
-    """The runs whose context, all bytes but the last, is frequent enough for the trees."""
-    totals = runs.where(F.length("run") <= order).groupBy("run").agg(F.sum("n").alias("total"))
-    top = totals.orderBy(F.desc("total")).limit(contexts + 1)
-    least = top.agg(F.when(F.count("*") > contexts, F.min("total")).otherwise(0)).first()[0]
-    frequent = totals.where(F.col("total") >= least).select(F.col("run").alias("context"))
+    """The runs whose context, all bytes but the last, is frequent enough in some language for the trees."""
+    place = F.rank().over(Window.partitionBy("lang").orderBy(F.desc("n")))
+    ranked = runs.where(F.length("run") <= order).withColumn("place", place).where(F.col("place") <= contexts + 1)
+    frequent = ranked.select(F.col("run").alias("context")).distinct()
     longer = runs.where(F.length("run") > 1).withColumn("context", F.expr("substring(run, 1, length(run) - 1)"))
     longer = longer.join(frequent, "context", "left_semi").select(runs.columns)
     return runs.where(F.length("run") == 1).union(longer)
@@ -133,18 +147,14 @@ def train(
     """Learn a model from ``rows`` labelled documents of each language.
 
     The documents with the smallest hashes of their ids are taken, with their whole texts.
-    Rows with a NULL language or text are left out. Counting runs in tasks; only runs that
-    occur at least twice and follow one of the ``contexts`` most frequent contexts come back.
+    Rows with a NULL language or text are left out; without any other row the model knows
+    no language. Counting runs in tasks; only runs that occur at least twice and follow one
+    of the ``contexts`` most frequent contexts of a language come back.
     """
     usable = labelled.where(F.col(lang_col).isNotNull() & F.col(text_col).isNotNull())
     named = usable.select(F.col(lang_col).alias("lang"), F.xxhash64(id_col).alias("draw"), F.col(id_col).alias("id"))
-    bounds = named.groupBy("lang").agg(F.count("*").alias("n")).collect()
-    if not bounds:
-        raise ValueError("no labelled documents to learn from")
-    drawn = None
-    for row in bounds:
-        part = named.where(F.col("lang") == row["lang"]).orderBy("draw", "id").limit(rows)
-        drawn = part if drawn is None else drawn.union(part)
+    place = F.row_number().over(Window.partitionBy("lang").orderBy("draw", "id"))
+    drawn = named.withColumn("place", place).where(F.col("place") <= rows)
     texts = usable.select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text"), F.col(id_col).alias("id"))
     texts = texts.join(drawn.select("id").distinct(), "id", "left_semi").select("lang", "text")
     runs = texts.mapInPandas(partial(_count_runs, order=order), "lang string, run binary, n long")
@@ -157,6 +167,7 @@ def train(
 
 
 def _classify(batches: Iterator[pa.RecordBatch], model: PpmModel) -> Iterator[pa.RecordBatch]:
+    release()
     for batch in batches:
         found = [model.classify(text.as_py()) for text in batch.column(-1)]
         names, scores, bits = zip(*found) if found else ((), (), ())
@@ -175,20 +186,17 @@ def identify(docs: DataFrame, model: PpmModel, id_col: str = "doc_id", text_col:
     return rows.mapInArrow(partial(_classify, model=model), kind)
 
 
-def _recognised(batches: Iterator[pa.RecordBatch], model: PpmModel, column: int, limit: float) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        keep = []
-        for text in batch.column(column):
-            language, _, bits = model.classify(text.as_py())
-            keep.append(language != UNKNOWN and bits <= limit)
-        yield batch.filter(pa.array(keep, pa.bool_()))
-
-
 def keep_recognised(docs: DataFrame, model: PpmModel, text_col: str = "text", limit: float = 8.0) -> DataFrame:
     """The documents, with all columns, whose text is in one of the model's languages.
 
     A document goes if it has no letters or if even the best language needs more than
     ``limit`` bits per byte: at 8, the model says no more about the text than raw bytes do.
+    A model that knows no language rejects only texts without letters. Python sees the
+    texts alone; all other columns stay where they are.
     """
-    column = docs.columns.index(text_col)
-    return docs.mapInArrow(partial(_recognised, model=model, column=column, limit=limit), docs.schema)
+    def recognised(texts: pd.Series) -> pd.Series:
+        release()
+        found = (model.classify(text) for text in texts)
+        return pd.Series([has_letter(t) and bits <= limit for t, (_, _, bits) in zip(texts, found)], dtype=bool)
+
+    return docs.where(F.pandas_udf(recognised, "boolean")(text_col))

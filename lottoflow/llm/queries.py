@@ -13,7 +13,10 @@ from pyspark.sql import functions as F
 
 from lottoflow.llm import (
     bpe,
+    fill_in_middle,
+    filter_audit,
     language,
+    line_dedup,
     near_duplicates,
     neighbours,
     packing,
@@ -110,3 +113,25 @@ def coded_texts(spark: SparkSession, base_dir: str) -> DataFrame:
     return coded.select(
         "doc_id", "n_tokens", F.sha2("ids_text", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")
     )
+
+
+def middles_filled_in(spark: SparkSession, base_dir: str) -> DataFrame:
+    """A fill-in-the-middle example of every document, and the text restored from it."""
+    made = fill_in_middle.fill_in_middle(_table(spark, base_dir, "documents"))
+    return made.select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(fill_in_middle.restored("output", "form"), 256).alias("restored_sha256"),
+    )
+
+
+def filter_interactions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What five document filters remove per language, at every step of all their orders."""
+    found = filter_audit.combinations(_table(spark, base_dir, "documents"), _table(spark, base_dir, "labels"))
+    return filter_audit.audit_orders(found)
+
+
+def shared_lines_dropped(spark: SparkSession, base_dir: str) -> DataFrame:
+    """All documents without the long lines that five or more of them share."""
+    found = line_dedup.drop_shared_lines(_table(spark, base_dir, "documents"))
+    return found.select("doc_id", "n_lines", "n_dropped", F.sha2("kept", 256).alias("kept_sha256"))

@@ -17,11 +17,11 @@ import unicodedata
 import numpy as np
 
 from lottoflow.llm.bpe import byte_letters
+from lottoflow.llm.worker import hold
 
 _ASCII_SPACES = "\t\r\v\f\x1c\x1d\x1e\x1f"
 _OTHER_SPACES = "\x85\xa0\u1680\u180e\u2028\u2029\u202f\u205f\u3000" + "".join(map(chr, range(0x2000, 0x200B)))
 _SAFE_CUT = re.compile(r"(?<=[^\s\u180e]) (?=[^\s\u180e])")
-_loaded: dict[str, PieceEncoder] = {}
 
 
 def cut_pieces(text: str) -> list[str]:
@@ -97,6 +97,4 @@ class PieceEncoder:
 
 def piece_encoder(path: str) -> PieceEncoder:
     """The worker's own encoder for the vocabulary file ``path``."""
-    if path not in _loaded:
-        _loaded[path] = PieceEncoder(path)
-    return _loaded[path]
+    return hold(("pieces", path), lambda: PieceEncoder(path))

@@ -5,6 +5,7 @@ import os
 import random
 import re
 import unicodedata
+import weakref
 
 import numpy as np
 import pytest
@@ -84,6 +85,21 @@ def test_languages_are_told_apart(spark):
     assert all(found[i].lang_pred == lang for i, text, lang in rows if lang and text)
     assert (found[90].lang_pred, found[90].score) == ("und", 0.0)
     assert model.cost(b"") .tolist() == [0.0, 0.0]
+    assert [r.doc_id for r in language.keep_recognised(labelled, model).where("doc_id >= 78").collect()] == [78, 79]
+
+
+def test_without_labels_no_language_is_known(spark):
+    docs = spark.createDataFrame([(1, "some words", None), (2, "12", None)], "doc_id long, text string, lang string")
+    model = language.train(docs)
+    assert {r.lang_pred for r in language.identify(docs, model).collect()} == {"und"}
+    assert [r.doc_id for r in language.keep_recognised(docs, model).collect()] == [1]
+
+
+def test_worker_drops_its_encoder_for_the_next_object():
+    encoder = weakref.ref(tokens.piece_encoder(vocabulary("byte_bpe_50k.json")))
+    assert encoder() is tokens.piece_encoder(vocabulary("byte_bpe_50k.json"))
+    bpe.word_bpe(vocabulary("word_bpe_49k.json"))
+    assert encoder() is None
 
 
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
