@@ -154,9 +154,9 @@ def train(
     usable = labelled.where(F.col(lang_col).isNotNull() & F.col(text_col).isNotNull())
     named = usable.select(F.col(lang_col).alias("lang"), F.xxhash64(id_col).alias("draw"), F.col(id_col).alias("id"))
     place = F.row_number().over(Window.partitionBy("lang").orderBy("draw", "id"))
-    drawn = named.withColumn("place", place).where(F.col("place") <= rows)
+    drawn = saved(named.withColumn("place", place).where(F.col("place") <= rows).select("id").distinct(), "training_ids")
     texts = usable.select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text"), F.col(id_col).alias("id"))
-    texts = texts.join(drawn.select("id").distinct(), "id", "left_semi").select("lang", "text")
+    texts = texts.join(drawn, "id", "left_semi").select("lang", "text")
     runs = texts.mapInPandas(partial(_count_runs, order=order), "lang string, run binary, n long")
     runs = saved(runs.groupBy("lang", "run").agg(F.sum("n").alias("n")).where("n > 1"), "language_runs")
     counts: dict[str, Counter] = {}
