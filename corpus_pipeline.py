@@ -7,35 +7,55 @@ stages but the last return the columns of ``documents``.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lottoflow.llm import language, near_duplicates, packing, quality_rules, secret_scan
 from lottoflow.llm.queries import END_ID, tokenizer_file
-from lottoflow.session import saved
+from lottoflow.session import saved, temporary_tables
+
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+
+
+def stage(work: Stage) -> Stage:
+    """A stage whose intermediate tables go when the next stage starts."""
+    @wraps(work)
+    def in_turn(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+        with temporary_tables(spark):
+            return work(spark, docs, sf_dir)
+
+    return in_turn
 
 
+@stage
 def known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that are in none of the languages that the corpus is labelled with."""
     return language.keep_recognised(docs, language.train(docs))
 
 
+@stage
 def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that fail the quality rules, and those of sources that mostly fail."""
     return quality_rules.keep_good(docs)
 
 
+@stage
 def distinct_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of near duplicates."""
     return near_duplicates.drop_near_duplicates(docs)
 
 
+@stage
 def masked_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Mask passwords, keys and tokens in all texts."""
     masked = secret_scan.mask_secrets(docs, secret_scan.train(docs))
     return masked.withColumn("n_chars", F.length("text").cast("long"))
 
 
+@stage
 def packed_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The tokens of all documents in training sequences of at most 1024."""
     pieces = packing.token_pieces(docs, tokenizer_file("byte_bpe_50k.json"), END_ID)
@@ -57,6 +77,6 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the table ``documents`` in ``sf_dir``."""
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
-    for name, stage in STAGES:
-        docs = saved(stage(spark, docs, sf_dir), name.replace(" ", "_"))
+    for name, work in STAGES:
+        docs = saved(work(spark, docs, sf_dir), name.replace(" ", "_"))
     return docs

@@ -9,6 +9,8 @@ holds written tables, checkpoints and stream state.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -47,6 +49,33 @@ def fresh_dir(spark: SparkSession, *parts: str) -> str:
     return work_dir(spark, *parts, uuid.uuid4().hex)
 
 
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder in any store that Spark writes to. Only for folders made in this run."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    target.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).delete(target, True)
+
+
+_temporary: list[str] = []
+_recording = False
+
+
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[None]:
+    """A block whose ``saved`` tables last until the next such block begins.
+
+    For long jobs in stages: each stage's result is written before the next stage starts, so
+    only one stage's intermediate tables take up disk.
+    """
+    global _recording
+    while _temporary:
+        remove_folder(spark, _temporary.pop())
+    _recording = True
+    try:
+        yield
+    finally:
+        _recording = False
+
+
 def saved(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to a new Parquet table in the shared folder and read it back.
 
@@ -54,4 +83,6 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     """
     path = fresh_dir(df.sparkSession, name)
     df.write.parquet(path)
+    if _recording:
+        _temporary.append(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
