@@ -7,7 +7,7 @@ smallest remaining values with NULLs last, which makes every build repeatable.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lottoflow.functions import (
@@ -35,6 +35,9 @@ CUSTOMER_COLUMNS = [
     "sovereignstate",
     "street",
 ]
+# Of several rows with one key, the first in these orders is kept.
+CUSTOMER_ORDER = ["timestamp", *CUSTOMER_COLUMNS, "site"]
+TICKET_ORDER = ["timestamp", "amount", "fee", "winnings"]
 
 
 def valid_customer_rows(registrations: DataFrame, email_pattern: str = EMAIL_PATTERN) -> DataFrame:
@@ -50,11 +53,17 @@ def valid_customer_rows(registrations: DataFrame, email_pattern: str = EMAIL_PAT
     )
 
 
+def first_registrations(registrations: DataFrame, email_pattern: str = EMAIL_PATTERN) -> DataFrame:
+    """The registration that describes each customer, with its ``timestamp`` and ``site``."""
+    valid = valid_customer_rows(registrations, email_pattern).select(
+        F.col("customernumber").alias("id"), F.col("customeremail").alias("email"), *CUSTOMER_COLUMNS[1:], "timestamp", "site"
+    )
+    return keep_first(valid, ["id"], CUSTOMER_ORDER)
+
+
 def dim_customers(registrations: DataFrame, email_pattern: str = EMAIL_PATTERN) -> DataFrame:
     """One validated row per customer number: contact, birth date and address."""
-    valid = valid_customer_rows(registrations, email_pattern).withColumnRenamed("customeremail", "email")
-    chosen = keep_first(valid, ["customernumber"], ["timestamp", *CUSTOMER_COLUMNS, "site"])
-    return chosen.select(F.col("customernumber").alias("id"), *CUSTOMER_COLUMNS)
+    return first_registrations(registrations, email_pattern).select("id", *CUSTOMER_COLUMNS)
 
 
 def site_names(typed: Feeds) -> DataFrame:
@@ -80,12 +89,17 @@ def product_names(typed: Feeds) -> DataFrame:
     return lottery.unionByName(instant).where(F.col("name").isNotNull())
 
 
+def product_type(is_lottery: Column) -> Column:
+    """'lottery_game' for a game that any lottery row sold, else 'instant_game'."""
+    return F.when(is_lottery == 1, F.lit("lottery_game")).otherwise(F.lit("instant_game"))
+
+
 def dim_products(typed: Feeds) -> DataFrame:
     """Distinct lower-cased game names, typed 'lottery_game' when sold as lottery."""
     names = product_names(typed).groupBy("name").agg(F.max("is_lottery").alias("is_lottery"))
     typed_names = names.select(
         "name",
-        F.when(F.col("is_lottery") == 1, F.lit("lottery_game")).otherwise(F.lit("instant_game")).alias("type"),
+        product_type(F.col("is_lottery")).alias("type"),
     )
     return dense_ids(typed_names, "name", "id").select("id", "name", "type")
 
@@ -132,11 +146,15 @@ def instant_ticket_rows(instant: DataFrame) -> DataFrame:
     )
 
 
+def first_tickets(typed: Feeds) -> DataFrame:
+    """The purchase that describes each ticket id, with its ``timestamp``."""
+    rows = lottery_ticket_rows(typed.lottery).unionByName(instant_ticket_rows(typed.instant))
+    return keep_first(rows, ["id"], TICKET_ORDER)
+
+
 def dim_tickets(typed: Feeds) -> DataFrame:
     """One row per valid ticket id over both purchase feeds."""
-    rows = lottery_ticket_rows(typed.lottery).unionByName(instant_ticket_rows(typed.instant))
-    chosen = keep_first(rows, ["id"], ["timestamp", "amount", "fee", "winnings"])
-    return chosen.select("id", "amount", "fee", "winnings")
+    return first_tickets(typed).select("id", "amount", "fee", "winnings")
 
 
 def event_seconds(typed: Feeds) -> DataFrame:

@@ -7,7 +7,7 @@ Each fact id is a hash of the fact's natural key and does not depend on partitio
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lottoflow.functions import ascii_lower, glued_ticket_id, natural_key_id
@@ -17,6 +17,9 @@ from lottoflow.operators.lookup import lookup_id
 EVENT_FACT_COLUMNS = ["id", "customernumber", "website_id", "timestamp"]
 BOOKING_COLUMNS = ["id", "customernumber", "website_id", "timestamp", "ticket_id", "product_id", "currency", "amount"]
 BOOKING_KEY = ["customernumber", "website_id", "timestamp", "ticket_id"]
+NAMED_BOOKING_KEY = ["customernumber", "site", "timestamp", "ticket_id"]
+# A sale is one ticket of one feed: a lottery ticket, or one line of an instant-game ticket.
+SALE_KEY = ["feed", "ticket", "line"]
 
 
 def event_fact(typed_events: DataFrame, websites: DataFrame) -> DataFrame:
@@ -51,8 +54,8 @@ def fact_logins(typed_logins: DataFrame, websites: DataFrame) -> DataFrame:
     return event_fact(typed_logins, websites)
 
 
-def lottery_booking_rows(lottery: DataFrame) -> DataFrame:
-    """Valid lottery rows, one per ticket id, shaped for the booking fact."""
+def lottery_sales(lottery: DataFrame) -> DataFrame:
+    """Valid lottery rows, shaped as sales."""
     valid = lottery.where(
         F.col("ticketid").isNotNull()
         & F.col("customernumber").isNotNull()
@@ -60,22 +63,23 @@ def lottery_booking_rows(lottery: DataFrame) -> DataFrame:
         & F.col("game").isNotNull()
         & F.col("timestamp").isNotNull()
     )
-    order = ["timestamp", "site", "customernumber", "currency", "amountineur", "feeineur", "game",
-             "orderidentifier", "betindex", "discount"]
-    one = keep_first(valid, ["ticketid"], order)
-    return one.select(
+    return valid.select(
+        F.lit("lottery").alias("feed"),
+        F.col("ticketid").alias("ticket"),
+        F.lit("").alias("line"),
         "customernumber",
         "site",
         "timestamp",
         F.col("ticketid").alias("ticket_id"),
-        F.col("game").alias("game"),
+        "game",
         "currency",
         F.col("amountineur").alias("amount"),
+        F.col("feeineur").alias("fee"),
     )
 
 
-def instant_booking_rows(instant: DataFrame) -> DataFrame:
-    """Valid instant rows, one per (external id, line key), shaped for the booking fact."""
+def instant_sales(instant: DataFrame) -> DataFrame:
+    """Valid instant-game rows, shaped as sales."""
     valid = instant.where(
         F.col("ticketexternalid").isNotNull()
         & F.col("aggregationkey").isNotNull()
@@ -84,10 +88,10 @@ def instant_booking_rows(instant: DataFrame) -> DataFrame:
         & F.col("gamename").isNotNull()
         & F.col("timestamp").isNotNull()
     )
-    order = ["timestamp", "site", "customernumber", "currency", "gamename", "priceineur", "feeineur",
-             "winningsineur"]
-    one = keep_first(valid, ["ticketexternalid", "aggregationkey"], order)
-    return one.select(
+    return valid.select(
+        F.lit("instant").alias("feed"),
+        F.col("ticketexternalid").alias("ticket"),
+        F.col("aggregationkey").alias("line"),
         "customernumber",
         "site",
         "timestamp",
@@ -95,28 +99,42 @@ def instant_booking_rows(instant: DataFrame) -> DataFrame:
         F.col("gamename").alias("game"),
         "currency",
         F.col("priceineur").alias("amount"),
+        F.col("feeineur").alias("fee"),
     )
 
 
+def sale_order() -> list[str | Column]:
+    """Which of several sales of one ticket comes first.
+
+    Instant games compare the game before the amounts, lottery tickets after them.
+    """
+    instant_game = F.when(F.col("feed") == "instant", F.col("game"))
+    return ["timestamp", "site", "customernumber", "currency", instant_game, "amount", "fee", "game"]
+
+
+def first_sales(typed_lottery: DataFrame, typed_instant: DataFrame) -> DataFrame:
+    """One row per ticket key: the earliest sale, then the smallest other values."""
+    return keep_first(lottery_sales(typed_lottery).unionByName(instant_sales(typed_instant)), SALE_KEY, sale_order())
+
+
+def bookings_of(sales: DataFrame) -> DataFrame:
+    """One sale per (customernumber, site, second, ticket id); other columns stay."""
+    return keep_first(sales, NAMED_BOOKING_KEY, ["game", "currency", "amount", *SALE_KEY])
+
+
 def booking_rows(typed_lottery: DataFrame, typed_instant: DataFrame) -> DataFrame:
     """One row per booking, with the names of its site and game.
 
-    Each feed first keeps one row per own ticket key; the stacked rows then keep one per
+    Both feeds first keep one row per own ticket key; what is left then keeps one per
     (customernumber, site, second, ticket id).
     """
-    stacked = lottery_booking_rows(typed_lottery).unionByName(instant_booking_rows(typed_instant))
-    return keep_first(stacked, ["customernumber", "site", "timestamp", "ticket_id"], ["game", "currency", "amount"])
-
+    rows = bookings_of(first_sales(typed_lottery, typed_instant))
+    return rows.select(*NAMED_BOOKING_KEY, "game", "currency", "amount")
 
-def fact_bookings(
-    typed_lottery: DataFrame, typed_instant: DataFrame, websites: DataFrame, products: DataFrame
-) -> DataFrame:
-    """One row per purchased lottery ticket or instant-game line.
 
-    Unknown customers and pre-calendar times stay; amount and currency may be NULL.
-    """
-    with_name = booking_rows(typed_lottery, typed_instant).withColumn("product_name", ascii_lower("game"))
-    linked = lookup_id(with_name, websites, "site", "name", "id", "website_id")
+def linked_bookings(rows: DataFrame, websites: DataFrame, products: DataFrame) -> DataFrame:
+    """Booking rows with website and product ids in place of names."""
+    linked = lookup_id(rows.withColumn("product_name", ascii_lower("game")), websites, "site", "name", "id", "website_id")
     linked = lookup_id(linked, products, "product_name", "name", "id", "product_id")
     return linked.select(
         natural_key_id(*BOOKING_KEY).alias("id"),
@@ -128,3 +146,13 @@ def fact_bookings(
         "currency",
         "amount",
     )
+
+
+def fact_bookings(
+    typed_lottery: DataFrame, typed_instant: DataFrame, websites: DataFrame, products: DataFrame
+) -> DataFrame:
+    """One row per purchased lottery ticket or instant-game line.
+
+    Unknown customers and pre-calendar times stay; amount and currency may be NULL.
+    """
+    return linked_bookings(booking_rows(typed_lottery, typed_instant), websites, products)

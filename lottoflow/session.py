@@ -49,10 +49,23 @@ def fresh_dir(spark: SparkSession, *parts: str) -> str:
     return work_dir(spark, *parts, uuid.uuid4().hex)
 
 
-def remove_folder(spark: SparkSession, path: str) -> None:
-    """Remove a folder in any store that Spark writes to. Only for folders made in this run."""
+def _in_store(spark: SparkSession, path: str):
+    """``path`` and its file system, in any store that Spark reads."""
     target = spark._jvm.org.apache.hadoop.fs.Path(path)
-    target.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).delete(target, True)
+    return target, target.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+
+
+def subfolders(spark: SparkSession, path: str) -> list[str]:
+    """The names of the folders directly under ``path``; none if it does not exist."""
+    target, store = _in_store(spark, path)
+    found = store.listStatus(target) if store.exists(target) else []
+    return sorted(f.getPath().getName() for f in found if f.isDirectory())
+
+
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder with all it holds. Only for folders made in this run."""
+    target, store = _in_store(spark, path)
+    store.delete(target, True)
 
 
 _temporary: list[str] = []

@@ -1,5 +1,6 @@
 """Full and incremental loads: rerun safety, read-back counts, stable ids."""
 
+import collections
 import datetime as dt
 import tempfile
 
@@ -8,8 +9,8 @@ from pyspark.sql import functions as F
 
 from lottoflow.plans import warehouse as wh
 from lottoflow.plans.reports import report_billing_by_year
-from lottoflow.plans.star import TABLES, Star
-from lottoflow.sources.feeds import read_feeds
+from lottoflow.plans.star import FACTS, TABLES, Star
+from lottoflow.sources.feeds import FEEDS, Feeds, read_feeds
 from tests.oracle import assert_same_rows, data_dir, spark_rows
 
 
@@ -35,16 +36,25 @@ def test_full_load_counts_and_rerun(spark, feeds):
     assert_same_rows(spark_rows(report_billing_by_year(stored)), spark_rows(report_billing_by_year(star)))
 
 
-def test_facts_are_clustered_by_customer_and_time(spark, feeds):
+def test_facts_are_clustered_by_customer_and_sorted_by_time(spark, feeds):
     target = tempfile.mkdtemp(prefix="wh-")
-    wh.full_load(spark, feeds, target, partitions=4)
-    logins = wh.read_table(spark, target, "logins")
-    per_file = logins.withColumn("f", F.input_file_name()).groupBy("f").agg(
-        F.min("customernumber").alias("lo"), F.max("customernumber").alias("hi")
-    ).orderBy("lo").collect()
-    assert len(per_file) >= 2
-    for a, b in zip(per_file, per_file[1:]):
-        assert a.hi <= b.lo
+    wh.full_load(spark, feeds, target, partitions=60)
+    for fact in FACTS:
+        rows = wh.current_load(spark, target).read(fact).select(
+            "period", F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row"), "customernumber", "timestamp"
+        ).collect()
+        files = collections.defaultdict(list)
+        for r in rows:
+            files[r.period, r.file].append((r.row, r.customernumber, r.timestamp))
+        spans = collections.defaultdict(list)
+        for (period, _), found in files.items():
+            order = [pair for _, *pair in sorted(found)]
+            assert order == sorted(order)
+            spans[period].append((order[0], order[-1]))
+        assert len(files) > len(spans) > 12
+        for found in spans.values():
+            found.sort()
+            assert all(a[1] <= b[0] for a, b in zip(found, found[1:]))
 
 
 def test_incremental_equals_full_and_keeps_ids(spark, feeds):
@@ -78,18 +88,77 @@ def test_incremental_equals_full_and_keeps_ids(spark, feeds):
 def test_stop_part_way_leaves_previous_load_visible(spark, feeds):
     target = tempfile.mkdtemp(prefix="wh-stop-")
     first = _counts(wh.full_load(spark, feeds, target))
-    published = wh.current_version(spark, target)
+    published = wh.current_load(spark, target).version
     # A load that stopped after two dimensions: written but never published.
-    partial = wh.new_version()
-    star = Star(feeds)
-    for t in ["customers", "websites"]:
-        wh.write_table(star.table(t), wh.table_path(target, t, partial), "errorifexists", False, 4)
-    assert wh.current_version(spark, target) == published
+    partial, star = wh.Load(spark, target, wh.new_version()), Star(feeds)
+    for t in ["websites", "products"]:
+        partial.write(t, star.table(t), 4)
+    assert wh.current_load(spark, target).version == published
     assert _counts(wh.row_counts(spark, target)) == first
     # The rerun publishes one complete load with the same rows.
-    rerun = _counts(wh.full_load(spark, feeds, target))
-    assert rerun == first
-    assert wh.current_version(spark, target) not in (published, partial)
+    assert _counts(wh.full_load(spark, feeds, target)) == first
+    assert wh.current_load(spark, target).version not in (published, partial.version)
+
+
+def _stored(spark, target):
+    """All stored rows, with names in place of ids."""
+    star = wh.read_star(spark, target)
+    sites = star.websites.select(F.col("id").alias("website_id"), F.col("name").alias("site"))
+    games = star.products.select(F.col("id").alias("product_id"), F.col("name").alias("game"))
+    named = lambda df: df.drop("id").join(sites, "website_id").drop("website_id")
+    tables = {t: star.table(t) for t in ("customers", "tickets", "times")}
+    tables |= {t: star.table(t).drop("id") for t in ("websites", "products")}
+    tables |= {t: named(star.table(t)) for t in ("registrations", "logins")}
+    tables["bookings"] = named(star.bookings).join(games, "product_id").drop("product_id")
+    return {t: collections.Counter(map(tuple, df.collect())) for t, df in tables.items()}
+
+
+def test_deliveries_in_any_order_equal_one_full_load(spark, feeds, tmp_path):
+    """Rows dealt over four deliveries, newest first, so that stored rows must be replaced."""
+    whole, daily = str(tmp_path / "whole"), str(tmp_path / "daily")
+    wh.full_load(spark, feeds, whole)
+    for turn in (3, 1, 0, 2):
+        part = feeds.map(lambda _, df: df.where(F.pmod(F.xxhash64(*df.columns[:3]), F.lit(4)) == turn))
+        wh.load_delivery(spark, part, daily)
+    assert _stored(spark, daily) == _stored(spark, whole)
+    sites = {r.name: r.id for r in wh.read_table(spark, daily, "websites").collect()}
+    assert sorted(sites.values()) == list(range(len(sites)))
+    # Once more: nothing changes, and no month of a fact is written again.
+    before = wh.current_load(spark, daily).folders
+    after = wh.load_delivery(spark, part, daily).folders
+    assert {t: after[t] for t in after if t != "products"} == {t: before[t] for t in after if t != "products"}
+    assert _stored(spark, daily) == _stored(spark, whole)
+
+
+def _feeds_of(spark, lottery):
+    empty = {name: spark.createDataFrame([], schema) for name, (_, schema) in FEEDS.items()}
+    rows = [(t, "s", c, "eur", cents, 0, game, "o", None, ticket, 0, "{}") for t, c, cents, game, ticket in lottery]
+    return Feeds(**(empty | {"lottery": spark.createDataFrame(rows, FEEDS["lottery"][1])}))
+
+
+def test_redelivered_ticket_moves_its_booking(spark, tmp_path):
+    """Made-up tickets: an earlier sale of a ticket replaces its booking in another month."""
+    day, target = 1_560_000_000, str(tmp_path)
+    wh.load_delivery(spark, _feeds_of(spark, [(day, 1, 100, "A", "t1"), (day, 2, 100, "A", "t2")]), target)
+    wh.load_delivery(spark, _feeds_of(spark, [(day - 40 * 86400, 3, 300, "B", "t1"), (day + 99, 2, 500, "B", "t2")]), target)
+    rows = wh.read_table(spark, target, "bookings").select("customernumber", "timestamp", "ticket_id", "amount").collect()
+    assert {(r[0], r[1], r[2], int(r[3])) for r in rows} == {(3, day - 40 * 86400, "t1", 3), (2, day, "t2", 1)}
+    # Appending only: the ticket is known, so its later sale is not booked again.
+    added = wh.append_new(spark, _feeds_of(spark, [(day + 5, 3, 100, "A", "t1"), (day, 4, 100, "A", "t3")]), target)
+    assert (added["bookings"], added["tickets"]) == (1, 1)
+
+
+def test_old_loads_go_only_on_request(spark, tmp_path):
+    target, loads = str(tmp_path), []
+    for n in range(1, 4):
+        tickets = [(1_560_000_000, c, 100, "A", f"t{c}") for c in range(n)]
+        wh.full_load(spark, _feeds_of(spark, tickets), target)
+        loads.append(wh.current_load(spark, target).version)
+    assert [load.version for load in wh.published_loads(spark, target)] == loads[::-1]
+    for keep, left in ((2, loads[:0:-1]), (0, loads[2:]), (0, loads[2:])):
+        assert [load.version for load in wh.remove_old_loads(spark, target, keep)] == left
+    assert [p.name for p in tmp_path.rglob("version=*") if loads[2] not in p.name] == []
+    assert wh.read_table(spark, target, "bookings").count() == 3
 
 
 def test_fresh_dirs_are_new_and_under_the_checkpoint_folder(spark):
@@ -105,7 +174,6 @@ def test_second_delivery_in_one_session_is_complete(spark, tmp_path):
     import pandas as pd
 
     from lottoflow import jobs
-    from lottoflow.sources.feeds import FEEDS
 
     for table, schema in (FEEDS[feed][:2] for feed in FEEDS):
         spark.createDataFrame([], schema).write.parquet(str(tmp_path / f"{table}.parquet"))
