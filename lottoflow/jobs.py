@@ -11,13 +11,15 @@ from __future__ import annotations
 import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from lottoflow.plans import analytics, quality, reports
+from lottoflow.plans import analytics, history, quality, reports
 from lottoflow.plans import warehouse as wh
 from lottoflow.plans.conform import conform_instant, conform_logins, conform_lottery, conform_registrations
+from lottoflow.plans.dimensions import site_names
 from lottoflow.plans.star import Star
-from lottoflow.session import fresh_dir, prepare, work_dir
-from lottoflow.sources.feeds import read_feed, read_feeds
+from lottoflow.session import fresh_dir, prepare, saved, work_dir
+from lottoflow.sources.feeds import FEEDS, feed_path, read_feed, read_feeds
 
 
 def _star(spark: SparkSession, base_dir: str) -> Star:
@@ -92,16 +94,43 @@ def fact_bookings(spark: SparkSession, base_dir: str) -> DataFrame:
     return _star(spark, base_dir).bookings
 
 
+def _warehouse_dir(spark: SparkSession, base_dir: str) -> str:
+    """The warehouse folder for the feeds as they are now: new, changed or added files give another."""
+    files = spark.read.format("binaryFile").load([feed_path(base_dir, feed) for feed in FEEDS])
+    marks = files.select(F.xxhash64("path", "modificationTime", "length").alias("mark"))
+    state = marks.agg(F.count("*"), F.bit_xor("mark")).first()
+    return work_dir(spark, "warehouse", _slot(base_dir), f"{state[0]}_{state[1] & 0xFFFFFFFFFFFFFFFF:x}")
+
+
+def _loaded(spark: SparkSession, base_dir: str) -> wh.Load:
+    """The published load of these feeds; they are loaded first if that hasn't been done yet."""
+    target = _warehouse_dir(spark, base_dir)
+    if not wh.published_loads(spark, target):
+        wh.full_load(spark, _feeds(spark, base_dir), target)
+    return wh.current_load(spark, target)
+
+
 def full_load(spark: SparkSession, base_dir: str) -> DataFrame:
     """Load the eight tables into the shared warehouse folder; rows per table."""
-    target = work_dir(spark, "warehouse", _slot(base_dir))
-    return wh.full_load(spark, _feeds(spark, base_dir), target)
+    feeds = _feeds(spark, base_dir)
+    return wh.full_load(spark, feeds, _warehouse_dir(spark, base_dir))
 
 
 def load_incremental(spark: SparkSession, base_dir: str) -> DataFrame:
     """Load rows before the cut-off, then add the rest incrementally; rows and added per table."""
-    target = work_dir(spark, "incremental", _slot(base_dir))
-    return wh.load_incremental(spark, _feeds(spark, base_dir), target)
+    return wh.load_incremental(spark, _feeds(spark, base_dir), fresh_dir(spark, "incremental", _slot(base_dir)))
+
+
+def warehouse_reports(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The six standing reports, read from the stored tables only."""
+    prepare(spark)
+    return reports.standing_reports(wh.stored_star(_loaded(spark, base_dir)))
+
+
+def customer_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every version of every customer's details with its period of validity."""
+    prepare(spark)
+    return history.customer_history(conform_registrations(read_feed(spark, base_dir, "registrations")))
 
 
 # ------------------------------------------------------------ quality
@@ -157,33 +186,39 @@ def preview_feed(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def quarantine_feeds(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Classify every raw row, write accepted rows and the quarantine table, read both back."""
-    classified = quality.quarantine_feeds(_feeds(spark, base_dir))
-    root = fresh_dir(spark, "quarantine", _slot(base_dir))
-    accepted, rejected = f"{root}/accepted", f"{root}/rejected"
-    quality.write_quarantine(classified, accepted, rejected)
-    from pyspark.sql import functions as F
-
-    # Known schemas: a side without rows has no files to infer one from.
-    acc = spark.read.schema("record string, accepted boolean, feed string").parquet(accepted).select(
-        "feed", "record", "accepted", F.array().cast("array<string>").alias("reasons")
-    )
-    rej = spark.read.schema("record string, accepted boolean, reasons array<string>, feed string").parquet(
-        rejected
-    ).select("feed", "record", "accepted", "reasons")
-    return acc.unionByName(rej)
+    """Classify every raw row, write accepted rows and the quarantine in one pass, read both back."""
+    found = quality.quarantine_feeds(_feeds(spark, base_dir))
+    return quality.write_quarantine(found, fresh_dir(spark, "quarantine", _slot(base_dir)))
 
 
-def audit_constraints(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Load the eight tables, then count rule violations on the stored tables.
+def rejections_by_site(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Which websites lose rows, and why."""
+    return quality.rejections_by_site(_feeds(spark, base_dir))
+
 
-    Auditing what was written (rather than re-deriving every table for each of the
-    30 rules) scans each stored table once per rule with column pruning.
-    """
-    target = work_dir(spark, "audit", _slot(base_dir))
-    wh.full_load(spark, _feeds(spark, base_dir), target)
-    stored = wh.read_star(spark, target)
-    return quality.audit_constraints({t: stored.table(t) for t in wh.TABLES})
+def repair_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Mend rejected rows, load those that became valid, and keep the others in quarantine."""
+    feeds = _feeds(spark, base_dir)
+    repaired = quality.repair_quarantine(feeds).map(lambda feed, df: saved(df, f"repaired_{feed}"))
+    root = fresh_dir(spark, "repairs", _slot(base_dir))
+    wh.full_load(spark, feeds, f"{root}/warehouse")
+    accepted = repaired.map(lambda _, df: df.where(F.size("reasons") == 0).drop("record", "reasons"))
+    wh.load_delivery(spark, accepted, f"{root}/warehouse")
+    found = quality.repaired_records(repaired)
+    found.where("NOT accepted").write.partitionBy("feed").parquet(f"{root}/quarantine")
+    return found
+
+
+def reconcile_purchases(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every delivered purchase row and euro per month as booked, repeated or rejected."""
+    return reports.reconcile_purchases(_star(spark, base_dir).typed)
+
+
+def audit_constraints(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Count rule violations on the published load of these feeds; writes nothing if there is one."""
+    prepare(spark)
+    load = _loaded(spark, base_dir)
+    return quality.audit_constraints({t: load.table(t) for t in wh.TABLES})
 
 
 # ------------------------------------------------------------ reports
@@ -402,7 +437,6 @@ def _stream_root(spark: SparkSession, name: str, base_dir: str) -> str:
 
 def stream_logins_by_site_hour(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stream the login feed into hourly per-site counts; final windows once the feed is closed."""
-    from lottoflow.sources.feeds import feed_path
     from lottoflow.streaming import feeds as sf
     from lottoflow.streaming import queries as sq
 
@@ -418,7 +452,6 @@ def stream_logins_by_site_hour(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def stream_instant_sales_by_site_day(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stream the instant-game feed into daily per-site lines and stakes."""
-    from lottoflow.sources.feeds import feed_path
     from lottoflow.streaming import feeds as sf
     from lottoflow.streaming import queries as sq
 
@@ -435,7 +468,6 @@ def stream_instant_sales_by_site_day(spark: SparkSession, base_dir: str) -> Data
 
 def stream_login_sessions(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stream the login feed into closed customer sessions."""
-    from lottoflow.sources.feeds import feed_path
     from lottoflow.streaming import feeds as sf
     from lottoflow.streaming import queries as sq
 
@@ -451,7 +483,6 @@ def stream_login_sessions(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def stream_active_customers_by_day(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stream the login feed into exact daily distinct customers."""
-    from lottoflow.sources.feeds import feed_path
     from lottoflow.streaming import feeds as sf
     from lottoflow.streaming import queries as sq
 
@@ -465,22 +496,37 @@ def stream_active_customers_by_day(spark: SparkSession, base_dir: str) -> DataFr
     )
 
 
+def _stored_names(spark: SparkSession, root: str, table: str, names: DataFrame, extra: list[str]) -> DataFrame:
+    """A name table of a stream: stored rows keep their ids, names that arrive later are numbered after them."""
+    path = f"{root}/{table}"
+    kind = ", ".join(["id long", "name string", *(f"{c} string" for c in extra)])
+    spark.createDataFrame([], kind).write.mode("append").parquet(path)
+    wh.new_named(names, spark.read.schema(kind).parquet(path), extra).write.mode("append").parquet(path)
+    return spark.read.schema(kind).parquet(path)
+
+
 def stream_fact_logins(spark: SparkSession, base_dir: str) -> DataFrame:
     """Append new logins to a login fact table as they arrive, exactly once."""
-    from lottoflow.plans.dimensions import site_names as build_names
-    from lottoflow.plans.warehouse import new_named
-    from lottoflow.sources.feeds import feed_path
     from lottoflow.streaming import feeds as sf
     from lottoflow.streaming import queries as sq
 
     prepare(spark)
     root = _stream_root(spark, "fact_logins", base_dir)
-    # Stored rows keep their website ids: names that arrive later are numbered after them.
-    websites_dir = f"{root}/websites"
-    spark.createDataFrame([], "id long, name string").write.mode("append").parquet(websites_dir)
-    names = build_names(_star(spark, base_dir).typed).where("name IS NOT NULL").distinct()
-    new_named(names, spark.read.parquet(websites_dir), []).write.mode("append").parquet(websites_dir)
-    websites = spark.read.parquet(websites_dir)
+    names = site_names(_star(spark, base_dir).typed).where("name IS NOT NULL").distinct()
+    websites = _stored_names(spark, root, "websites", names, [])
     stream = sq.fact_logins_stream(sf.raw_feed_stream(spark, feed_path(base_dir, "logins"), "logins"), websites)
     sq.run(stream, f"{root}/out", f"{root}/checkpoint")
     return spark.read.schema(stream.schema).parquet(f"{root}/out")
+
+
+def stream_bookings_fact(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Append new bookings of both purchase feeds to a booking fact table, each ticket once."""
+    from lottoflow.streaming import bookings as sb
+    from lottoflow.streaming import feeds as sf
+
+    star = _star(spark, base_dir)
+    root = _stream_root(spark, "fact_bookings", base_dir)
+    websites = _stored_names(spark, root, "websites", site_names(star.typed).where("name IS NOT NULL").distinct(), [])
+    products = _stored_names(spark, root, "products", star.products.select("name", "type"), ["type"])
+    lottery, instant = (sf.raw_feed_stream(spark, feed_path(base_dir, feed), feed) for feed in ("lottery", "instant"))
+    return sb.run_bookings(sb.first_seen_sales(lottery, instant), root, websites, products)

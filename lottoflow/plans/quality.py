@@ -9,15 +9,19 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lottoflow.functions import (
     EMAIL_PATTERN,
+    ascii_lower,
     glued_ticket_id,
     has_non_digit,
     is_negative_number_text,
+    money_text_to_decimal,
     only_digits,
+    text_to_customer_number,
+    text_to_datetime,
     valid_email,
 )
 from lottoflow.sources.feeds import Feeds
@@ -277,39 +281,120 @@ def quarantine_rules(email_pattern: str = EMAIL_PATTERN) -> dict[str, list[tuple
     }
 
 
-def quarantine_feeds(feeds: Feeds, epoch_unit: str = "s", email_pattern: str = EMAIL_PATTERN) -> DataFrame:
-    """Every raw row with its delivered record, whether it is accepted, and every failed rule.
-
-    One row per input row, repeats included: accepted plus rejected rows equal each
-    feed's rows. ``record`` joins the delivered values with ';' (NULL as empty text).
-    """
+def _typers(epoch_unit: str) -> dict:
     from lottoflow.plans import conform
 
-    typers = {
+    return {
         "logins": conform.conform_logins,
         "registrations": conform.conform_registrations,
         "lottery": lambda d, keep: conform.conform_lottery(d, epoch_unit, keep),
         "instant": conform.conform_instant,
     }
-    rules = quarantine_rules(email_pattern)
-    frames = []
+
+
+def classified(feeds: Feeds, epoch_unit: str = "s", email_pattern: str = EMAIL_PATTERN) -> dict[str, DataFrame]:
+    """Every raw row of each feed as delivered, with its failed rules in ``reasons``."""
+    rules, out = quarantine_rules(email_pattern), {}
     for feed, raw in feeds.items():
-        typed = typers[feed](raw.withColumn("__record", _record(raw)), keep=["__record"])
-        reasons = _reasons(rules[feed])
-        frames.append(
-            typed.select(F.lit(feed).alias("feed"), F.col("__record").alias("record"), reasons.alias("reasons"))
-            .select("feed", "record", (F.size("reasons") == 0).alias("accepted"), "reasons")
-        )
-    return _union(frames)
+        delivered = raw.withColumn("__raw", F.struct(*raw.columns))
+        typed = _typers(epoch_unit)[feed](delivered, keep=["__raw"])
+        out[feed] = typed.select("__raw.*", _reasons(rules[feed]).alias("reasons"))
+    return out
+
+
+def quarantine_feeds(feeds: Feeds, epoch_unit: str = "s", email_pattern: str = EMAIL_PATTERN) -> DataFrame:
+    """Every raw row with its delivered record, whether it is accepted, and every failed rule.
+
+    One row per input row, repeats included: accepted plus rejected rows equal each
+    feed's rows. ``record`` joins the delivered values with ';' (NULL as empty text).
+    """
+    return _union([
+        rows.select(F.lit(feed).alias("feed"), _record(rows.drop("reasons")).alias("record"),
+                    (F.size("reasons") == 0).alias("accepted"), "reasons")
+        for feed, rows in classified(feeds, epoch_unit, email_pattern).items()
+    ])
+
+
+def write_quarantine(rows: DataFrame, path: str) -> DataFrame:
+    """Write classified rows once, in folders ``accepted=true`` and ``accepted=false`` by feed; read them back.
+
+    The path must be new: existing data is never replaced.
+    """
+    rows.write.partitionBy("accepted", "feed").parquet(path)
+    kind = "record string, reasons array<string>, accepted boolean, feed string"
+    return rows.sparkSession.read.schema(kind).parquet(path).select("feed", "record", "accepted", "reasons")
 
 
-def write_quarantine(classified: DataFrame, accepted_path: str, rejected_path: str) -> None:
-    """Write accepted rows and the quarantine table (rejected rows with reasons), by feed.
+def rejections_by_site(feeds: Feeds) -> DataFrame:
+    """Rejected rows per feed, site as delivered and reason, with the site's share and the whole feed's.
 
-    Both paths must be new: existing data is never replaced.
+    One scan per feed: rows are counted per site and set of reasons, and all else follows
+    from these counts. A row with several reasons counts under each.
     """
-    classified.where("accepted").drop("reasons").write.partitionBy("feed").parquet(accepted_path)
-    classified.where("NOT accepted").write.partitionBy("feed").parquet(rejected_path)
+    sets = _union([
+        rows.groupBy(F.col(SITE_COLUMN[feed]).alias("site"), "reasons").agg(F.count(F.lit(1)).alias("n"))
+        .select(F.lit(feed).alias("feed"), "site", "reasons", "n")
+        for feed, rows in classified(feeds).items()
+    ])
+    counted = sets.select("feed", "site", "n", F.explode(F.concat("reasons", F.array(F.lit("")))).alias("reason"))
+    counted = counted.groupBy("feed", "site", "reason").agg(F.sum("n").alias("n"))  # reason '' counts all rows
+    site, feed = Window.partitionBy("feed", "site"), Window.partitionBy("feed")
+    whole = F.when(F.col("reason") == "", F.col("n"))
+    shares = counted.select(
+        "feed", "site", "reason", F.col("n").alias("rejected"), F.max(whole).over(site).alias("n_rows"),
+        (F.sum("n").over(Window.partitionBy("feed", "reason")) / F.sum(whole).over(feed)).alias("feed_share"),
+    )
+    return shares.where("reason != ''").select(
+        "feed", "site", "reason", "n_rows", "rejected", (F.col("rejected") / F.col("n_rows")).alias("share"), "feed_share"
+    )
+
+
+def _mended_time(text: Column) -> Column:
+    dashes = F.translate(F.trim(text), "/", "-")
+    return F.regexp_replace(F.regexp_replace(dashes, r"^([0-9-]+)T", "$1 "), r"Z$", "")
+
+
+# Text columns that can be mended: how, and what makes a value valid.
+def _repairs(email_pattern: str) -> dict[str, dict[str, tuple]]:
+    time = (_mended_time, lambda c: text_to_datetime(c).isNotNull())
+    money = (lambda c: F.translate(F.trim(c), ",", "."), lambda c: money_text_to_decimal(c).isNotNull())
+    return {
+        "logins": {"timestamp": time, "customernumber": (F.trim, lambda c: text_to_customer_number(c).isNotNull())},
+        "registrations": {
+            "timestamp": time, "customeremail": (lambda c: ascii_lower(F.trim(c)), lambda c: valid_email(c, email_pattern)),
+        },
+        "lottery": {},
+        "instant": {"timestamp": time, "priceineur": money, "feeineur": money, "winningsineur": money},
+    }
+
+
+def repair_feeds(feeds: Feeds, email_pattern: str = EMAIL_PATTERN) -> Feeds:
+    """The feeds with faults of notation mended; a change stays only if it makes an invalid value valid."""
+    def mended(feed: str, df: DataFrame) -> DataFrame:
+        fixed = {}
+        for column, (mend, valid) in _repairs(email_pattern)[feed].items():
+            value = F.col(column)
+            fixed[column] = F.when(~F.coalesce(valid(value), F.lit(False)) & valid(mend(value)), mend(value)).otherwise(value)
+        return df.withColumns(fixed) if fixed else df
+
+    return feeds.map(mended)
+
+
+def repair_quarantine(feeds: Feeds, email_pattern: str = EMAIL_PATTERN) -> Feeds:
+    """The rejected rows of each feed, mended: ``record`` as delivered, ``reasons`` that are left, and all columns."""
+    found = Feeds(**classified(feeds, email_pattern=email_pattern))
+    refused = found.map(lambda _, df: df.where(F.size("reasons") > 0).drop("reasons"))
+    named = refused.map(lambda _, df: df.withColumn("record", _record(df)))
+    return Feeds(**classified(repair_feeds(named, email_pattern), email_pattern=email_pattern))
+
+
+def repaired_records(repaired: Feeds) -> DataFrame:
+    """Mended rows of all feeds in one list: the record as delivered and as mended, and what is still wrong."""
+    return _union([
+        df.select(F.lit(feed).alias("feed"), "record", _record(df.drop("record", "reasons")).alias("repaired"),
+                  (F.size("reasons") == 0).alias("accepted"), "reasons")
+        for feed, df in repaired.items()
+    ])
 
 
 # Declared foreign keys of the facts: (column, parent table, parent key).

@@ -260,3 +260,14 @@ WITH s AS (
 SELECT feed, site, canonical, rows FROM c
 WHERE canonical IN (SELECT canonical FROM c GROUP BY canonical HAVING count(DISTINCT site) > 1)
 """
+
+REJECTIONS_BY_SITE = "WITH classified AS (" + " UNION ALL ".join(
+    f"SELECT '{feed}' AS feed, t.site, {_reasons(rules)} AS reasons FROM ({_typed_sql(feed)}) t"
+    for feed, rules in _RULES.items()
+) + """), failed AS (
+  SELECT feed, site, reason, count(*) AS n FROM (SELECT feed, site, unnest(reasons) AS reason FROM classified) GROUP BY ALL
+), sites AS (SELECT feed, site, count(*) AS n FROM classified GROUP BY ALL)
+SELECT f.feed, f.site, f.reason, s.n AS n_rows, f.n AS rejected, f.n / s.n AS share,
+  CAST(sum(f.n) OVER (PARTITION BY f.feed, f.reason) AS DOUBLE) / (SELECT sum(n) FROM sites a WHERE a.feed = f.feed) AS feed_share
+FROM failed f JOIN sites s ON f.feed = s.feed AND f.site IS NOT DISTINCT FROM s.site
+"""

@@ -9,11 +9,14 @@ name. The calendar filter is a range test on the fact's own second (see
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lottoflow.functions import WEEKDAYS, calendar_parts, in_calendar, year_month_label
+from lottoflow.functions import WEEKDAYS, calendar_parts, in_calendar, seconds_to_datetime, year_month_label
+from lottoflow.plans.facts import bookings_of, first_sales
+from lottoflow.sources.feeds import Feeds
 
 TOTAL = "decimal(38,2)"
 DEFAULT_LOGIN_SITES = ["websiteA", "websiteB", "websiteC", "websiteD"]
@@ -196,3 +199,76 @@ def pivot_registrations_by_weekday(star, sites: Sequence[str] = DEFAULT_REGISTRA
     full = days.join(pivoted, "weekday", "left")
     out = _fill_pivot(full, sites).orderBy("day_index")
     return out.select("weekday", *[F.col(f"`{s}`").cast("long").alias(s) for s in sites])
+
+
+def standing_reports(star) -> DataFrame:
+    """Six reports in one list: ``report, name, period, value``.
+
+    ``name`` is the website or product type, '*' where a report has none; ``period`` is the
+    report's year, month or weekday as text.
+    """
+    def listed(report: str, rows: DataFrame, name: str | None, period: str, value: str) -> DataFrame:
+        return rows.select(
+            F.lit(report).alias("report"), (F.col(name) if name else F.lit("*")).alias("name"),
+            F.col(period).cast("string").alias("period"), F.col(value).cast("decimal(38,2)").alias("value"),
+        )
+
+    frames = [
+        listed("report_billing_by_year", report_billing_by_year(star), None, "year", "total_bill"),
+        listed("report_billing_by_month", report_billing_by_month(star), None, "year_month", "total_bill"),
+        listed("report_items_by_type_month", report_items_by_type_month(star), "type", "month", "items_sold"),
+        listed("report_logins_by_site_month", report_logins_by_site_month(star), "name", "year_month", "num_access"),
+        listed("report_registrations_by_site_weekday", report_registrations_by_site_weekday(star), "name", "weekday",
+               "num_registrations"),
+        listed("report_billing_monthly_diff", report_billing_monthly_diff(star), None, "year_month", "monthly_diff"),
+    ]
+    out = frames[0]
+    for frame in frames[1:]:
+        out = out.unionByName(frame)
+    return out
+
+
+def booking_details(star) -> DataFrame:
+    """Every booking with the names, e-mail and ticket fee behind its ids."""
+    sites = star.websites.select(F.col("id").alias("website_id"), F.col("name").alias("site"))
+    games = star.products.select(F.col("id").alias("product_id"), F.col("name").alias("product"), "type")
+    customers = star.customers.select(F.col("id").alias("customernumber"), "email")
+    tickets = star.tickets.select(F.col("id").alias("ticket_id"), "fee")
+    rows = star.bookings.join(sites, "website_id").join(games, "product_id")
+    return rows.join(customers, "customernumber", "left").join(tickets, "ticket_id", "left").select(
+        "customernumber", "site", "timestamp", "ticket_id", "product", "type", "currency", "amount", "email", "fee"
+    )
+
+
+def reconcile_purchases(typed: Feeds) -> DataFrame:
+    """Delivered purchase rows and euros per feed, month and outcome: booked, repeated or rejected.
+
+    The sale behind a booking keeps its own month and amount, so what a month's valid rows
+    hold beyond its bookings was repeated. Rows are counted where they lie; only one row per
+    ticket is ever moved.
+    """
+    def valid_rows(feed: str, df: DataFrame, amount: str, needed: list[str]) -> DataFrame:
+        valid = reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in ["customernumber", "site", "timestamp", *needed]])
+        return df.select(F.lit(feed).alias("feed"), "timestamp", F.col(amount).alias("amount"), valid.alias("valid"))
+
+    delivered = valid_rows("lottery", typed.lottery, "amountineur", ["ticketid", "game"]).unionByName(
+        valid_rows("instant", typed.instant, "priceineur", ["ticketexternalid", "aggregationkey", "gamename"])
+    )
+    booked = bookings_of(first_sales(typed.lottery, typed.instant)).select("feed", "timestamp", "amount", F.lit(None).cast("boolean").alias("valid"))
+    time = seconds_to_datetime("timestamp")
+    amount = lambda of: F.coalesce(F.sum(F.when(of, F.col("amount"))), F.lit(0)).cast("decimal(38,2)")
+    good, bad, made = F.col("valid"), ~F.col("valid"), F.col("valid").isNull()
+    months = delivered.unionByName(booked).groupBy("feed", year_month_label(F.year(time), F.month(time)).alias("year_month")).agg(
+        *[f.alias(n) for f, n in ((F.count_if(good), "good"), (F.count_if(bad), "bad"), (F.count_if(made), "made"))],
+        amount(good).alias("good_sum"), amount(bad).alias("bad_sum"), amount(made).alias("made_sum"),
+    )
+    outcome = lambda name, n, total: F.struct(
+        F.lit(name).alias("outcome"), n.alias("n_rows"), total.cast("decimal(38,2)").alias("amount")
+    )
+    c = F.col
+    outcomes = F.array(
+        outcome("booked", c("made"), c("made_sum")),
+        outcome("repeated", c("good") - c("made"), c("good_sum") - c("made_sum")),
+        outcome("rejected", c("bad"), c("bad_sum")),
+    )
+    return months.select("feed", "year_month", F.inline(outcomes)).where("n_rows > 0")

@@ -99,3 +99,31 @@ BILLING_BY_CURRENCY_MONTH = star_sql("""
 SELECT currency, year, month, count(*) AS bookings, CAST(sum(amount) AS DECIMAL(38,2)) AS total_amount
 FROM kept_bookings GROUP BY currency, year, month
 """)
+
+RECONCILE_PURCHASES = star_sql("""
+, delivered AS (
+  SELECT 'lottery' AS feed, timestamp, amountineur AS amount, ticketid IS NOT NULL AND customernumber IS NOT NULL
+    AND site IS NOT NULL AND game IS NOT NULL AND timestamp IS NOT NULL AS valid FROM lottery_t
+  UNION ALL
+  SELECT 'instant', timestamp, priceineur, ticketexternalid IS NOT NULL AND aggregationkey IS NOT NULL
+    AND customernumber IS NOT NULL AND site IS NOT NULL AND gamename IS NOT NULL AND timestamp IS NOT NULL FROM instant_t
+), tagged AS (
+  SELECT 'lottery' AS feed, * FROM lottery_b UNION ALL SELECT 'instant', * FROM instant_b
+), booked AS (
+  SELECT * FROM tagged QUALIFY row_number() OVER (PARTITION BY customernumber, site, timestamp, ticket_id
+    ORDER BY game NULLS LAST, currency NULLS LAST, amount NULLS LAST, feed) = 1
+), parts AS (
+  SELECT feed, timestamp, 'booked' AS outcome, 1 AS n, amount FROM booked
+  UNION ALL SELECT feed, timestamp, 'repeated', -1, -amount FROM booked
+  UNION ALL SELECT feed, timestamp, CASE WHEN valid THEN 'repeated' ELSE 'rejected' END, 1, amount FROM delivered
+)
+SELECT feed, year(make_timestamp(timestamp * 1000000)) || '-' || month(make_timestamp(timestamp * 1000000)) AS year_month,
+  outcome, CAST(sum(n) AS BIGINT) AS n_rows, CAST(coalesce(sum(amount), 0) AS DECIMAL(38,2)) AS amount
+FROM parts GROUP BY ALL HAVING sum(n) > 0
+""")
+
+BOOKING_DETAILS = star_sql("""
+SELECT b.customernumber, w.name AS site, b.timestamp, b.ticket_id, p.name AS product, p.type, b.currency, b.amount, c.email, t.fee
+FROM bookings_f b JOIN websites w ON b.website_id = w.id JOIN products p ON b.product_id = p.id
+LEFT JOIN customers c ON b.customernumber = c.id LEFT JOIN tickets t ON b.ticket_id = t.id
+""")

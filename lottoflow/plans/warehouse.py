@@ -283,7 +283,7 @@ def new_named(candidates: DataFrame, stored: DataFrame, extra: list[str]) -> Dat
     return dense_ids(fresh, "name", "id", start=start).select("id", "name", *extra)
 
 
-def _periods(rows: DataFrame) -> list[int]:
+def periods(rows: DataFrame) -> list[int]:
     """The distinct periods of ``rows``: at most one per month, so they may come to the driver."""
     return [r[0] for r in rows.select(period_of(rows).alias("period")).distinct().collect()]
 
@@ -308,7 +308,7 @@ def _merge_chosen(load: Load, old: Load, table: str, rows: DataFrame, keys: list
         added = rows.join(held.select(*keys), keys, "left_anti")
     added = saved(added, f"added_{table}")
     displaced = saved(held.join(added.select(*keys), keys, "left_semi"), f"displaced_{table}")
-    touched = _periods(displaced)
+    touched = periods(displaced)
     staying = old.read(table, touched).select(*columns).join(added.select(*keys), keys, "left_anti")
     load.write(table, added.unionByName(staying), parts, touched)
     return added, displaced
@@ -365,15 +365,15 @@ def load_delivery(
 
     def events(table: str, keys: list[str]) -> None:
         rows = saved(linked.table(table), f"delivered_{table}")
-        load.write(table, rows.join(old.read(table, _periods(rows)).select(*keys), keys, "left_anti"), parts)
+        load.write(table, rows.join(old.read(table, periods(rows)).select(*keys), keys, "left_anti"), parts)
 
     # Bookings follow from the sales of the same second. A month is built anew where a sale
     # left it, or where a new sale meets a stored one that would make the same booking.
     def bookings() -> None:
         (added, displaced), key = merged["sales"], facts.NAMED_BOOKING_KEY
-        meeting = added.join(old.read("sales", _periods(added)).select(*key), key, "left_semi")
+        meeting = added.join(old.read("sales", periods(added)).select(*key), key, "left_semi")
         if replace:
-            anew = sorted({*_periods(displaced), *_periods(meeting)})
+            anew = sorted({*periods(displaced), *periods(meeting)})
             rows = added.where(~period_of(added).isin(anew)).unionByName(load.read("sales", anew).drop("period"))
         else:
             anew, rows = [], added.join(meeting.select(*key), key, "left_anti")
