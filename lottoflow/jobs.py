@@ -13,7 +13,7 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lottoflow.plans import analytics, history, quality, reports
+from lottoflow.plans import analytics, history, quality, recommend, reports
 from lottoflow.plans import warehouse as wh
 from lottoflow.plans.conform import conform_instant, conform_logins, conform_lottery, conform_registrations
 from lottoflow.plans.dimensions import site_names
@@ -424,6 +424,12 @@ def rfm_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     return analytics.rfm_scores(_star(spark, base_dir))
 
 
+def recommend_products(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Three games for every buying customer, learned from customers with the same favourite."""
+    star = _star(spark, base_dir)
+    return recommend.recommend_products(star.bookings, star.products)
+
+
 # ------------------------------------------------------------ streams
 
 
@@ -446,7 +452,7 @@ def stream_logins_by_site_hour(spark: SparkSession, base_dir: str) -> DataFrame:
         spark,
         lambda control: sq.logins_by_site_hour(sf.raw_feed_stream(spark, src, "logins"), control),
         _stream_root(spark, "logins_by_site_hour", base_dir),
-        ["site", "window_start"],
+        sq.OPEN_WINDOWS["logins_by_site_hour"],
     )
 
 
@@ -462,7 +468,7 @@ def stream_instant_sales_by_site_day(spark: SparkSession, base_dir: str) -> Data
         # One file at a time: of a repeated ticket line, the first delivered one counts.
         lambda control: sq.instant_sales_by_site_day(sf.raw_feed_stream(spark, src, "instant", 1), control),
         _stream_root(spark, "instant_sales_by_site_day", base_dir),
-        ["site", "day"],
+        sq.OPEN_WINDOWS["instant_sales_by_site_day"],
     )
 
 
@@ -477,7 +483,7 @@ def stream_login_sessions(spark: SparkSession, base_dir: str) -> DataFrame:
         spark,
         lambda control: sq.login_sessions_stream(sf.raw_feed_stream(spark, src, "logins"), control),
         _stream_root(spark, "login_sessions", base_dir),
-        ["customernumber", "session_start"],
+        sq.OPEN_WINDOWS["login_sessions"],
     )
 
 
@@ -492,7 +498,7 @@ def stream_active_customers_by_day(spark: SparkSession, base_dir: str) -> DataFr
         spark,
         lambda control: sq.active_customers_by_day_stream(sf.raw_feed_stream(spark, src, "logins"), control),
         _stream_root(spark, "active_customers_by_day", base_dir),
-        ["day"],
+        sq.OPEN_WINDOWS["active_customers_by_day"],
     )
 
 

@@ -10,10 +10,11 @@ Files are read in parallel and, without ``multiline``, split into blocks.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from lottoflow.session import fresh_dir
 from lottoflow.sources.feeds import FEEDS, Feeds, conform_to_schema
 
 CORRUPT = "_corrupt_record"
@@ -24,20 +25,17 @@ def text_schema(feed: str) -> StructType:
     return StructType([StructField(f.name, StringType()) for f in FEEDS[feed][1].fields])
 
 
-def read_csv_feed(spark: SparkSession, path: str, feed: str, multiline: bool = False) -> DataFrame:
-    """Read one feed's text files; adds ``_ragged`` for lines whose field count is wrong.
-
-    Set ``multiline`` when quoted values may contain line breaks (files are then read
-    whole, one task per file).
-    """
+def _read(spark: SparkSession, path: str, feed: str, multiline: bool) -> DataFrame:
+    """The declared columns as text; ``_corrupt_record`` holds the whole record where the field count is wrong."""
     schema = StructType(text_schema(feed).fields + [StructField(CORRUPT, StringType())])
-    df = (
+    return (
         spark.read.schema(schema)
         .option("header", True)
         .option("sep", ";")
         .option("quote", '"')
         .option("escape", '"')
         .option("enforceSchema", False)
+        .option("columnPruning", False)  # else fields are only counted if all columns are read
         .option("mode", "PERMISSIVE")
         .option("columnNameOfCorruptRecord", CORRUPT)
         .option("multiLine", multiline)
@@ -45,18 +43,76 @@ def read_csv_feed(spark: SparkSession, path: str, feed: str, multiline: bool = F
         .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
-    return df.withColumn("_ragged", F.col(CORRUPT).isNotNull()).drop(CORRUPT)
 
 
-def read_csv_feeds(spark: SparkSession, base_dir: str, multiline: bool = False) -> Feeds:
+def read_csv_feed(spark: SparkSession, path: str, feed: str, multiline: bool = False) -> DataFrame:
+    """Read one feed's text files; adds ``_ragged`` for lines whose field count is wrong.
+
+    Set ``multiline`` when quoted values may contain line breaks (files are then read
+    whole, one task per file).
+    """
+    return _read(spark, path, feed, multiline).withColumn("_ragged", F.col(CORRUPT).isNotNull()).drop(CORRUPT)
+
+
+def record_fields(record: Column) -> Column:
+    """The fields of one delivered record, however many there are, with quoting undone."""
+    text = F.concat(F.lit(";"), F.regexp_replace(record, r"\r?\n\z", ""))
+    quoted = r'"[^"]*+(?:""[^"]*+)*+"'
+    found = F.regexp_extract_all(text, F.lit(f";((?:{quoted})?[^;]*+)"), F.lit(1))
+    bare = lambda f: F.replace(F.substr(f, F.lit(2), F.length(f) - 2), F.lit('""'), F.lit('"'))
+    return F.transform(found, lambda f: F.when(f.rlike(rf"^{quoted}\z"), bare(f)).otherwise(f))
+
+
+def read_csv_records(spark: SparkSession, path: str, feed: str, multiline: bool = False) -> DataFrame:
+    """Every delivered record of a feed, whole and damaged ones alike.
+
+    Adds to the declared columns ``record`` (the fields found, joined by ';'), ``fields``
+    (their number) and ``accepted`` (whether that is the header's). Declared columns of a
+    damaged record hold what stands in their places.
+    """
+    names = text_schema(feed).names
+    whole = F.concat_ws(";", *[F.coalesce(F.col(c), F.lit("")) for c in names])
+    rows = _read(spark, path, feed, multiline).withColumn("_found", F.when(F.col(CORRUPT).isNotNull(), record_fields(F.col(CORRUPT))))
+    return rows.select(
+        *names,
+        F.when(F.col("_found").isNull(), whole).otherwise(F.array_join("_found", ";")).alias("record"),
+        F.coalesce(F.when(F.col("_found").isNotNull(), F.size("_found")), F.lit(len(names))).cast("long").alias("fields"),
+        F.col("_found").isNull().alias("accepted"),
+    )
+
+
+def feed_folder(base_dir: str, feed: str) -> str:
+    """The folder that a feed's text files are delivered in."""
+    return f"{base_dir.rstrip('/')}/{FEEDS[feed][0]}"
+
+
+def quarantine_ragged(spark: SparkSession, base_dir: str, quarantine: str, multiline: bool = False) -> DataFrame:
+    """Write the damaged records of all four feeds to ``quarantine``, a new folder; returns every record.
+
+    The quarantine has ``record``, ``fields`` and ``reasons`` (always 'ragged') by feed.
+    """
+    out = None
+    for feed in FEEDS:
+        records = read_csv_records(spark, feed_folder(base_dir, feed), feed, multiline)
+        listed = records.select(F.lit(feed).alias("feed"), "record", "fields", "accepted")
+        out = listed if out is None else out.unionByName(listed)
+    damaged = out.where("NOT accepted").select("feed", "record", "fields", F.array(F.lit("ragged")).alias("reasons"))
+    damaged.write.partitionBy("feed").parquet(quarantine)
+    return out
+
+
+def read_csv_feeds(spark: SparkSession, base_dir: str, multiline: bool = False, quarantine: str | None = None) -> Feeds:
     """The four feeds delivered as text files in folders named after their tables.
 
-    Values get their declared types (text that does not fit becomes NULL). Ragged lines
-    are left out here; ``read_csv_feed`` keeps and flags them for quarantine.
+    Values get their declared types (text that does not fit becomes NULL). Damaged records
+    are not part of the feeds: they go to ``quarantine``, by default a new folder
+    ``ragged_lines`` in the shared one.
     """
+    quarantine_ragged(spark, base_dir, quarantine or fresh_dir(spark, "ragged_lines"), multiline)
+
     def one(feed: str) -> DataFrame:
         table, schema = FEEDS[feed]
-        raw = read_csv_feed(spark, f"{base_dir.rstrip('/')}/{table}", feed, multiline)
+        raw = read_csv_feed(spark, feed_folder(base_dir, feed), feed, multiline)
         return conform_to_schema(raw.where(~F.col("_ragged")).drop("_ragged"), schema, table)
 
     return Feeds(**{feed: one(feed) for feed in FEEDS})

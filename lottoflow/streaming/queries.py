@@ -13,18 +13,17 @@ restart neither loses nor repeats rows:
 from __future__ import annotations
 
 import datetime as dt
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lottoflow.functions import natural_key_id
 from lottoflow.plans.conform import conform_instant, conform_logins
+from lottoflow.session import saved, subfolders
 from lottoflow.streaming.feeds import (
     DAY_LATENESS,
     DEFAULT_AS_OF,
     DEFAULT_LATENESS,
-    close_feed,
     ensure_control_dir,
     with_control,
 )
@@ -169,20 +168,28 @@ def run(df: DataFrame, sink_dir: str, checkpoint_dir: str, query_name: str | Non
         raise q.exception()
 
 
-def run_and_close(
-    spark: SparkSession,
-    build,
-    root: str,
-    keys: list[str],
-    as_of: dt.datetime = DEFAULT_AS_OF,
-    close: bool = True,
-) -> DataFrame:
-    """Run a windowed stream to the end of its input; with ``close``, add its open windows.
-
-    ``build(control_df)`` returns the streaming DataFrame; ``keys`` name one window. Output
-    and checkpoint live under ``root`` and stay open: a later run takes up new deliveries.
-    Windows that can still change are not committed. They come from a second pass over the
-    feed in a folder of its own, where the feed is declared complete.
+# How the windows that a stream still holds in its state read as rows of its result.
+OPEN_WINDOWS = {
+    "logins_by_site_hour": ["key.site", "key.window.start AS window_start", "value.count AS logins"],
+    "instant_sales_by_site_day": [
+        "key.site", "to_date(key.window.start) AS day", "value.count AS lines",
+        "CAST(coalesce(value.sum, 0) AS decimal(38,2)) AS stakes",
+    ],
+    "login_sessions": [
+        "value.customernumber", "value.min AS session_start", "value.max AS session_end", "value.count AS n_logins",
+    ],
+    "active_customers_by_day": ["to_date(key.window.start) AS day", "value.count AS active_customers"],
+}
+
+
+def run_and_close(spark: SparkSession, build, root: str, open_windows: list[str], close: bool = True) -> DataFrame:
+    """Run a windowed stream to the end of its input; with ``close``, add the windows that are still open.
+
+    ``build(control_df)`` returns the streaming DataFrame; ``open_windows`` are expressions
+    over its state (see ``OPEN_WINDOWS``). Output and checkpoint live under ``root`` and stay
+    open: a later run takes up new deliveries. Windows that can still change are not
+    committed. They are read from the checkpointed state, so each row counts either there or
+    in a committed window, and no part of the feed is read again.
     """
     from lottoflow.streaming.feeds import control_stream
 
@@ -193,13 +200,8 @@ def run_and_close(
     run(stream, sink_dir, ckpt)
     # Read with the stream's schema: an output that holds no rows yet has no files to infer it from.
     committed = spark.read.schema(schema).parquet(sink_dir)
-    if not close:
+    if not close or "state" not in subfolders(spark, ckpt):
         return committed
-    aside = f"{root}/open/{uuid.uuid4().hex}"
-    ensure_control_dir(spark, f"{aside}/control")
-    for turn in range(2):
-        if turn:
-            close_feed(spark, f"{aside}/control", as_of)
-        run(build(control_stream(spark, f"{aside}/control")), f"{aside}/out", f"{aside}/checkpoint")
-    still_open = spark.read.schema(schema).parquet(f"{aside}/out").join(committed.select(*keys), keys, "left_anti")
-    return committed.unionByName(still_open)
+    state = spark.read.format("statestore").option("operatorId", 0).load(ckpt)
+    # Written down at once: the state moves on with the next run.
+    return committed.unionByName(saved(state.selectExpr(*open_windows), "open_windows"))

@@ -12,6 +12,9 @@ from lottoflow.operators.sessions import sessionize
 from lottoflow.plans.conform import conform_instant, conform_logins
 from lottoflow.sources.feeds import LOGINS_SCHEMA, read_feed
 from lottoflow.streaming import feeds as sf
+from lottoflow.plans import warehouse as wh
+from lottoflow.sources.feeds import FEEDS
+from lottoflow.streaming import bookings as sb
 from lottoflow.streaming import queries as sq
 from tests.oracle import assert_same_rows, data_dir, spark_rows
 
@@ -122,9 +125,9 @@ def test_restart_counts_once_and_drops_only_very_late(spark):
         return sq.logins_by_site_hour(raw, control)
 
     work = os.path.join(root, "work")
-    sq.run_and_close(spark, build, work, ["site", "window_start"], close=False)
+    sq.run_and_close(spark, build, work, sq.OPEN_WINDOWS["logins_by_site_hour"], close=False)
     _write_batch(spark, landing, "b2", batch2)
-    out = sq.run_and_close(spark, build, work, ["site", "window_start"])
+    out = sq.run_and_close(spark, build, work, sq.OPEN_WINDOWS["logins_by_site_hour"])
     got = {(r.site, r.window_start.strftime("%d %H")): r.logins for r in out.collect()}
     assert got[("websiteA", "20 10")] == 1
     assert got[("websiteB", "20 11")] == 1
@@ -133,7 +136,7 @@ def test_restart_counts_once_and_drops_only_very_late(spark):
     assert ("websiteA", "08 09") not in got or got[("websiteA", "08 09")] == 1
     assert sum(got.values()) in (4, 5)
     # A rerun with nothing new changes nothing.
-    again = sq.run_and_close(spark, build, work, ["site", "window_start"])
+    again = sq.run_and_close(spark, build, work, sq.OPEN_WINDOWS["logins_by_site_hour"])
     assert sorted(spark_rows(again)) == sorted(spark_rows(out))
 
 
@@ -141,7 +144,7 @@ def test_exact_path_glob_matches_only_that_path():
     assert sf.exact_path_glob("/a/b/customer_logins.parquet") == "/a/b/customer_logins.parque[t]"
 
 
-def _two_deliveries(spark, schema, batch1, batch2, build, keys=None, fact=False):
+def _two_deliveries(spark, schema, batch1, batch2, build, windows=None, fact=False):
     root = tempfile.mkdtemp(prefix="stream-two-")
     landing = os.path.join(root, "landing")
 
@@ -158,9 +161,9 @@ def _two_deliveries(spark, schema, batch1, batch2, build, keys=None, fact=False)
         write("b2", batch2)
         sq.run(build(source()), f"{work}/out", f"{work}/ck")
         return spark.read.parquet(f"{work}/out")
-    sq.run_and_close(spark, lambda c: build(source(), c), work, keys)
+    sq.run_and_close(spark, lambda c: build(source(), c), work, sq.OPEN_WINDOWS[windows])
     write("b2", batch2)
-    return sq.run_and_close(spark, lambda c: build(source(), c), work, keys)
+    return sq.run_and_close(spark, lambda c: build(source(), c), work, sq.OPEN_WINDOWS[windows])
 
 
 def test_fact_logins_stream_writes_each_key_once(spark):
@@ -181,7 +184,7 @@ def test_instant_line_repeated_in_later_delivery_counts_once(spark):
 
     b1 = [line(20, "T1", "1", "2.00"), line(20, "T1", "2", "1.00")]
     b2 = [line(20, "T1", "1", "9.00"), line(21, "T2", "1", "1,00")]
-    out = _two_deliveries(spark, INSTANT_SCHEMA, b1, b2, sq.instant_sales_by_site_day, ["site", "day"])
+    out = _two_deliveries(spark, INSTANT_SCHEMA, b1, b2, sq.instant_sales_by_site_day, "instant_sales_by_site_day")
     got = {(r.site, str(r.day)): (r.lines, str(r.stakes)) for r in out.collect()}
     assert got == {("websiteA", "2019-03-20"): (2, "3.00"), ("websiteA", "2019-03-21"): (1, "0.00")}
 
@@ -189,7 +192,7 @@ def test_instant_line_repeated_in_later_delivery_counts_once(spark):
 def test_session_spanning_two_deliveries_is_one_session(spark):
     b1 = [_rows(20, 10, "websiteA", "1", minute=0), _rows(20, 12, "websiteA", "1", minute=0)]
     b2 = [_rows(20, 10, "websiteB", "1", minute=20), _rows(20, 10, "websiteA", "1", minute=0)]
-    out = _two_deliveries(spark, LOGINS_SCHEMA, b1, b2, sq.login_sessions_stream, ["customernumber", "session_start"])
+    out = _two_deliveries(spark, LOGINS_SCHEMA, b1, b2, sq.login_sessions_stream, "login_sessions")
     got = sorted((r.session_start, r.session_end, r.n_logins) for r in out.collect())
     t0 = int(dt.datetime(2019, 3, 20, 10, tzinfo=dt.timezone.utc).timestamp())
     assert got == [(t0, t0 + 1200, 2), (t0 + 7200, t0 + 7200, 1)]
@@ -198,21 +201,21 @@ def test_session_spanning_two_deliveries_is_one_session(spark):
 def test_active_customers_across_deliveries(spark):
     b1 = [_rows(20, 10, "websiteA", "1"), _rows(20, 11, None, "2")]
     b2 = [_rows(20, 23, "websiteB", "1"), _rows(21, 1, "websiteA", "1"), ("n/a", "websiteA", "5")]
-    out = _two_deliveries(spark, LOGINS_SCHEMA, b1, b2, sq.active_customers_by_day_stream, ["day"])
+    out = _two_deliveries(spark, LOGINS_SCHEMA, b1, b2, sq.active_customers_by_day_stream, "active_customers_by_day")
     assert {str(r.day): r.active_customers for r in out.collect()} == {"2019-03-20": 2, "2019-03-21": 1}
 
 
 def test_sessions_split_only_beyond_the_gap(spark):
     b1 = [("2019-03-20 10:00:00.5", "websiteA", "1"), ("2019-03-20 10:30:00.5", "websiteA", "1")]
     b2 = [("2019-03-20 11:00:01.5", "websiteA", "1")]
-    out = _two_deliveries(spark, LOGINS_SCHEMA, b1, b2, sq.login_sessions_stream, ["customernumber", "session_start"])
+    out = _two_deliveries(spark, LOGINS_SCHEMA, b1, b2, sq.login_sessions_stream, "login_sessions")
     assert sorted(r.n_logins for r in out.collect()) == [1, 2]
 
 
 def test_rows_up_to_eight_days_late_count(spark):
     b1 = [_rows(20, 10, "websiteA", "1")]
     b2 = [_rows(12, 10, "websiteA", "2"), _rows(12, 11, "websiteA", "3")]
-    out = _two_deliveries(spark, LOGINS_SCHEMA, b1, b2, sq.active_customers_by_day_stream, ["day"])
+    out = _two_deliveries(spark, LOGINS_SCHEMA, b1, b2, sq.active_customers_by_day_stream, "active_customers_by_day")
     assert {str(r.day): r.active_customers for r in out.collect()} == {"2019-03-12": 2, "2019-03-20": 1}
 
 
@@ -223,6 +226,54 @@ def test_line_repeated_three_weeks_later_counts_once(spark):
         return (f"2019-03-{day:02d} 10:00:00.5", "websiteA", 1, "eur", "Alpha", "2.00", "0.05", "0.00", ext, "1")
 
     out = _two_deliveries(
-        spark, INSTANT_SCHEMA, [line(1, "T1")], [line(22, "T1"), line(22, "T2")], sq.instant_sales_by_site_day, ["site", "day"]
+        spark, INSTANT_SCHEMA, [line(1, "T1")], [line(22, "T1"), line(22, "T2")], sq.instant_sales_by_site_day, "instant_sales_by_site_day"
     )
     assert {str(r.day): r.lines for r in out.collect()} == {"2019-03-01": 1, "2019-03-22": 1}
+
+
+def test_login_nine_days_late_is_in_no_second_session(spark):
+    """The first delivery commits the session of the 1st; a row beside it arrives 19 days late."""
+    b1 = [_rows(1, 10, "websiteA", "1"), _rows(1, 10, "websiteA", "1", minute=20), _rows(20, 10, "websiteA", "2")]
+    b2 = [_rows(1, 10, "websiteB", "1", minute=10), _rows(20, 10, "websiteA", "2"), _rows(20, 10, "websiteB", "2", minute=5)]
+    out = _two_deliveries(spark, LOGINS_SCHEMA, b1, b2, sq.login_sessions_stream, "login_sessions")
+    assert sorted((r.customernumber, r.n_logins) for r in out.collect()) == [(1, 2), (2, 2)]
+
+
+def test_booking_stream_books_each_ticket_once(spark, tmp_path):
+    """Made-up purchases in three runs: repeats, a better row within one batch, two tickets that glue to one id."""
+    websites = spark.createDataFrame([(5, "s")], "id long, name string")
+    products = spark.createDataFrame([(7, "alpha", "instant_game")], "id long, name string, type string")
+    day = 1_560_000_000
+
+    def ticket(number, time, cents):
+        return (time, "s", 1, "eur", cents, 0, "ALPHA", "o", None, number, 0, "{}")
+
+    def line(ext, key, hour):
+        return (f"2019-06-08 {hour:02d}:00:00", "s", 1, None, "Alpha", "2.00", "0.05", "0.00", ext, key)
+
+    runs = [
+        ([ticket("1", day, 100), ticket("2", day + 5, 300), ticket("2", day, 200)], [line("T01", "23", 9), line("T9", None, 9)]),
+        ([ticket("1", day + 90 * 86400, 900), ticket("3", day, None)], [line("T012", "3", 9), line("T012", "4", 9)]),
+        ([], []),
+    ]
+    for k, (lottery, instant) in enumerate(runs):
+        for feed, rows in (("lottery", lottery), ("instant", instant)):
+            spark.createDataFrame(rows, FEEDS[feed][1]).coalesce(1).write.mode("append").parquet(str(tmp_path / feed))
+        raw = [sf.raw_feed_stream(spark, str(tmp_path / feed), feed) for feed in ("lottery", "instant")]
+        out = sb.run_bookings(sb.first_seen_sales(*raw), str(tmp_path / "out"), websites, products)
+        got = {(r.ticket_id, r.timestamp - day if r.timestamp < day + 9 and r.timestamp >= day else None, r.amount and int(r.amount * 100))
+               for r in out.collect()}
+        assert out.count() == len(got) == (3 if k == 0 else 5)
+    assert {g for g in got if not g[0].startswith("T")} == {("1", 0, 100), ("2", 0, 200), ("3", 0, None)}
+    assert {g[0] for g in got if g[0].startswith("T")} == {"T0123", "T0124"}
+
+
+def test_batch_that_runs_again_adds_nothing(spark, tmp_path):
+    websites = spark.createDataFrame([(5, "s")], "id long, name string")
+    products = spark.createDataFrame([(7, "alpha", "instant_game")], "id long, name string, type string")
+    kind = "feed string, ticket string, line string, ticket_id string, timestamp long, site string, customernumber long, " \
+           "currency string, amount decimal(18,2), fee decimal(18,2), game string"
+    batch = spark.createDataFrame([("lottery", "1", "", "1", 1_560_000_000, "s", 1, "eur", None, None, "ALPHA")], kind)
+    for number in (0, 0, 1):
+        sb.append_bookings(batch, number, str(tmp_path), websites, products)
+        assert wh.read_table(spark, str(tmp_path), "bookings").count() == 1
