@@ -7,6 +7,7 @@ are read from the folder in the environment variable ``TOKENIZER_DIR``.
 from __future__ import annotations
 
 import os
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -64,8 +65,13 @@ def stored_tokens(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def private_data_replaced(spark: SparkSession, base_dir: str) -> DataFrame:
-    """All documents with surrogates in place of personal data."""
-    return surrogates.replace_private_data(_table(spark, base_dir, "documents"), key="corpus")
+    """All documents with surrogates in place of personal data.
+
+    Surrogates follow from the secret in the environment variable ``SURROGATE_KEY``. Without
+    one, every run draws its own secret, so surrogates differ from run to run.
+    """
+    key = os.environ.get("SURROGATE_KEY") or secrets.token_hex(32)
+    return surrogates.replace_private_data(_table(spark, base_dir, "documents"), key=key)
 
 
 def secrets_found(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -26,8 +26,23 @@ _HEX = re.compile(r"[0-9a-f]{16,}")
 _RUN = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
 KINDS = ("assign", "access", "hex", "random")
 ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"
-LEAST_RATIO = 20.0
-SAMPLE_DOCUMENTS = 2_000
+#: Log-likelihood ratio per character from which a string counts as random.
+LEAST_RATIO = 3.0
+SAMPLE_DOCUMENTS, SAMPLE_WORDS = 2_000, 20_000
+# Words that identifiers, paths and addresses are commonly built from.
+COMMON_WORDS = """
+account action address after amount analysis answer archive area balance before block body border buffer build button
+category center change check client cluster collection column command company component connection content context control
+country create current customer data date delete detail device display document download driver edit email encode engine
+enterprise environment error event example export factory field filter font format forward function future global group guide
+health history home image import input interface internal item join journal json key label language layout length level
+library limit list local location log manager map market maximum memory message method metric model module monitor network
+node notify null number object offset open option order output owner package parent payment person point position price print
+process product profile project property provider public quality query queue random range reader record release remove report
+resource result return role root rule script search select server service share size source state status string style summary
+system table task template test text thread ticket time title token type update upload url utility valid vector vendor
+version video view virtual visit volume water web week widget width window word worker write xml year young zero zone
+""".split()
 _SPANS = "doc_id long, spans array<struct<kind:string,start:long,end:long,value:long>>"
 
 Span = tuple[str, int, int, int]
@@ -59,12 +74,12 @@ class RandomStringModel:
     def _learn(self, samples: Iterable[str]) -> np.ndarray:
         """Log-probabilities of a character after two others; rare contexts lean on shorter ones."""
         size = len(ALPHABET) + 1
-        ones, pairs, triples = np.full(size, 0.1), np.zeros((size, size)), np.zeros((size, size, size))
-        for text in samples:
-            codes = self._coded(text)
-            np.add.at(ones, codes[2:], 1)
-            np.add.at(pairs, (codes[1:-1], codes[2:]), 1)
-            np.add.at(triples, (codes[:-2], codes[1:-1], codes[2:]), 1)
+        codes = np.concatenate([np.zeros(2, dtype=np.int64), *map(self._coded, samples)])
+        last = np.flatnonzero(codes)  # each sample starts with two zeros
+        before, first = codes[last - 1], codes[last - 2]
+        ones = 0.1 + np.bincount(codes[last], minlength=size)
+        pairs = np.bincount(before * size + codes[last], minlength=size**2).reshape(size, size).astype(float)
+        triples = np.bincount((first * size + before) * size + codes[last], minlength=size**3).reshape(size, size, size).astype(float)
         after_one = (pairs + 5 * ones / ones.sum()) / (pairs.sum(axis=1, keepdims=True) + 5)
         return np.log((triples + 5 * after_one) / (triples.sum(axis=2, keepdims=True) + 5))
 
@@ -90,27 +105,48 @@ def find_spans(text: str, model: RandomStringModel, least: float = LEAST_RATIO)
             reached = max(reached, taken[at][1])
             at += 1
         for a, b in [*free, (max(start, reached), end)]:
-            if b - a >= 16 and model.score(text[a:b]) >= least:
+            if b - a >= 16 and model.score(text[a:b]) >= least * (b - a):
                 found.append(("random", a, b, a))
     return sorted(found, key=lambda s: (s[1], KINDS.index(s[0])))
 
 
-def train(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", rows: int = SAMPLE_DOCUMENTS) -> RandomStringModel:
-    """Learn from the words of ``rows`` documents, those with the smallest hashes of their ids.
-
-    Ordinary samples are the documents' words of six letters or more. Random samples are
-    digests of the same words, written with the digits, letters and signs that keys use.
+def ordinary_strings(words: list[str]) -> list[str]:
+    """Names, paths, addresses, dates and rulers, as code and web pages build them from ``words``."""
+    n = len(COMMON_WORDS)
+    common = [COMMON_WORDS[k * step % n] for step in (1, 7, 11, 17, 23, 29, 37, 41, 53, 61) for k in range(n)] * 6
+    out = [*words, *common]
+    built = [group for source in (words, common) for group in zip(source, source[1:], source[2:])]
+    for k, (a, b, c) in enumerate(built):
+        a, b, c = a.lower().strip("_-"), b.lower().strip("_-"), c.lower().strip("_-")
+        year, month, day = 1980 + k % 60, 1 + k % 12, 1 + k % 28
+        date = f"{year}-{month:02d}-{day:02d}"
+        out += [
+            f"{a}{b.title()}{c.title()}", f"{c}{a.title()}", f"{b}{c.title()}", f"{a.title()}{b[:5].title()}{c.title()}", f"{a[:5]}_{b}_{c[:8]}", f"{a}-{b}-{c}",
+            f"{a.upper()}_{b.upper()}", f"//{a}/{b}/{c}-{k % 1000}", f"/{year}/{month:02d}/{day:02d}/{a}-{b}",
+            f"{date}/{date}", f"{date}_{date}T{k % 24:02d}", f"{year}{month:02d}{day:02d}-{k:08d}"[:20], f"/{a}/{b[:3]}/{c}{k % 10}",
+        ][k % 3 :: 3]
+    return out + [mark * n for mark in "=-_+/" for n in range(16, 200)]
+
+
+def train(
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", rows: int = SAMPLE_DOCUMENTS, sample: int = SAMPLE_WORDS
+) -> RandomStringModel:
+    """Learn from at most ``sample`` words of ``rows`` documents, those with the smallest hashes of their ids.
+
+    Ordinary samples are the documents' words of six letters or more, and the identifiers,
+    paths, addresses and dates that are built from such words. Random samples are digests
+    of the same words, written with the digits, letters and signs that keys use.
     """
     drawn = docs.select(F.col(id_col).alias("id"), F.xxhash64(id_col).alias("draw")).orderBy("draw", "id").limit(rows)
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(
         drawn.select("id").distinct(), "id", "left_semi"
     )
     words = texts.select(F.explode(F.expr("regexp_extract_all(text, '[A-Za-z_-]{6,}', 0)")).alias("word"))
-    words = words.groupBy("word").agg(F.count("*").alias("n")).orderBy(F.xxhash64("word"), "word").limit(20_000)
+    words = words.groupBy("word").agg(F.count("*").alias("n")).orderBy(F.xxhash64("word"), "word").limit(sample)
     digest = F.sha2("word", 256)
     plain = F.base64(F.unhex(digest))
     samples = words.select("word", digest, plain, F.upper(F.translate(plain, "+/=", ""))).collect()
-    return RandomStringModel([text for row in samples for text in row[1:]], [row[0] for row in samples])
+    return RandomStringModel([text for row in samples for text in row[1:]], ordinary_strings([row[0] for row in samples]))
 
 
 def _scan(batches: Iterator[pa.RecordBatch], model: RandomStringModel) -> Iterator[pa.RecordBatch]:

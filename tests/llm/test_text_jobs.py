@@ -8,7 +8,7 @@ import re
 
 import pytest
 
-from lottoflow.llm import fill_in_middle, filter_audit, line_dedup, queries
+from lottoflow.llm import fill_in_middle, filter_audit, line_dedup, queries, secret_scan
 
 # All texts here are made up for the tests.
 WORDS = "river Stone light garden window Paper winter music silver market".split()
@@ -137,3 +137,30 @@ def test_runs_of_lines_are_compacted_without_loss(spark):
 def test_empty_tables_give_no_rows(spark, nothing):
     for job in (queries.middles_filled_in, queries.filter_interactions, queries.shared_lines_dropped, queries.document_languages):
         assert job(spark, nothing).collect() == []
+
+
+def test_ordinary_identifiers_are_no_secrets(spark):
+    """Names, paths and dates as real code and pages have them, against made-up random keys."""
+    draw = random.Random(12)
+    syllables = "ba con der el fi gra ho in jo ka li mo na or pre qui ra ser ti un ver wo ing ment tion".split()
+    word = lambda: "".join(draw.choices(syllables, k=draw.randrange(2, 5)))
+    docs = spark.createDataFrame([(k, " ".join(word() for _ in range(60))) for k in range(400)], "doc_id long, text string")
+    model = secret_scan.train(docs)
+    names = "get set user file path element request response index class attribute handler default config value name page".split()
+    pick = lambda n: [draw.choice(names) for _ in range(n)]
+    ordinary = [
+        "getElementsByClassNameAndAttribute", "AbstractSingletonProxyFactoryBean", "org/apache/spark/sql/execution/streaming",
+        "2019-03-01_2019-04-30", "2021-01-01/2021-12-31", "=" * 60, "-" * 72, "MAX_RETRY_ATTEMPTS_BEFORE_FAILURE",
+        "https://example.org/2018/11/05/how-to-grow-tomatoes", "usr/share/fonts/truetype/dejavu", "application/x-www-form-urlencoded",
+    ]
+    for _ in range(400):
+        ordinary += [
+            pick(1)[0] + "".join(p.title() for p in pick(4)), "_".join(pick(4)), "/" + "/".join(pick(5)), "-".join(pick(5)),
+            f"https://www.{word()}.com/{draw.randrange(2000, 2024)}/{draw.randrange(10, 13)}/{'-'.join(pick(4))}",
+        ]
+    wrong = [t for t in ordinary if secret_scan.find_spans(t, model)]
+    assert len(wrong) < 0.01 * len(ordinary), wrong[:20]
+    assert not set(wrong) & set(ordinary[:11])
+    letters = secret_scan.ALPHABET[:62]
+    keys = ["".join(draw.choices(letters, k=draw.randrange(20, 41))) for _ in range(2000)]
+    assert sum(bool(secret_scan.find_spans(k, model)) for k in keys) > 0.95 * len(keys)
