@@ -60,7 +60,7 @@ def packed_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     """The tokens of all documents in training sequences of at most 1024."""
     pieces = packing.token_pieces(docs, tokenizer_file("byte_bpe_50k.json"), END_ID)
     # Ids of documents can be missing or repeated, so pieces are numbered.
-    pieces = saved(pieces.withColumn("number", F.monotonically_increasing_id()), "numbered_pieces")
+    pieces = saved(pieces.withColumn("number", F.monotonically_increasing_id()), "numbered_pieces", "zstd")
     placed = packing.pack(pieces.select("number", "length"))
     return packing.assemble(placed.select("number", "sequence_id", "offset").join(pieces, "number"))
 

@@ -5,8 +5,8 @@ A group keeps its rows with the smallest numbers. Rather than sorting a whole gr
 (a hot group may hold a third of the data), two per-group cut-offs are placed a few
 standard deviations below and above the expected k-th number: rows under the lower
 cut-off are kept outright, and only the thin band between the cut-offs is ranked.
-If a group's counts fall outside the band (vanishingly rare), that group alone is
-ranked in full, so the result is always exact.
+Where a group's k-th number lies outside its band (vanishingly rare), the bands are widened
+until all hold it, so the result is always exact and no group is ever ranked as a whole.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from lottoflow.session import saved
 
 _MASK = (1 << 52) - 1
 
@@ -31,31 +32,31 @@ def stratified_sample(
 ) -> DataFrame:
     """Exactly ceil(fraction * n) distinct rows of each ``group`` value (n = its rows)."""
     u = "__u"
-    rows = df.withColumn(u, uniform_from_key(seed, key_cols))
-    counts = rows.groupBy(group).agg(F.count(F.lit(1)).alias("__n"))
+    rows = saved(df.withColumn(u, uniform_from_key(seed, key_cols)), "keyed_rows")
+    counts = saved(rows.groupBy(group).agg(F.count(F.lit(1)).alias("__n")), "group_sizes")
     k = F.ceil(F.col("__n") * F.lit(fraction))
-    slack = F.sqrt(k) * 4 + 10
-    bounds = counts.select(
-        group,
-        k.cast("long").alias("__k"),
-        F.greatest(F.lit(0.0), (k - slack) / F.col("__n")).alias("__lo"),
-        F.least(F.lit(1.0), (k + slack) / F.col("__n")).alias("__hi"),
-    )
-    tagged = rows.join(bounds, group)
-    stats = tagged.groupBy(group).agg(
-        F.count_if(F.col(u) < F.col("__lo")).alias("__n_lo"),
-        F.count_if(F.col(u) < F.col("__hi")).alias("__n_hi"),
-    )
-    tagged = tagged.join(stats, group)
-    in_band = (F.col("__n_lo") <= F.col("__k")) & (F.col("__n_hi") >= F.col("__k"))
+    slack, missed = 4, True
+    while missed:
+        width = F.sqrt(k) * slack + 10
+        bounds = counts.select(
+            F.col(group).alias("__group"),
+            k.cast("long").alias("__k"),
+            ((k - width) / F.col("__n")).alias("__lo"),
+            ((k + width) / F.col("__n")).alias("__hi"),
+        )
+        tagged = rows.join(bounds, F.col(group).eqNullSafe(F.col("__group")))
+        below = tagged.groupBy("__group").agg(
+            F.count_if(F.col(u) < F.col("__lo")).alias("__n_lo"),
+            F.count_if(F.col(u) < F.col("__hi")).alias("__n_hi"),
+            F.first("__k").alias("__k"),
+        )
+        below = saved(below, "rows_below_band")
+        missed = bool(below.where("__n_lo > __k OR __n_hi < __k").limit(1).count())
+        slack *= 4
+    tagged = tagged.join(below.select(F.col("__group").alias("__of"), "__n_lo"), F.col("__group").eqNullSafe(F.col("__of")))
     order = [F.col(u), *[F.col(c).asc_nulls_last() for c in key_cols]]
-
-    sure = tagged.where(in_band & (F.col(u) < F.col("__lo")))
-    band = tagged.where(in_band & (F.col(u) >= F.col("__lo")) & (F.col(u) < F.col("__hi")))
-    band_rank = F.row_number().over(Window.partitionBy(group).orderBy(*order))
-    band_pick = band.withColumn("__r", band_rank).where(F.col("__r") <= F.col("__k") - F.col("__n_lo")).drop("__r")
-    rest = tagged.where(~in_band)
-    rest_pick = rest.withColumn("__r", F.row_number().over(Window.partitionBy(group).orderBy(*order))).where(
-        F.col("__r") <= F.col("__k")
-    ).drop("__r")
-    return sure.unionByName(band_pick).unionByName(rest_pick).select(*df.columns)
+    sure = tagged.where(F.col(u) < F.col("__lo"))
+    band = tagged.where((F.col(u) >= F.col("__lo")) & (F.col(u) < F.col("__hi")))
+    place = F.row_number().over(Window.partitionBy("__group").orderBy(*order))
+    chosen = band.withColumn("__r", place).where(F.col("__r") <= F.col("__k") - F.col("__n_lo"))
+    return sure.select(*df.columns).unionByName(chosen.select(*df.columns))

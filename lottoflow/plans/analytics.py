@@ -370,10 +370,13 @@ def product_rank_by_month(star, top: int = 3) -> DataFrame:
                          F.col("items_sold").cast("long"))
 
 
-def _booked_tickets(star) -> DataFrame:
+def _booked_tickets(star, products: DataFrame | None = None) -> DataFrame:
     tickets = star.tickets.select(F.col("id").alias("ticket_id"), F.col("amount").alias("t_amount"), "fee",
                                   "winnings")
-    return star.bookings.select("ticket_id", "product_id").join(tickets, "ticket_id")
+    bookings = star.bookings.select("ticket_id", "product_id")
+    if products is not None:
+        bookings = bookings.join(products.select("product_id"), "product_id", "left_semi")
+    return bookings.join(tickets, "ticket_id")
 
 
 def fee_ratio_by_product(star) -> DataFrame:
@@ -391,7 +394,7 @@ def fee_ratio_by_product(star) -> DataFrame:
 def payout_ratio_by_game(star) -> DataFrame:
     """Per instant game: stakes, winnings paid, their ratio and winning lines."""
     instant = star.products.where(F.col("type") == "instant_game").select(F.col("id").alias("product_id"), "name")
-    per = _booked_tickets(star).groupBy("product_id").agg(
+    per = _booked_tickets(star, instant).groupBy("product_id").agg(
         F.coalesce(F.sum("t_amount"), F.lit(0)).cast(TOTAL).alias("stakes"),
         F.coalesce(F.sum("winnings"), F.lit(0)).cast(TOTAL).alias("winnings"),
         F.count_if(F.col("winnings") > 0).alias("wins"),

@@ -89,13 +89,14 @@ def temporary_tables(spark: SparkSession) -> Iterator[None]:
         _recording = False
 
 
-def saved(df: DataFrame, name: str) -> DataFrame:
+def saved(df: DataFrame, name: str, compression: str = "snappy") -> DataFrame:
     """Write ``df`` to a new Parquet table in the shared folder and read it back.
 
-    Cuts the lineage: later reads need no earlier executor.
+    Cuts the lineage: later reads need no earlier executor. Large tables take less disk with
+    the slower ``compression`` zstd.
     """
     path = fresh_dir(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.parquet(path, compression=compression)
     if _recording:
         _temporary.append(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
