@@ -12,6 +12,10 @@ A surrogate could still be another person's real datum in the corpus. All origin
 therefore compared with all surrogates, and a clashing original takes the next step of the
 key until none is left.
 
+The kind of a datum stays, too: the country of phone and account numbers, the first digit
+of cards, right check digits, private IP addresses. A name that stands after a title once is
+replaced wherever the document repeats it or a part of it.
+
 Everything is an expression of Spark's own functions.
 """
 
@@ -41,11 +45,18 @@ CLASSES = (
     "".join(map(chr, range(0x3041, 0x3097))),
     "".join(map(chr, range(0x30A1, 0x30FB))),
 )
-# Given names by gender, exchanged within their row.
+# Common given names by gender, exchanged for others of the same length.
 GIVEN_NAMES = (
-    ("anna", "carmen", "clara", "elena", "emma", "julia", "laura", "lucie", "maria", "marie", "sarah", "sophie"),
-    ("carlos", "david", "james", "jean", "john", "juan", "karl", "louis", "martin", "paul", "peter", "thomas"),
+    tuple("""alice amelia amy ana angela anna barbara camille carmen caroline catherine charlotte chloé clara claire
+    claudia elena elizabeth ella emily emma eva grace hannah helen ingrid isabel jane jennifer jessica julia karen
+    laura linda lucía lucie margaret maria marie mary monika nicole olivia patricia petra rachel rebecca sabine sandra
+    sarah sofia sophie susan susanne teresa ursula victoria""".split()),
+    tuple("""adam alexander andrew antonio benjamin carlos charles christian daniel david diego edward éric felix
+    fernando françois frank george hans henry hugo jack jacques james jean johann john jorge josé joseph juan karl
+    klaus louis luis manuel mark martin matthew michael miguel oliver oscar patrick paul pedro peter philip pierre
+    richard robert samuel stefan stephen thomas tobias victor william wolfgang""".split()),
 )
+_ALIKE = [[n for n in names if len(n) == length] for names in GIVEN_NAMES for length in sorted(set(map(len, names)))]
 TITLES = "Mr|Mrs|Ms|Miss|Dr|Herr|Frau|Monsieur|Madame|Señor|Señora|Sr|Sra"
 
 EMAIL = r"(?<![\p{L}\p{M}\p{N}._%+-])[\p{L}\p{M}\p{N}._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"
@@ -66,7 +77,15 @@ _PART = (
     rf"(?:\.(?= \p{{Lu}})|(?={_INNER}?\p{{L}})[\p{{L}}\p{{M}}]*+(?:{_INNER}[\p{{L}}\p{{M}}]++)*+)"
 )
 _PARTICLES = r"(?:(?:von|van|de|del|della|di|da|dos|du|al|bin|ibn) (?:(?:der|den|dem|la|las|los) )?)?"
+# A name on its own, as it is looked up where no title stands before it.
+WORD = rf"(?<![\p{{L}}\p{{M}}])\p{{Lu}}[\p{{L}}\p{{M}}]*+(?:{_INNER}[\p{{L}}\p{{M}}]++)*+"
 NAME = rf"(?<!\w)(?:{TITLES})\.? {_PARTICLES}{_PART}(?: {_PARTICLES}{_PART})*+"
+# Calling codes have one, two or three digits.
+CALLING_CODE = r"^\+(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})"
+# First numbers of addresses that are private or special, wholly or in part, and those whose second number decides.
+SPECIAL = (0, 10, 100, 127, 169, 172, 192, 198, 203, *range(224, 256))
+SECOND_DECIDES = (100, 169, 172, 192, 198, 203)
+PUBLIC = tuple(n for n in range(256) if n not in SPECIAL)
 PRIVATE = "|".join([EMAIL, ADDRESS, PHONE, NUMBER, NAME])
 
 
@@ -123,36 +142,104 @@ def _moved(text: Column, key: str, turn: Column, context: Column) -> Column:
     return F.array_join(F.transform(F.split(text, ""), move), "")
 
 
+def _address(found: Column, key: str, turn: Column) -> Column:
+    """An IP address of the same kind: private ones stay private, public ones public."""
+    octets = F.transform(F.split(found, r"\."), lambda o: o.cast("int"))
+    first = F.get(octets, F.lit(0))
+    public = F.array(*map(F.lit, PUBLIC))
+
+    def moved(octet: Column, at: Column) -> Column:
+        step = _step(key, turn, F.array_join(F.slice(octets, F.lit(1), at), "."))
+        other = F.get(public, ((F.array_position(public, octet) + step) % len(PUBLIC)).cast("int"))
+        stays = ((at == 0) & first.isin(*SPECIAL)) | ((at == 1) & first.isin(*SECOND_DECIDES))
+        return F.when(stays, octet).when(at == 0, other).otherwise(((octet + step) % 256).cast("int"))
+
+    return F.array_join(F.transform(octets, moved), ".")
+
+
+def _card_digit(body: Column) -> Column:
+    """The check digit that belongs to the digits before it (Luhn)."""
+    digits = F.split(F.reverse(F.regexp_replace(body, r"\D", "")), "")
+    weighed = F.transform(digits, lambda d, at: d.cast("int") * F.when(at % 2 == 0, 2).otherwise(1))
+    total = F.aggregate(weighed, F.lit(0), lambda sum_, n: sum_ + n - F.when(n > 9, 9).otherwise(0))
+    return (10 - total % 10) % 10
+
+
+def _card(found: Column, key: str, turn: Column) -> Column:
+    """A card number with the same first digit, whose check digit is as right or wrong as before."""
+    first, body = F.left(found, F.lit(1)), F.substring(found, F.lit(1), F.length(found) - 1)
+    off = F.right(found, F.lit(1)).cast("int") - _card_digit(body)
+    new = F.concat(first, _moved(F.substring(body, F.lit(2), F.length(body)), key, turn, first))
+    return _with(new, lambda start: F.concat(start, F.pmod(_card_digit(start) + off, F.lit(10)).cast("string")))
+
+
+def _account_check(country: Column, account: Column) -> Column:
+    """The two check digits of an account number, from 2 to 98 (ISO 13616)."""
+    letters = F.split(F.concat(F.regexp_replace(account, " ", ""), country, F.lit("00")), "")
+    value = lambda c: F.when(c.between("0", "9"), F.ascii(c) - 48).otherwise(F.ascii(c) - 55)
+    rest = F.aggregate(letters, F.lit(0), lambda r, c: (r * F.when(c.between("0", "9"), 10).otherwise(100) + value(c)) % 97)
+    return 98 - rest
+
+
+def _account(found: Column, key: str, turn: Column) -> Column:
+    """An account number of the same country, whose check digits are as right or wrong as before."""
+    country, check, account = F.substring(found, 1, 2), F.substring(found, 3, 2), F.substring(found, F.lit(5), F.length(found))
+    off = check.cast("int") - _account_check(country, account)
+
+    def checked(new: Column) -> Column:
+        digits = F.lpad((F.pmod(_account_check(country, new) - 2 + off, F.lit(97)) + 2).cast("string"), 2, "0")
+        # No right number has these digits; they stay, so that different originals stay different.
+        return F.concat(country, F.when(check.isin("00", "01", "99"), check).otherwise(digits), new)
+
+    return _with(_moved(account, key, turn, country), checked)
+
+
+def _name_parts(found: Column) -> Column:
+    """The words of a name after its title."""
+    return F.split(F.regexp_replace(found, rf"^(?:{TITLES})\.? ", ""), " ")
+
+
 def surrogate(found: Column, key: str, turn: Column) -> Column:
     """The surrogate of one original; ``turn`` is 0 unless that clashed."""
-    octets = F.split(found, r"\.")
-    address = F.array_join(
-        F.transform(
-            octets,
-            lambda o, at: ((o.cast("int") + _step(key, turn, F.array_join(F.slice(octets, F.lit(1), at), "."))) % 256).cast("string"),
-        ),
-        ".",
-    )
     title = F.regexp_extract(found, rf"^(?:{TITLES})\.? ", 0)
-    words = F.split(F.substring(found, F.length(title) + 1, F.length(found)), " ")
+    words = _name_parts(found)
 
     def part(word: Column, at: Column) -> Column:
-        """Particles such as "von" stay."""
-        out = F.when(word == F.lower(word), word).otherwise(_moved(word, key, turn, F.lit("name")))
-        for names in GIVEN_NAMES:
+        """Particles such as "von" stay. A rare given name keeps its last letter, which often tells the gender."""
+        given = (at == 0) & (F.size(words) > 1) & (F.length(word) > 2)
+        body = F.when(given, F.substring(word, F.lit(1), F.length(word) - 1)).otherwise(word)
+        moved = F.concat(_moved(body, key, turn, F.lit("name")), F.when(given, F.right(word, F.lit(1))).otherwise(""))
+        out = F.when(word == F.lower(word), word).otherwise(moved)
+        for names in (alike for alike in _ALIKE if len(alike) > 1):
             place = F.array_position(F.array(*map(F.lit, names)), F.lower(word))
-            other = F.get(F.array(*map(F.lit, names)), ((place + _step(key, turn, F.lit(""))) % len(names)).cast("int"))
+            ahead = _step(key, turn, F.lit("")) % (len(names) - 1)  # never back to the name itself
+            other = F.get(F.array(*map(F.lit, names)), ((place + ahead) % len(names)).cast("int"))
             out = F.when((at == 0) & (place > 0), F.initcap(other)).otherwise(out)
         return out
 
     name = F.concat(title, F.array_join(F.transform(words, part), " "))
+    code = F.regexp_extract(found, CALLING_CODE, 0)
+    phone = F.concat(code, _moved(F.substring(found, F.length(code) + 1, F.length(found)), key, turn, code))
     return (
-        F.when(found.rlike(rf"^{_OCTET}(\.{_OCTET}){{3}}$"), address)
+        F.when(found.rlike(rf"^{_OCTET}(\.{_OCTET}){{3}}$"), _address(found, key, turn))
         .when(title != "", name)
-        .otherwise(F.concat(_moved(found, key, turn, F.lit("")), F.when(found.contains("@"), ".example").otherwise("")))
+        .when(found.contains("@"), F.concat(_moved(found, key, turn, F.lit("")), F.lit(".example")))
+        .when(found.rlike(r"^(\d{13,19}|\d{4}([ -]\d{4}){3})$"), _card(found, key, turn))
+        .when(found.rlike(r"^[A-Z]{2}\d{2}"), _account(found, key, turn))
+        .otherwise(phone)
     )
 
 
+def _with_mentions(kept: Column, names: Column, new_names: Column) -> Column:
+    """Text between originals, with the names of the document replaced: ``text`` and their number ``n``."""
+    words = F.regexp_extract_all(kept, F.lit(WORD), F.lit(0))
+    new = F.transform(words, lambda w: F.get(new_names, F.array_position(names, w).cast("int") - 1))
+    pieces = F.zip_with(F.split(kept, WORD), F.zip_with(new, words, lambda n, w: F.coalesce(n, w)),
+                        lambda gap, w: F.concat(gap, F.coalesce(w, F.lit(""))))
+    replaced = F.struct(F.array_join(pieces, "").alias("text"), F.size(F.array_compact(new)).alias("n"))
+    return F.when(F.size(names) > 0, replaced).otherwise(F.struct(kept.alias("text"), F.lit(0).alias("n")))
+
+
 def clashing(originals: DataFrame, key: str) -> DataFrame:
     """The originals whose first surrogate is taken, with the turn that gives them a free one.
 
@@ -202,7 +289,19 @@ def replace_private_data(docs: DataFrame, key: str, id_col: str = "doc_id", text
         turns = saved(turns.agg(F.map_from_entries(F.collect_list(F.struct("found", "turn"))).alias("turns")), "surrogates_turns")
         rows = rows.withColumn("mark", F.xxhash64("text")).join(turns, "mark", "left")
         turn_of = lambda one: F.coalesce(F.try_element_at("turns", one), F.lit(0))
-    made = F.transform("found", lambda one: surrogate(one, key, turn_of(one)))
-    pieces = F.zip_with(F.split("text", pattern), made, lambda kept, new: F.concat(kept, F.coalesce(new, F.lit(""))))
+    rows = rows.withColumn("made", F.transform("found", lambda one: surrogate(one, key, turn_of(one))))
+
+    # Names that stand after a title once are replaced wherever the document repeats them.
+    titled = lambda column: F.flatten(F.transform(
+        F.filter(F.arrays_zip("found", "made"), lambda one: one["found"].rlike(rf"^(?:{TITLES})\.? ")),
+        lambda one: _name_parts(one[column]),
+    ))
+    parts = F.filter(F.arrays_zip(titled("found").alias("old"), titled("made").alias("new")), lambda p: p["old"].rlike(rf"^{WORD}$") & (F.length(p["old"]) > 1))
+    rows = rows.withColumn("parts", parts)
+    kept = F.transform(F.split("text", pattern), lambda piece: _with_mentions(piece, F.col("parts.old"), F.col("parts.new")))
+    rows = rows.withColumn("kept", F.when(F.size("found") > 0, kept))
+    pieces = F.zip_with("kept", "made", lambda piece, new: F.concat(piece["text"], F.coalesce(new, F.lit(""))))
     text = F.when(F.size("found") > 0, F.array_join(pieces, "")).otherwise(F.col("text"))
-    return rows.select("doc_id", text.alias("text"), F.size("found").cast("long").alias("n_replaced"))
+    mentions = F.aggregate("kept", F.lit(0), lambda total, piece: total + piece["n"])
+    number = F.size("found") + F.coalesce(mentions, F.lit(0))
+    return rows.select("doc_id", text.alias("text"), number.cast("long").alias("n_replaced"))

@@ -1,6 +1,7 @@
 """Corpus operators against brute force, exact round trips and held-out accuracy, with odd rows."""
 
 import collections
+import ipaddress
 import os
 import random
 import re
@@ -246,6 +247,37 @@ def test_letters_of_all_scripts_are_replaced(spark):
     assert small == large.lower()
 
 
+def test_names_are_replaced_where_no_title_stands(spark):
+    text, = replaced(spark, "Mr Robert Keller came. Robert Keller left; Keller's car, KELLERS and a keller stay. Mr Robert Keller")
+    first, last = text.split()[1], text.split()[2]
+    assert text == f"Mr {first} {last} came. {first} {last} left; {last}'s car, KELLERS and a keller stay. Mr {first} {last}"
+    assert first.lower() in surrogates.GIVEN_NAMES[1] and last != "Keller"
+    assert replaced(spark, "Robert Keller, call +49 170 555 7713")[0].startswith("Robert Keller, call +49 ")
+
+
+def test_surrogates_keep_the_kind_of_numbers(spark):
+    """Numbers are made up or published examples."""
+    def account_rest(found):
+        found = found.replace(" ", "")
+        return int("".join(str(int(c, 36)) for c in found[4:] + found[:4])) % 97
+
+    def card_rest(found):
+        digits = [int(c) for c in reversed(found) if c.isdigit()]
+        return sum(digits[::2]) + sum(sum(divmod(2 * d, 10)) for d in digits[1::2])
+
+    accounts = ["DE89 3704 0044 0532 0130 00", "GB29NWBK60161331926819", "DE88 3704 0044 0532 0130 00"]
+    for old, new in zip(accounts, replaced(spark, *accounts)):
+        assert new != old and new[:2] == old[:2] and len(new) == len(old) and account_rest(new) == account_rest(old)
+    cards = ["4111 1111 1111 1111", "5500005555555559", "4111-1111-1111-1112"]
+    for old, new in zip(cards, replaced(spark, *cards)):
+        assert new != old and new[0] == old[0] and card_rest(new) % 10 == card_rest(old) % 10
+    addresses = ["10.0.0.1", "192.168.1.20", "172.16.3.4", "127.0.0.1", "8.8.8.8", "93.184.216.34"]
+    for old, new in zip(addresses, replaced(spark, *addresses)):
+        assert new != old and ipaddress.ip_address(new).is_private == ipaddress.ip_address(old).is_private
+    for code, new in zip(("+49", "+1", "+351"), replaced(spark, "+49 170 555 7713", "+1 (017) 555-7713", "+351 912 345 678")):
+        assert new.startswith(f"{code} ")
+
+
 def test_surrogates_avoid_other_originals(spark):
     taken = spark.range(1).select(surrogates.surrogate(F.lit("10.1.2.3"), "k", F.lit(0)).alias("t")).first().t
     docs = spark.createDataFrame([(1, "10.1.2.3"), (2, taken)], "doc_id long, text string")
