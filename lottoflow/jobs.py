@@ -9,11 +9,13 @@ quarantine, streams) put their output under the session's shared checkpoint fold
 from __future__ import annotations
 
 import hashlib
+import os
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lottoflow.plans import analytics, history, quality, recommend, reports
+from lottoflow.plans import analytics, erasure, forecast, history, quality, recommend, reports, sharing
 from lottoflow.plans import warehouse as wh
 from lottoflow.plans.conform import conform_instant, conform_logins, conform_lottery, conform_registrations
 from lottoflow.plans.dimensions import site_names
@@ -127,6 +129,33 @@ def warehouse_reports(spark: SparkSession, base_dir: str) -> DataFrame:
     return reports.standing_reports(wh.stored_star(_loaded(spark, base_dir)))
 
 
+def share_warehouse(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Copy the stored tables for analysts, without personal data; the customers of that copy.
+
+    Pseudonyms follow from the secret in the environment variable ``PSEUDONYM_KEY``. Without
+    one, every run draws its own secret, so pseudonyms differ from copy to copy.
+    """
+    prepare(spark)
+    secret = os.environ.get("PSEUDONYM_KEY") or secrets.token_hex(32)
+    copy = sharing.share_warehouse(wh.stored_star(_loaded(spark, base_dir)), fresh_dir(spark, "shared_copy"), secret)
+    return sharing.shared_customers(copy)
+
+
+def erase_customers(spark: SparkSession, base_dir: str, one_in: int = 20) -> DataFrame:
+    """Erase the customers whose number is divisible by ``one_in``, load the same feeds again, and show what is stored."""
+    feeds, target = _feeds(spark, base_dir), fresh_dir(spark, "erasable_warehouse")
+
+    def load() -> None:
+        wh.full_load(spark, feeds, target)
+        erasure.store_records(spark, target, quality.quarantine_feeds(feeds))
+
+    load()
+    numbers = feeds.registrations.select("customernumber").where(F.col("customernumber") % one_in == 0)
+    erasure.erase_customers(spark, target, numbers)
+    load()
+    return erasure.customers_after_erasure(spark, target)
+
+
 def customer_history(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every version of every customer's details with its period of validity."""
     prepare(spark)
@@ -283,6 +312,16 @@ def pivot_registrations_by_weekday(spark: SparkSession, base_dir: str) -> DataFr
 # ------------------------------------------------------------ analytics
 
 
+def missing_logins(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Bookings per site and month that no login of the same customer explains."""
+    return analytics.missing_logins(_star(spark, base_dir))
+
+
+def forecast_billing(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Expected daily billing of each website in the coming four weeks."""
+    return forecast.forecast_billing(_star(spark, base_dir))
+
+
 def active_customers_by_month(spark: SparkSession, base_dir: str) -> DataFrame:
     return analytics.active_customers_by_month(_star(spark, base_dir))
 

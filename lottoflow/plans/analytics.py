@@ -276,6 +276,33 @@ def login_purchase_conversion(star) -> DataFrame:
     )
 
 
+def missing_logins(star, window: int = 30 * 86400) -> DataFrame:
+    """Bookings per site and month that no login explains: a sign that the site loses login records.
+
+    Only a logged-in customer can buy. A booking is explained if the same customer logged in
+    on the same site in the same second or at most ``window`` seconds before.
+
+    Time is cut into blocks one second longer than the window. Then the first login of a
+    booking's own block and the last one of the block before decide, so a customer's logins
+    shrink to one row per block before they meet any booking.
+    """
+    keys = ["customernumber", "website_id", "block"]
+    block = F.floor(F.col("timestamp") / (window + 1))
+    logins = star.logins.withColumn("block", block).groupBy(*keys).agg(F.min("timestamp").alias("first"), F.max("timestamp").alias("last"))
+    own = logins.select(*keys, "first", F.lit(None).cast("long").alias("last"))
+    earlier = logins.select(*keys[:2], (F.col("block") + 1).alias("block"), F.lit(None).cast("long").alias("first"), "last")
+    seen = own.unionByName(earlier).groupBy(*keys).agg(F.min("first").alias("first"), F.max("last").alias("last"))
+    booked = star.bookings.withColumn("block", block).join(seen, keys, "left")
+    explained = (F.col("first") <= F.col("timestamp")) | (F.col("last") >= F.col("timestamp") - window)
+    parts = calendar_parts("timestamp")
+    months = booked.groupBy("website_id", parts["year"].alias("year"), parts["month"].alias("month")).agg(
+        F.count("*").alias("bookings"), F.count_if(~F.coalesce(explained, F.lit(False))).alias("unexplained")
+    )
+    return months.join(_names(star), "website_id").select(
+        "name", "year", "month", "bookings", "unexplained", (F.col("unexplained") / F.col("bookings")).alias("share")
+    )
+
+
 # ---------------------------------------------------------------- billing
 
 

@@ -81,6 +81,18 @@ JOIN websites w ON w.id = v.website_id
 GROUP BY w.name, v.year, v.month
 """)
 
+MISSING_LOGINS = star_sql("""
+, checked AS (
+  SELECT website_id, make_timestamp(timestamp * 1000000) AS booked, EXISTS (
+    SELECT 1 FROM logins_f l WHERE l.customernumber = b.customernumber AND l.website_id = b.website_id
+      AND l.timestamp BETWEEN b.timestamp - 2592000 AND b.timestamp) AS explained
+  FROM bookings_f b)
+SELECT w.name, year(booked) AS year, month(booked) AS month, count(*) AS bookings,
+       count(*) FILTER (NOT explained) AS unexplained, count(*) FILTER (NOT explained) / count(*) AS share
+FROM checked c JOIN websites w ON w.id = c.website_id
+GROUP BY ALL
+""")
+
 _SITE_MONTH = """
 site_month AS (
   SELECT website_id, year, month, CAST(coalesce(sum(amount), 0) AS DECIMAL(38,2)) AS billing

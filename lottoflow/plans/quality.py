@@ -445,6 +445,13 @@ def not_null_violations(child: DataFrame, table: str, columns: Sequence[str]) ->
     return wide.select(F.explode(F.array(*entries)).alias("r")).select("r.*")
 
 
+def own_violations(tables: dict[str, DataFrame]) -> DataFrame:
+    """Per table, the violations of its primary key and not-null rules added up: ``table_name, violations``."""
+    frames = [primary_key_violations(tables[t], t, k) for t, k in PRIMARY_KEYS]
+    frames += [not_null_violations(tables[t], t, [c for c, _, _ in fks]) for t, fks in FOREIGN_KEYS.items()]
+    return _union(frames).groupBy("table_name").agg(F.sum("violations").alias("violations"))
+
+
 def audit_constraints(tables: dict[str, DataFrame]) -> DataFrame:
     """Violations of every declared primary key, foreign key and not-null rule (30 rows)."""
     frames = [primary_key_violations(tables[t], t, k) for t, k in PRIMARY_KEYS]

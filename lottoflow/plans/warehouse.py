@@ -61,7 +61,10 @@ EVENT_KEYS = {
 }
 DEFAULT_CUTOFF = dt.datetime(2019, 7, 1, tzinfo=dt.timezone.utc)
 
-MANIFEST, REMOVED = "_loads", "_removed"
+# What identifies a customer, and is left out once they are erased.
+PERSONAL = {"email", "dateofbirth", "familyname", "givennames", "address", "city", "postalcode", "street"}
+
+MANIFEST, REMOVED, ERASED = "_loads", "_removed", "_erased"
 _MANIFEST_SCHEMA = "version string, committed_at timestamp_ntz, folders map<string, array<string>>"
 
 # Folders of loads written by this process, which ``remove_old_loads`` may remove.
@@ -99,6 +102,8 @@ class Load:
     def write(self, table: str, rows: DataFrame, partitions: int, replaced: list[int] | None = None) -> None:
         """Write ``rows`` as new folders of this load; they replace all earlier ones of the ``replaced`` periods."""
         rows = rows.select(*StructType.fromDDL(SCHEMAS[table]).names).withColumn("period", period_of(rows))
+        if table == "customers" and ERASED in subfolders(self.spark, self.warehouse_dir):
+            rows = without_erased(rows, erased_customers(self.spark, self.warehouse_dir))
         if table in FACTS:
             rows = cluster_fact(rows, partitions)
         elif "timestamp" in rows.columns:
@@ -160,6 +165,44 @@ def current_load(spark: SparkSession, warehouse_dir: str) -> Load:
     return Load(spark, warehouse_dir, row.version, row.folders)
 
 
+def erased_customers(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+    """The ``id`` of every customer whose personal data must not be stored."""
+    return _recorded(spark, warehouse_dir, ERASED, "id long").distinct()
+
+
+def list_as_erased(spark: SparkSession, warehouse_dir: str, numbers: DataFrame) -> None:
+    """Keep the personal data of these customers out of all later writes."""
+    ids = numbers.select(F.col(numbers.columns[0]).cast("long").alias("id")).where("id IS NOT NULL").distinct()
+    ids.write.mode("append").parquet(f"{warehouse_dir.rstrip('/')}/{ERASED}")
+
+
+def without_erased(customers: DataFrame, erased: DataFrame) -> DataFrame:
+    """The customers, with NULL in place of the personal data of erased ones."""
+    marked = customers.join(erased.withColumn("__erased", F.lit(True)), "id", "left")
+    hidden = {c: F.when(F.col("__erased").isNull(), F.col(c)) for c in customers.columns if c in PERSONAL}
+    return marked.withColumns(hidden).select(*customers.columns)
+
+
+def rewrite_customers(old: Load, partitions: int | None = None) -> Load:
+    """Publish a load that differs from ``old`` only in that its customers are written anew."""
+    load = Load(old.spark, old.warehouse_dir, new_version(), {t: list(f) for t, f in old.folders.items()})
+    months = [int(f.rsplit("=", 1)[1]) for f in old.folders.get("customers", [])]
+    load.write("customers", old.read("customers"), _partitions(old.spark, partitions), months)
+    publish(load)
+    return load
+
+
+def remove_unused(load: Load, table: str) -> list[str]:
+    """Remove the versions of ``table`` that ``load`` doesn't use; return those that other runs wrote, which stay."""
+    used, left = {f.split("/")[0] for f in load.folders.get(table, [])}, []
+    for folder in (f"{load.path(table)}/{v}" for v in subfolders(load.spark, load.path(table)) if v not in used):
+        if folder in _written:
+            remove_folder(load.spark, folder)
+        else:
+            left.append(folder)
+    return left
+
+
 def read_table(spark: SparkSession, warehouse_dir: str, table: str) -> DataFrame:
     """One stored table of the current load."""
     return current_load(spark, warehouse_dir).table(table)
@@ -420,10 +463,11 @@ def remove_old_loads(spark: SparkSession, warehouse_dir: str, keep: int = 2) ->
     kept = published_loads(spark, warehouse_dir)[: max(keep, 1)]
     used = {f"{load.path(t)}/{f}" for load in kept for t, found in load.folders.items() for f in found}
     gone: dict[str, set[str]] = {}
+    stored = {t: subfolders(spark, f"{warehouse_dir.rstrip('/')}/{t}") for t in SCHEMAS}
     for row in _loads(spark, warehouse_dir).collect():
         old = Load(spark, warehouse_dir, row.version, row.folders)
         folders = {f"{old.path(t)}/{f}" for t, found in old.folders.items() for f in found} - used
-        roots = {f"{old.path(t)}/version={row.version}" for t in SCHEMAS}
+        roots = {f"{old.path(t)}/version={row.version}" for t in SCHEMAS if f"version={row.version}" in stored[t]}
         if row.version not in {load.version for load in kept} and {f.rsplit("/", 1)[0] for f in folders} | roots <= _written:
             gone[row.version] = folders
     if gone:

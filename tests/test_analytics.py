@@ -27,6 +27,7 @@ EXACT = [
     (analytics.daily_kpis, asql.DAILY_KPIS, False),
     (analytics.multi_feed_customer_activity, asql.MULTI_FEED_CUSTOMER_ACTIVITY, False),
     (analytics.login_purchase_conversion, asql.LOGIN_PURCHASE_CONVERSION, False),
+    (analytics.missing_logins, asql.MISSING_LOGINS, False),
     (analytics.billing_trend_by_site, asql.BILLING_TREND_BY_SITE, False),
     (analytics.site_login_anomalies, asql.SITE_LOGIN_ANOMALIES, False),
     (analytics.login_trend_by_site, asql.LOGIN_TREND_BY_SITE, False),
