@@ -19,7 +19,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lottoflow.session import saved
+from lottoflow.session import folder_exists, saved
 
 FAN_OUT = 16
 FILE_BYTES = 32 << 20
@@ -143,3 +143,21 @@ def damaged_records(index: DataFrame, first: list[DataFrame], second: list[DataF
         "place", F.col("one").isNull().alias("missing_in_first"), F.col("two").isNull().alias("missing_in_second")
     )
     return index.join(flags, "place")
+
+
+def stray_bytes(index: DataFrame, folder: str) -> DataFrame:
+    """What a replica holds beyond the records of ``index``, which no tree covers.
+
+    One row per file with bytes after its last record, or that the index does not name at
+    all: ``file``, the ``offset`` where they begin and their ``length``. Only names and
+    sizes are read. In the archive as written, unnamed files come from tasks that were run
+    again; a replica should have none.
+    """
+    uri, spark = folder if "://" in folder else f"file://{folder}", index.sparkSession
+    if not folder_exists(spark, uri):  # nothing was ever written
+        return spark.createDataFrame([], "file string, offset long, length long")
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(uri)
+    files = files.select(F.element_at(F.split("path", "/"), -1).alias("file"), F.col("length").alias("size"))
+    ends = index.groupBy("file").agg(F.max(F.col("offset") + F.col("length")).alias("end"))
+    held = files.join(ends, "file", "left").withColumn("offset", F.coalesce("end", F.lit(0)))
+    return held.where("size > offset").select("file", "offset", (F.col("size") - F.col("offset")).alias("length"))

@@ -365,3 +365,12 @@ def test_audit_finds_the_damaged_record(spark, tmp_path):
     first, second = fixity.merkle_tree(index, str(one)), fixity.merkle_tree(index, str(other))
     assert [r.page_id for r in fixity.damaged_records(index, first, second).collect()] == [17]
     assert fixity.damaged_records(index, first, first).count() == 0
+
+    assert fixity.stray_bytes(index, str(other)).isEmpty()
+    assert fixity.stray_bytes(index, str(tmp_path / "none")).isEmpty()
+    with open(other / hit.file, "ab") as out:
+        out.write(b"more")
+    (other / "extra.warc").write_bytes(b"abc")
+    end = index.where(F.col("file") == hit.file).agg(F.max(F.col("offset") + F.col("length"))).first()[0]
+    found = fixity.stray_bytes(index, str(other)).collect()
+    assert sorted(tuple(r) for r in found) == sorted([(hit.file, end, 4), ("extra.warc", 0, 3)])
