@@ -62,6 +62,12 @@ def subfolders(spark: SparkSession, path: str) -> list[str]:
     return sorted(f.getPath().getName() for f in found if f.isDirectory())
 
 
+def folder_exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a folder or file at ``path``."""
+    target, store = _in_store(spark, path)
+    return store.exists(target)
+
+
 def remove_folder(spark: SparkSession, path: str) -> None:
     """Remove a folder with all it holds. Only for folders made in this run."""
     target, store = _in_store(spark, path)
