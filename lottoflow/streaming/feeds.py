@@ -14,7 +14,10 @@ also at the end of a bounded feed.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterator, Sequence
+from functools import partial
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType, TimestampType
@@ -34,15 +37,42 @@ def exact_path_glob(path: str) -> str:
     return f"{path[:-1]}[{path[-1]}]"
 
 
-def raw_feed_stream(spark: SparkSession, path: str, feed: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """The raw ``feed`` as a stream of the Parquet files under ``path``."""
+def raw_feed_stream(spark: SparkSession, path: str, feed: str, max_bytes_per_trigger: int | None = None) -> DataFrame:
+    """The raw ``feed`` as a stream of the Parquet files under ``path``, all new ones or about so many bytes at a time."""
     schema = FEEDS[feed][1]
     reader = spark.readStream.schema(schema)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    if max_bytes_per_trigger:
+        reader = reader.option("maxBytesPerTrigger", max_bytes_per_trigger)
     return reader.parquet(exact_path_glob(path))
 
 
+# Where a row stands in the delivery: files in the order they arrived, then rows in stored order.
+PLACE = {"_arrived": "_metadata.file_modification_time", "_file": "_metadata.file_path", "_row": "_metadata.row_index"}
+
+
+def with_place(raw: DataFrame) -> DataFrame:
+    """A stream of files with the columns of ``PLACE``."""
+    return raw.select("*", *[F.col(source).alias(name) for name, source in PLACE.items()])
+
+
+def _first_rows(batches: Iterator[pa.RecordBatch], keys: Sequence[str]) -> Iterator[pa.RecordBatch]:
+    held = [batch for batch in batches if batch.num_rows]
+    if held:
+        rows = pa.Table.from_batches(held).sort_by([(name, "ascending") for name in PLACE])
+        repeated = rows.select(keys).to_pandas().duplicated()
+        yield from rows.filter(pa.array(~repeated)).drop_columns(list(PLACE)).to_batches()
+
+
+def first_delivered(placed: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Of the rows that arrive together, the first of each key by place; drops the columns of ``PLACE``.
+
+    Streams can't be sorted, so each task orders the keys it was dealt. It holds these rows
+    at once: limit the bytes that the stream takes at a time.
+    """
+    kind = placed.drop(*PLACE).schema
+    return placed.repartition(*keys).mapInArrow(partial(_first_rows, keys=list(keys)), kind)
+
+
 def control_stream(spark: SparkSession, control_dir: str) -> DataFrame:
     """Close markers appended to ``control_dir``."""
     return spark.readStream.schema(CONTROL_SCHEMA).parquet(control_dir)

@@ -24,8 +24,11 @@ from lottoflow.streaming.feeds import (
     DAY_LATENESS,
     DEFAULT_AS_OF,
     DEFAULT_LATENESS,
+    PLACE,
     ensure_control_dir,
+    first_delivered,
     with_control,
+    with_place,
 )
 
 SESSION_GAP = "1800 seconds"  # windows that touch are merged: a gap of exactly 1800 s continues a session
@@ -90,7 +93,7 @@ def fact_logins_stream(raw_logins: DataFrame, websites: DataFrame, as_of: dt.dat
 def instant_sales_by_site_day(raw_instant: DataFrame, control: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF,
                               lateness: str = DEFAULT_LATENESS) -> DataFrame:
     """Instant-game lines and stakes per site and UTC day, one line per ticket line key."""
-    typed = conform_instant(raw_instant)
+    typed = conform_instant(with_place(raw_instant), keep=list(PLACE))
     valid = typed.where(
         F.col("datetime").isNotNull()
         & (F.col("datetime") < _as_of_ts(as_of))
@@ -101,8 +104,10 @@ def instant_sales_by_site_day(raw_instant: DataFrame, control: DataFrame, as_of:
         & F.col("aggregationkey").isNotNull()
     ).select(
         F.col("datetime").alias("event_time"), "site", "customernumber", "gamename", "ticketexternalid",
-        "aggregationkey", "priceineur",
+        "aggregationkey", "priceineur", *PLACE,
     )
+    # Later deliveries can't change a line; of those that arrive together, the first one counts.
+    valid = first_delivered(valid, ["ticketexternalid", "aggregationkey"])
     lines = _data_after_watermark(valid, control, as_of, lateness).dropDuplicates(
         ["ticketexternalid", "aggregationkey"]
     )

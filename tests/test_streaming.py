@@ -189,6 +189,20 @@ def test_instant_line_repeated_in_later_delivery_counts_once(spark):
     assert got == {("websiteA", "2019-03-20"): (2, "3.00"), ("websiteA", "2019-03-21"): (1, "0.00")}
 
 
+def test_files_that_arrive_together_are_one_batch_in_delivered_order(spark, tmp_path):
+    """Made-up lines in twelve files; each holds line 1 of one ticket with another price, twice."""
+    from lottoflow.sources.feeds import INSTANT_SCHEMA
+
+    for number in range(12):
+        rows = [("2019-03-20 10:00:00.5", "websiteA", 1, "eur", "Alpha", price, "0.05", "0.00", ticket, "1")
+                for price, ticket in ((f"{number + 3}.00", "T1"), ("90.00", "T1"), ("1.00", f"U{number}"))]
+        spark.createDataFrame(rows, INSTANT_SCHEMA).coalesce(1).write.mode("append").parquet(str(tmp_path / "instant_purchases.parquet"))
+    out = jobs.stream_instant_sales_by_site_day(spark, str(tmp_path))
+    assert [(r.lines, str(r.stakes)) for r in out.collect()] == [(13, "15.00")]
+    commits = jobs._stream_root(spark, "instant_sales_by_site_day", str(tmp_path)) + "/checkpoint/commits"
+    assert len([f for f in os.listdir(commits.removeprefix("file:")) if f.isdigit()]) <= 2
+
+
 def test_session_spanning_two_deliveries_is_one_session(spark):
     b1 = [_rows(20, 10, "websiteA", "1", minute=0), _rows(20, 12, "websiteA", "1", minute=0)]
     b2 = [_rows(20, 10, "websiteB", "1", minute=20), _rows(20, 10, "websiteA", "1", minute=0)]
