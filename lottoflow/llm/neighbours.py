@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lottoflow.session import saved
+from lottoflow.session import arrow_batches, saved
 
 LINKS = 32
 TURNS = 4
@@ -29,6 +29,7 @@ BEAM = 224
 PLANTINGS = 3
 _BLOCK = 1024
 _GROUP = 128
+_OPENED = 1_000
 _LISTS = "id long, near array<long>, sims array<float>, fresh array<boolean>"
 _FOUND = "id long, near array<long>, sims array<float>"
 
@@ -192,8 +193,8 @@ def neighbour_graph(nodes: DataFrame, links: int = LINKS, turns: int = TURNS, pl
 def _open(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Score the neighbours of opened nodes for the query that opened them."""
     for batch in batches:
-        for at in range(0, batch.num_rows, 2_000):
-            part = batch.slice(at, 2_000)
+        for at in range(0, batch.num_rows, _OPENED):
+            part = batch.slice(at, _OPENED)
             queries = _unpacked(part.column("code"))
             links = part.column("links")
             sizes = np.diff(links.offsets.to_numpy())
@@ -228,7 +229,9 @@ def search(graph: DataFrame, nodes: DataFrame, asked: DataFrame, beam: int = BEA
         front = still.select("id", floor.alias("floor"), F.explode(unopened).alias("node")).join(asked, "id")
         scored = front.join(links, "node").select("id", "code", "floor", "links").mapInArrow(_open, _FOUND)
         old = still.withColumn("fresh", F.transform("near", lambda _: F.lit(False)))
-        found = _merged(_new(scored).union(old), beam, "neighbour_search")
+        # Each row carries the vectors of all links of a node, so few may travel together.
+        with arrow_batches(graph.sparkSession, _OPENED):
+            found = _merged(_new(scored).union(old), beam, "neighbour_search")
 
 
 def _exact(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -374,3 +374,19 @@ def test_audit_finds_the_damaged_record(spark, tmp_path):
     end = index.where(F.col("file") == hit.file).agg(F.max(F.col("offset") + F.col("length"))).first()[0]
     found = fixity.stray_bytes(index, str(other)).collect()
     assert sorted(tuple(r) for r in found) == sorted([(hit.file, end, 4), ("extra.warc", 0, 3)])
+
+
+def test_large_rows_reach_python_in_small_batches(spark):
+    from lottoflow.session import arrow_batches
+
+    def sizes(batches):
+        import pyarrow as pa
+
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array([batch.num_rows])], names=["n"])
+
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(name)
+    with arrow_batches(spark, 100):
+        assert max(r.n for r in spark.range(0, 1_000, 1, 1).mapInArrow(sizes, "n long").collect()) == 100
+    assert spark.conf.get(name) == before
