@@ -48,8 +48,9 @@ def share_warehouse(star, path: str, secret: str, partitions: int | None = None)
         person("id").alias("id"), F.year(text_to_datetime("dateofbirth")).alias("birth_year"), "federalstate", "sovereignstate"
     ).repartitionByRange(parts, "id").sortWithinPartitions("id")
     for fact in FACTS:
-        rows = tables[fact].withColumns({"customernumber": person("customernumber"), "id": hashed(fact, F.col("id"))})
-        tables[fact] = cluster_fact(rows.withColumn("period", period_of(rows)), parts)
+        rows = tables[fact].withColumn("customernumber", person("customernumber"))
+        # Ids are hashed after the shuffle, which reads its input twice to find the ranges.
+        tables[fact] = cluster_fact(rows.withColumn("period", period_of(rows)), parts).withColumn("id", hashed(fact, F.col("id")))
 
     def write(table: str, rows: DataFrame) -> None:
         months = ["period"] if table in FACTS else []
