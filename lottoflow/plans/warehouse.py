@@ -21,8 +21,10 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass, field
+from contextlib import contextmanager
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,7 +36,7 @@ from lottoflow.operators.ids import dense_ids
 from lottoflow.plans import dimensions as dims
 from lottoflow.plans import facts
 from lottoflow.plans.star import FACTS, TABLES, Star, StoredStar
-from lottoflow.session import remove_folder, saved, subfolders
+from lottoflow.session import fresh_dir, remove_folder, saved, subfolders
 from lottoflow.sources.feeds import Feeds
 
 _EVENTS = "id long, customernumber long, website_id long, timestamp long"
@@ -268,6 +270,29 @@ def _partitions(spark: SparkSession, partitions: int | None) -> int:
     return partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+@contextmanager
+def typed_star(spark: SparkSession, feeds: Feeds, epoch_unit: str) -> Iterator[Callable[..., Star]]:
+    """A function that builds stars over ``feeds``, which all share one typed copy of the logins.
+
+    Several tables follow from the logins, by far the largest feed. Their text is parsed once
+    and not for every table and condition. The copy goes at the end of the block.
+    """
+    path = fresh_dir(spark, "typed_logins")
+    rows = Star(feeds, epoch_unit=epoch_unit).typed.logins.select("timestamp", "site", "customernumber")
+    rows.write.parquet(path)
+    logins = spark.read.schema(rows.schema).parquet(path)
+
+    def build(**names: DataFrame) -> Star:
+        star = Star(feeds, epoch_unit=epoch_unit, **names)
+        star.typed = replace(star.typed, logins=logins)
+        return star
+
+    try:
+        yield build
+    finally:
+        remove_folder(spark, path)
+
+
 def write_load(
     spark: SparkSession, feeds: Feeds, warehouse_dir: str, *, epoch_unit: str = "s", partitions: int | None = None
 ) -> Load:
@@ -278,7 +303,13 @@ def write_load(
     """
     parts = _partitions(spark, partitions)
     load = Load(spark, warehouse_dir, new_version())
-    star = Star(feeds, epoch_unit=epoch_unit)
+    with typed_star(spark, feeds, epoch_unit) as build:
+        _write_tables(load, build, parts)
+    return load
+
+
+def _write_tables(load: Load, build: Callable[..., Star], parts: int) -> None:
+    star = build()
     first = {
         "customers": dims.first_registrations(star.typed.registrations),
         "websites": star.websites,
@@ -288,11 +319,10 @@ def write_load(
         "sales": facts.first_sales(star.typed.lottery, star.typed.instant),
     }
     run_concurrently([lambda t=t, df=df: load.write(t, df, parts) for t, df in first.items()])
-    linked = Star(feeds, epoch_unit=epoch_unit, websites=load.table("websites"), products=load.table("products"))
+    linked = build(websites=load.table("websites"), products=load.table("products"))
     bookings = facts.linked_bookings(facts.bookings_of(load.read("sales")), linked.websites, linked.products)
     last = {"registrations": linked.registrations, "logins": linked.logins, "bookings": bookings}
     run_concurrently([lambda t=t, df=df: load.write(t, df, parts) for t, df in last.items()])
-    return load
 
 
 def full_load(
@@ -378,7 +408,14 @@ def load_delivery(
     found = published_loads(spark, warehouse_dir)
     old = found[0] if found else Load(spark, warehouse_dir, "")
     load = Load(spark, warehouse_dir, new_version(), {t: list(f) for t, f in old.folders.items()})
-    star = Star(feeds, epoch_unit=epoch_unit)
+    with typed_star(spark, feeds, epoch_unit) as build:
+        _merge_tables(load, old, build, replace, parts)
+    publish(load)
+    return load
+
+
+def _merge_tables(load: Load, old: Load, build: Callable[..., Star], replace: bool, parts: int) -> None:
+    star = build()
 
     def websites() -> None:
         names = dims.site_names(star.typed).where(F.col("name").isNotNull()).distinct()
@@ -404,7 +441,7 @@ def load_delivery(
         lambda: merge("tickets", dims.first_tickets(star.typed), ["id"], dims.TICKET_ORDER),
         lambda: merge("sales", facts.first_sales(star.typed.lottery, star.typed.instant), facts.SALE_KEY, facts.sale_order()),
     ])
-    linked = Star(feeds, epoch_unit=epoch_unit, websites=load.table("websites"), products=load.table("products"))
+    linked = build(websites=load.table("websites"), products=load.table("products"))
 
     def events(table: str, keys: list[str]) -> None:
         rows = saved(linked.table(table), f"delivered_{table}")
@@ -423,8 +460,6 @@ def load_delivery(
         load.write("bookings", facts.linked_bookings(facts.bookings_of(rows), linked.websites, linked.products), parts, anew)
 
     run_concurrently([*(lambda t=t, keys=keys: events(t, keys) for t, keys in EVENT_KEYS.items()), bookings])
-    publish(load)
-    return load
 
 
 def append_new(spark: SparkSession, feeds: Feeds, warehouse_dir: str, **options) -> dict[str, int]:

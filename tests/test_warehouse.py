@@ -8,6 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from lottoflow.plans import warehouse as wh
+from lottoflow.plans.conform import conform_logins
+from lottoflow.plans.facts import fact_logins
 from lottoflow.plans.reports import report_billing_by_year
 from lottoflow.plans.star import FACTS, TABLES, Star
 from lottoflow.sources.feeds import FEEDS, Feeds, read_feeds
@@ -161,6 +163,25 @@ def test_old_loads_go_only_on_request(spark, tmp_path):
     assert wh.read_table(spark, target, "bookings").count() == 3
 
 
+def test_logins_are_parsed_once_and_their_copy_goes(spark, feeds):
+    from lottoflow.session import subfolders, work_dir
+
+    held = subfolders(spark, work_dir(spark, "typed_logins"))
+    with wh.typed_star(spark, feeds, "s") as build:
+        assert len(subfolders(spark, work_dir(spark, "typed_logins"))) == len(held) + 1
+        read = build().typed.logins.inputFiles()
+        assert read and all("/typed_logins/" in path for path in read)
+        assert_same_rows(spark_rows(build().logins), spark_rows(Star(feeds).logins))
+    assert subfolders(spark, work_dir(spark, "typed_logins")) == held
+
+
+def test_login_rows_are_dealt_before_repeats_are_sought(spark, feeds):
+    sites = spark.createDataFrame([(0, "websiteA")], "id long, name string")
+    plan = fact_logins(conform_logins(feeds.logins), sites)._jdf.queryExecution().executedPlan().toString()
+    above, below = plan.split("REPARTITION_BY_COL")
+    assert "HashAggregate" in above and "HashAggregate" not in below
+
+
 def test_fresh_dirs_are_new_and_under_the_checkpoint_folder(spark):
     from lottoflow.session import checkpoint_root, fresh_dir
 
