@@ -115,6 +115,27 @@ def test_pieces_encode_like_whole_texts(name):
         assert np.frombuffer(own.encode(text), "<u4").tolist() == library.encode(text, add_special_tokens=False).ids
 
 
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+def test_pieces_with_marks_and_other_scripts_encode_like_whole_texts(name):
+    from tokenizers import Tokenizer
+
+    library, own = Tokenizer.from_file(vocabulary(name)), tokens.PieceEncoder(vocabulary(name), limit=500)
+    rng = random.Random(5)
+    letters = "aabcdehinst'sSTRVEMLD  \n\n.,!&$_-|12½²٣Ⅷ“”…—ΣσςßẞéİK가ᄀǅ本😀e\u0301x\u0302\u200d\u180e\x1c\r"
+    for _ in range(5000):
+        text = "".join(rng.choices(letters, k=rng.randrange(40)))
+        assert np.frombuffer(own.encode(text), "<u4").tolist() == library.encode(text, add_special_tokens=False).ids
+
+
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+def test_marks_and_line_breaks_need_no_full_encoding(name, monkeypatch):
+    own, asked = tokens.PieceEncoder(vocabulary(name)), []
+    whole = own._library
+    monkeypatch.setattr(own, "_library", lambda text: asked.append(text) or whole(text))
+    own.encode("Tables | don't grow.\nNor do%%% “chairs”, 12 of them!!\n\nÜber: the end")
+    assert not asked
+
+
 def test_backtracking_encoder_equals_library():
     from tokenizers import Tokenizer
 
