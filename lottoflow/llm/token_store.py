@@ -147,7 +147,9 @@ def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for at in range(0, len(shard.doc_ids), 1000):
                 last = min(at + 1000, len(shard.doc_ids))
                 names = [None if d == _NO_ID else d for d in shard.doc_ids[at:last].tolist()]
-                ids = [shard.read(a, b).astype("<u4").tobytes() for a, b in zip(starts[at:last], starts[at + 1 : last + 1])]
+                tokens = shard.read(int(starts[at]), int(starts[last])).astype("<u4").tobytes()
+                places = (4 * (starts[at : last + 1] - starts[at])).tolist()
+                ids = [tokens[a:b] for a, b in zip(places, places[1:])]
                 columns = [
                     pa.array(names, pa.int64()),
                     pa.array(starts[at:last] + row["start"], pa.int64()),
