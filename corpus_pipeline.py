@@ -15,15 +15,23 @@ from pyspark.sql import functions as F
 
 from lottoflow.llm import language, near_duplicates, packing, quality_rules, secret_scan
 from lottoflow.llm.queries import END_ID, tokenizer_file
-from lottoflow.session import saved, temporary_tables
+from lottoflow.session import arrow_batches, saved, set_arrow_batch, temporary_tables
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
+# Rows are whole texts, and a task holds several copies of the rows that it passes to Python.
+TEXTS_AT_ONCE = 1000
+
 
 def stage(work: Stage) -> Stage:
-    """A stage whose intermediate tables go when the next stage starts."""
+    """A stage whose intermediate tables go when the next stage starts.
+
+    The result may be computed after the stage returns, so the session keeps the small
+    batches that the stage sets; ``run`` puts the former size back.
+    """
     @wraps(work)
     def in_turn(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+        set_arrow_batch(spark, TEXTS_AT_ONCE)
         with temporary_tables(spark):
             return work(spark, docs, sf_dir)
 
@@ -77,6 +85,7 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the table ``documents`` in ``sf_dir``."""
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
-    for name, work in STAGES:
-        docs = saved(work(spark, docs, sf_dir), name.replace(" ", "_"))
+    with arrow_batches(spark, TEXTS_AT_ONCE):
+        for name, work in STAGES:
+            docs = saved(work(spark, docs, sf_dir), name.replace(" ", "_"))
     return docs

@@ -411,3 +411,17 @@ def test_large_rows_reach_python_in_small_batches(spark):
     with arrow_batches(spark, 100):
         assert max(r.n for r in spark.range(0, 1_000, 1, 1).mapInArrow(sizes, "n long").collect()) == 100
     assert spark.conf.get(name) == before
+
+
+def test_pipeline_stages_pass_few_texts_at_once(spark):
+    from lottoflow.session import arrow_batches
+
+    def sizes(batches):
+        import pyarrow as pa
+
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array([batch.num_rows])], names=["n"])
+
+    counted = corpus_pipeline.stage(lambda spark, docs, sf_dir: docs.mapInArrow(sizes, "n long"))
+    with arrow_batches(spark, 10_000):
+        assert max(r.n for r in counted(spark, spark.range(0, 5_000, 1, 1), "").collect()) <= 1000
