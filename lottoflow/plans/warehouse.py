@@ -101,13 +101,18 @@ class Load:
         hidden = _HIDDEN.get(table, set())
         return self.read(table).select(*[c for c in StructType.fromDDL(SCHEMAS[table]).names if c not in hidden])
 
-    def write(self, table: str, rows: DataFrame, partitions: int, replaced: list[int] | None = None) -> None:
-        """Write ``rows`` as new folders of this load; they replace all earlier ones of the ``replaced`` periods."""
-        rows = rows.select(*StructType.fromDDL(SCHEMAS[table]).names).withColumn("period", period_of(rows))
+    def write(self, table: str, rows: DataFrame, partitions: int, replaced: list[int] | None = None,
+              choose: Callable[[DataFrame], DataFrame] | None = None) -> None:
+        """Write ``rows`` as new folders of this load; they replace all earlier ones of the ``replaced`` periods.
+
+        Rows of a fact may still repeat if ``choose`` says which to keep (see ``cluster_fact``).
+        """
+        names = StructType.fromDDL(SCHEMAS[table]).names
+        rows = (rows if choose else rows.select(*names)).withColumn("period", period_of(rows))
         if table == "customers" and ERASED in subfolders(self.spark, self.warehouse_dir):
             rows = without_erased(rows, erased_customers(self.spark, self.warehouse_dir))
         if table in FACTS:
-            rows = cluster_fact(rows, partitions)
+            rows = cluster_fact(rows, partitions, choose).select(*names, "period")
         elif "timestamp" in rows.columns:
             rows = rows.hint("rebalance", "period")  # few files a month, and no task with a whole large one
         target = f"{self.path(table)}/version={self.version}"
@@ -236,10 +241,15 @@ def register_tables(spark: SparkSession, warehouse_dir: str, database: str = "lo
         spark.sql(f"CREATE OR REPLACE VIEW {database}.{t} AS {source}")
 
 
-def cluster_fact(df: DataFrame, partitions: int) -> DataFrame:
-    """Range-cluster the months of a fact by customer and time, sorted within each file."""
+def cluster_fact(df: DataFrame, partitions: int, choose: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+    """Range-cluster the months of a fact by customer and time, sorted within each file.
+
+    ``choose`` keeps one row per key. It runs once the rows are clustered: if its keys include
+    month, customer and time, they need not be dealt by key before.
+    """
     order = ["period", "customernumber", "timestamp"]
-    return df.repartitionByRange(partitions, *order).sortWithinPartitions(*order)
+    df = df.repartitionByRange(partitions, *order)
+    return (choose(df) if choose else df).sortWithinPartitions(*order)
 
 
 def run_concurrently(tasks) -> None:
@@ -320,9 +330,12 @@ def _write_tables(load: Load, build: Callable[..., Star], parts: int) -> None:
     }
     run_concurrently([lambda t=t, df=df: load.write(t, df, parts) for t, df in first.items()])
     linked = build(websites=load.table("websites"), products=load.table("products"))
-    bookings = facts.linked_bookings(facts.bookings_of(load.read("sales")), linked.websites, linked.products)
-    last = {"registrations": linked.registrations, "logins": linked.logins, "bookings": bookings}
-    run_concurrently([lambda t=t, df=df: load.write(t, df, parts) for t, df in last.items()])
+    last = {
+        "registrations": (facts.linked_events(linked.typed.registrations, linked.websites), facts.distinct_events),
+        "logins": (facts.linked_events(linked.typed.logins, linked.websites), facts.distinct_events),
+        "bookings": (facts.linked_sales(load.read("sales"), linked.websites, linked.products), facts.chosen_bookings),
+    }
+    run_concurrently([lambda t=t, df=df, one=one: load.write(t, df, parts, choose=one) for t, (df, one) in last.items()])
 
 
 def full_load(

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from lottoflow.plans import warehouse as wh
 from lottoflow.plans.conform import conform_logins
-from lottoflow.plans.facts import fact_logins
+from lottoflow.plans.facts import distinct_events, fact_logins
 from lottoflow.plans.reports import report_billing_by_year
 from lottoflow.plans.star import FACTS, TABLES, Star
 from lottoflow.sources.feeds import FEEDS, Feeds, read_feeds
@@ -38,6 +38,14 @@ def test_full_load_counts_and_rerun(spark, feeds):
     assert_same_rows(spark_rows(report_billing_by_year(stored)), spark_rows(report_billing_by_year(star)))
 
 
+def test_repeated_events_go_without_dealing_rows_twice(spark):
+    rows = spark.range(1000).selectExpr("id % 7 AS customernumber", "id % 1 AS website_id", "1546300800 + id % 5 AS timestamp")
+    kept = wh.cluster_fact(rows.withColumn("period", wh.period_of(rows)), 4, distinct_events)
+    assert kept.count() == 35
+    plan = kept._jdf.queryExecution().executedPlan().toString()
+    assert "rangepartitioning" in plan and "hashpartitioning" not in plan
+
+
 def test_facts_are_clustered_by_customer_and_sorted_by_time(spark, feeds):
     target = tempfile.mkdtemp(prefix="wh-")
     wh.full_load(spark, feeds, target, partitions=60)
