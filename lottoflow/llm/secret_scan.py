@@ -11,6 +11,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterable, Iterator
 from functools import partial
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -74,17 +75,21 @@ class RandomStringModel:
     def _learn(self, samples: Iterable[str]) -> np.ndarray:
         """Log-probabilities of a character after two others; rare contexts lean on shorter ones."""
         size = len(ALPHABET) + 1
-        codes = np.concatenate([np.zeros(2, dtype=np.int64), *map(self._coded, samples)])
-        last = np.flatnonzero(codes)  # each sample starts with two zeros
-        before, first = codes[last - 1], codes[last - 2]
-        ones = 0.1 + np.bincount(codes[last], minlength=size)
-        pairs = np.bincount(before * size + codes[last], minlength=size**2).reshape(size, size).astype(float)
-        triples = np.bincount((first * size + before) * size + codes[last], minlength=size**3).reshape(size, size, size).astype(float)
+        ones, pairs, triples = np.zeros(size), np.zeros(size**2), np.zeros(size**3)
+        for part in batched(samples, 5_000):  # codes take far more memory than texts
+            codes = self._coded(*part)
+            last = np.flatnonzero(codes)  # each sample starts with two zeros
+            before, first = codes[last - 1], codes[last - 2]
+            ones += np.bincount(codes[last], minlength=size)
+            pairs += np.bincount(before * size + codes[last], minlength=size**2)
+            triples += np.bincount((first * size + before) * size + codes[last], minlength=size**3)
+        ones, pairs, triples = ones + 0.1, pairs.reshape(size, size), triples.reshape(size, size, size)
         after_one = (pairs + 5 * ones / ones.sum()) / (pairs.sum(axis=1, keepdims=True) + 5)
         return np.log((triples + 5 * after_one) / (triples.sum(axis=2, keepdims=True) + 5))
 
-    def _coded(self, text: str) -> np.ndarray:
-        return np.concatenate([[0, 0], self._codes[np.frombuffer(text.encode("ascii"), np.uint8)]])
+    def _coded(self, *texts: str) -> np.ndarray:
+        """The places of all characters in ``ALPHABET``, from 1; two zeros come before each text."""
+        return self._codes[np.frombuffer("".join(f"\0\0{text}" for text in texts).encode("ascii"), np.uint8)]
 
     def score(self, text: str) -> float:
         """Above 0: more likely random. ``text`` holds characters of ``ALPHABET`` only."""
@@ -110,22 +115,23 @@ def find_spans(text: str, model: RandomStringModel, least: float = LEAST_RATIO)
     return sorted(found, key=lambda s: (s[1], KINDS.index(s[0])))
 
 
-def ordinary_strings(words: list[str]) -> list[str]:
+def ordinary_strings(words: list[str]) -> Iterator[str]:
     """Names, paths, addresses, dates and rulers, as code and web pages build them from ``words``."""
     n = len(COMMON_WORDS)
     common = [COMMON_WORDS[k * step % n] for step in (1, 7, 11, 17, 23, 29, 37, 41, 53, 61) for k in range(n)] * 6
-    out = [*words, *common]
-    built = [group for source in (words, common) for group in zip(source, source[1:], source[2:])]
+    yield from words
+    yield from common
+    built = (group for source in (words, common) for group in zip(source, source[1:], source[2:]))
     for k, (a, b, c) in enumerate(built):
         a, b, c = a.lower().strip("_-"), b.lower().strip("_-"), c.lower().strip("_-")
         year, month, day = 1980 + k % 60, 1 + k % 12, 1 + k % 28
         date = f"{year}-{month:02d}-{day:02d}"
-        out += [
+        yield from [
             f"{a}{b.title()}{c.title()}", f"{c}{a.title()}", f"{b}{c.title()}", f"{a.title()}{b[:5].title()}{c.title()}", f"{a[:5]}_{b}_{c[:8]}", f"{a}-{b}-{c}",
             f"{a.upper()}_{b.upper()}", f"//{a}/{b}/{c}-{k % 1000}", f"/{year}/{month:02d}/{day:02d}/{a}-{b}",
             f"{date}/{date}", f"{date}_{date}T{k % 24:02d}", f"{year}{month:02d}{day:02d}-{k:08d}"[:20], f"/{a}/{b[:3]}/{c}{k % 10}",
         ][k % 3 :: 3]
-    return out + [mark * n for mark in "=-_+/" for n in range(16, 200)]
+    yield from (mark * n for mark in "=-_+/" for n in range(16, 200))
 
 
 def train(
@@ -146,7 +152,7 @@ def train(
     digest = F.sha2("word", 256)
     plain = F.base64(F.unhex(digest))
     samples = words.select("word", digest, plain, F.upper(F.translate(plain, "+/=", ""))).collect()
-    return RandomStringModel([text for row in samples for text in row[1:]], ordinary_strings([row[0] for row in samples]))
+    return RandomStringModel((text for row in samples for text in row[1:]), ordinary_strings([row[0] for row in samples]))
 
 
 def _scan(batches: Iterator[pa.RecordBatch], model: RandomStringModel) -> Iterator[pa.RecordBatch]:

@@ -5,6 +5,7 @@ import ipaddress
 import os
 import random
 import re
+import tracemalloc
 import unicodedata
 import weakref
 
@@ -214,6 +215,15 @@ def test_secrets_by_pattern_and_by_model(spark):
     assert masked == {1: 'é token = "[SECRET]" [SECRET] [SECRET] secret=short', 2: None, 3: ""}
 
 
+def test_learning_random_strings_takes_little_memory():
+    samples = lambda: (f"{k:040d}" for k in range(50_000))
+    tracemalloc.start()
+    secret_scan.RandomStringModel(samples(), samples())
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 40e6
+
+
 def test_secrets_joined_to_a_pattern_are_found():
     rng = random.Random(6)
     draw = lambda: "".join(rng.choices(secret_scan.ALPHABET[:62], k=40))
