@@ -457,8 +457,11 @@ def _merge_tables(load: Load, old: Load, build: Callable[..., Star], replace: bo
     linked = build(websites=load.table("websites"), products=load.table("products"))
 
     def events(table: str, keys: list[str]) -> None:
-        rows = saved(linked.table(table), f"delivered_{table}")
-        load.write(table, rows.join(old.read(table, periods(rows)).select(*keys), keys, "left_anti"), parts)
+        rows, choose = linked.times, None
+        if table in FACTS:
+            rows, choose = facts.linked_events(getattr(linked.typed, table), linked.websites), facts.distinct_events
+        rows = saved(rows, f"delivered_{table}")
+        load.write(table, rows.join(old.read(table, periods(rows)).select(*keys), keys, "left_anti"), parts, choose=choose)
 
     # Bookings follow from the sales of the same second. A month is built anew where a sale
     # left it, or where a new sale meets a stored one that would make the same booking.
@@ -470,7 +473,8 @@ def _merge_tables(load: Load, old: Load, build: Callable[..., Star], replace: bo
             rows = added.where(~period_of(added).isin(anew)).unionByName(load.read("sales", anew).drop("period"))
         else:
             anew, rows = [], added.join(meeting.select(*key), key, "left_anti")
-        load.write("bookings", facts.linked_bookings(facts.bookings_of(rows), linked.websites, linked.products), parts, anew)
+        linked_rows = facts.linked_sales(rows, linked.websites, linked.products)
+        load.write("bookings", linked_rows, parts, anew, facts.chosen_bookings)
 
     run_concurrently([*(lambda t=t, keys=keys: events(t, keys) for t, keys in EVENT_KEYS.items()), bookings])
 
