@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from lottoflow.functions import seconds_to_datetime, text_to_datetime, unix_to_seconds
+from lottoflow.functions import seconds_to_datetime, text_to_datetime, unix_to_seconds, utc_date
 from lottoflow.operators.dedup import keep_first
 from lottoflow.operators.ids import dense_ids
 from lottoflow.plans import dimensions as dims
@@ -127,8 +127,8 @@ def period_of(rows: DataFrame):
     """The UTC month of a row's ``timestamp`` as a number such as 201907; 0 for tables without one."""
     if "timestamp" not in rows.columns:
         return F.lit(0)
-    time = seconds_to_datetime("timestamp")
-    return F.coalesce(F.year(time) * 100 + F.month(time), F.lit(0))
+    date = utc_date("timestamp")
+    return F.coalesce(F.year(date) * 100 + F.month(date), F.lit(0))
 
 
 def new_version() -> str:
@@ -280,27 +280,39 @@ def _partitions(spark: SparkSession, partitions: int | None) -> int:
     return partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+# What a load needs of the typed logins and purchases.
+_TYPED = {
+    "logins": ["timestamp", "site", "customernumber"],
+    "lottery": ["timestamp", "site", "customernumber", "currency", "amountineur", "feeineur", "winningsineur", "game",
+                "orderidentifier", "ticketid"],
+    "instant": ["timestamp", "site", "customernumber", "currency", "gamename", "priceineur", "feeineur", "winningsineur",
+                "ticketexternalid", "aggregationkey"],
+}
+
+
 @contextmanager
 def typed_star(spark: SparkSession, feeds: Feeds, epoch_unit: str) -> Iterator[Callable[..., Star]]:
-    """A function that builds stars over ``feeds``, which all share one typed copy of the logins.
+    """A function that builds stars over ``feeds``, which all share one typed copy of logins and purchases.
 
-    Several tables follow from the logins, by far the largest feed. Their text is parsed once
-    and not for every table and condition. The copy goes at the end of the block.
+    Several tables follow from each of these feeds. Their text is parsed once and not for
+    every table and condition. The copies go at the end of the block.
     """
-    path = fresh_dir(spark, "typed_logins")
-    rows = Star(feeds, epoch_unit=epoch_unit).typed.logins.select("timestamp", "site", "customernumber")
-    rows.write.parquet(path)
-    logins = spark.read.schema(rows.schema).parquet(path)
+    typed = Star(feeds, epoch_unit=epoch_unit).typed
+    rows = {feed: getattr(typed, feed).select(*columns) for feed, columns in _TYPED.items()}
+    paths = {feed: fresh_dir(spark, f"typed_{feed}") for feed in rows}
+    try:
+        run_concurrently([lambda f=feed, df=df: df.write.parquet(paths[f]) for feed, df in rows.items()])
+        copies = {feed: spark.read.schema(df.schema).parquet(paths[feed]) for feed, df in rows.items()}
 
-    def build(**names: DataFrame) -> Star:
-        star = Star(feeds, epoch_unit=epoch_unit, **names)
-        star.typed = replace(star.typed, logins=logins)
-        return star
+        def build(**names: DataFrame) -> Star:
+            star = Star(feeds, epoch_unit=epoch_unit, **names)
+            star.typed = replace(star.typed, **copies)
+            return star
 
-    try:
         yield build
     finally:
-        remove_folder(spark, path)
+        for path in paths.values():
+            remove_folder(spark, path)
 
 
 def write_load(

@@ -10,6 +10,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from lottoflow.functions import WEEKDAYS, ascii_lower, calendar_parts
 from lottoflow.operators.ranking import count_below
 from lottoflow.operators.sampling import stratified_sample
 from lottoflow.operators.sessions import sessionize
@@ -122,6 +123,23 @@ def test_calendar_floor_and_iso_week(spark):
     assert (d.week, d.year, d.month, d.day, d.weekday, d.hour) == (1, 2019, 12, 30, "Mon", 0)
 
 
+def test_calendar_parts_before_and_after_1970(spark):
+    seconds = [-62135596800, -86401, -86400, -1, 0, 86399, 1546300799, 1546300800, 253402300799, 253402300800, None]
+    found = spark.createDataFrame([(s,) for s in seconds], "s long").select("s", *[c.alias(n) for n, c in calendar_parts("s").items()])
+    for s, *parts in found.collect():
+        if s is None or s > 253402300799:
+            assert parts == [None] * 6
+        else:
+            at = dt.datetime(1970, 1, 1) + dt.timedelta(seconds=s)
+            assert parts == [at.hour, at.day, at.isocalendar()[1], at.month, at.year, WEEKDAYS[at.weekday()]]
+
+
+def test_only_ascii_letters_are_lowered(spark):
+    texts = ["GOLDEN_SEVEN", "ÄPFEL Und K\u212a", "", None]
+    found = spark.createDataFrame([(t,) for t in texts], "t string").select(ascii_lower("t")).collect()
+    assert [r[0] for r in found] == ["golden_seven", "Äpfel und k\u212a", "", None]
+
+
 def test_unknown_customer_in_diff_not_in_totals(spark):
     registrations = [reg("2019-09-01 00:00:00", "websiteA", "a.b@mail.com", 1)]
     lottery = [lot(1568000000, "websiteA", 1, "G", "1", cents=1000),  # 2019-09-09, registered

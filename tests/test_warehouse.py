@@ -183,6 +183,18 @@ def test_logins_are_parsed_once_and_their_copy_goes(spark, feeds):
     assert subfolders(spark, work_dir(spark, "typed_logins")) == held
 
 
+def test_purchases_are_parsed_once_and_their_copies_go(spark, feeds):
+    from lottoflow.session import subfolders, work_dir
+
+    with wh.typed_star(spark, feeds, "s") as build:
+        for feed in ("lottery", "instant"):
+            read = getattr(build().typed, feed).inputFiles()
+            assert read and all(f"/typed_{feed}/" in path for path in read)
+        assert_same_rows(spark_rows(build().tickets), spark_rows(Star(feeds).tickets))
+        assert_same_rows(spark_rows(build().sales), spark_rows(Star(feeds).sales))
+    assert not subfolders(spark, work_dir(spark, "typed_lottery")) + subfolders(spark, work_dir(spark, "typed_instant"))
+
+
 def test_login_rows_are_dealt_before_repeats_are_sought(spark, feeds):
     sites = spark.createDataFrame([(0, "websiteA")], "id long, name string")
     plan = fact_logins(conform_logins(feeds.logins), sites)._jdf.queryExecution().executedPlan().toString()
