@@ -243,8 +243,12 @@ def _record(df: DataFrame) -> Column:
 
 
 def _reasons(rules: Sequence[tuple[str, Column]]) -> Column:
-    flagged = F.array(*[F.when(bad, F.lit(name)) for name, bad in rules])
-    return F.array_sort(F.array_distinct(F.array_compact(flagged)))
+    """The names of the failed rules, ascending.
+
+    Nearly all rows fail none, so nothing is built or sorted for them: names are put in order here.
+    """
+    failed = F.concat_ws(";", *[F.when(bad, F.lit(name)) for name, bad in sorted(rules, key=lambda rule: rule[0])])
+    return F.when(failed == "", F.array().cast("array<string>")).otherwise(F.split(failed, ";"))
 
 
 def _isnull(*cols: str) -> Column:

@@ -473,7 +473,9 @@ def _merge_tables(load: Load, old: Load, build: Callable[..., Star], replace: bo
         if table in FACTS:
             rows, choose = facts.linked_events(getattr(linked.typed, table), linked.websites), facts.distinct_events
         rows = saved(rows, f"delivered_{table}")
-        load.write(table, rows.join(old.read(table, periods(rows)).select(*keys), keys, "left_anti"), parts, choose=choose)
+        # Stored keys first meet the delivered ones, which are few on most days: so only common keys are dealt.
+        known = old.read(table, periods(rows)).select(*keys).join(rows.select(*keys), keys, "left_semi")
+        load.write(table, rows.join(known, keys, "left_anti"), parts, choose=choose)
 
     # Bookings follow from the sales of the same second. A month is built anew where a sale
     # left it, or where a new sale meets a stored one that would make the same booking.

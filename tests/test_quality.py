@@ -56,6 +56,12 @@ def test_quarantine_keeps_every_row(built, spark):
     assert out.where("NOT accepted AND size(reasons) = 0").count() == 0
 
 
+def test_rows_are_classified_without_building_lists(built):
+    """Nearly all rows fail no rule, so none may pay for filtering and sorting a list of reasons."""
+    plan = quality.quarantine_feeds(built[0].raw)._jdf.queryExecution().optimizedPlan().toString()
+    assert "lambda" not in plan and "array_sort" not in plan
+
+
 def test_audit_constraints(built):
     star, con, _ = built
     out = quality.audit_constraints({t: star.table(t) for t in TABLES})
